@@ -1,10 +1,6 @@
 """Quantities derived from a single observation's own measures."""
 
 import re
-from collections.abc import Collection
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from sunwake.schema import MEASURES
 
@@ -25,11 +21,7 @@ FORMULAS = {
 }
 
 
-def physics_fields(available: Collection[str]) -> dict[str, Column]:
-    """Every derived quantity whose measures are among the available columns."""
-    absent = set(MEASURES).difference(available)
-    return {
-        name: F.expr(formula)
-        for name, formula in FORMULAS.items()
-        if absent.isdisjoint(re.findall(r"\w+", formula))
-    }
+def measures_in(name: str) -> list[str]:
+    """The measures that a derived quantity is computed from."""
+    words = re.findall(r"\w+", FORMULAS[name])
+    return [measure for measure in MEASURES if measure in words]

@@ -1,8 +1 @@
 """Flare classifiers and solar-wind regimes."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few numpy helpers that run in tasks travel with them, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """Filling gaps, dropping empty rows and clipping outliers in the stations' wind series."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -52,8 +52,11 @@ def fill_gaps(
     carried = measures["forward_filled"]
 
     def carry(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(-max_carried, 0)
-        return {name: F.last(name, ignorenulls=True).over(recent) for name in carried}
+        steps = range(1, max_carried + 1)
+        return {
+            name: F.coalesce(name, *(F.expr(f"lag({name}, {step})").over(window) for step in steps))
+            for name in carried
+        }
 
     gaps = readings.withColumns({rule: null_count(names) for rule, names in measures.items()})
     reach = max_carried if carried else 0
@@ -135,12 +138,14 @@ def clipping_bounds(
 
 def winsorize(readings: DataFrame, bounds: DataFrame) -> DataFrame:
     """Clip the measures to ``clipping_bounds``, keeping nulls, and add a ``clipped_count``."""
-    limits: Mapping[str, tuple[str, str]] = {
+    limits = {
         row.feature: (sql_double(row.lower_bound), sql_double(row.upper_bound))
         for row in bounds.collect()
         if row.value_count
     }
-    outside = (f"if({name} < {low} OR {name} > {high}, 1, 0)" for name, (low, high) in limits.items())
+    outside = (
+        f"if({name} < {low} OR {name} > {high}, 1, 0)" for name, (low, high) in limits.items()
+    )
     clipped = {
         name: F.expr(f"if({name} < {low}, {low}, if({name} > {high}, {high}, {name}))")
         for name, (low, high) in limits.items()

@@ -104,8 +104,9 @@ class TrimmedColumns:
 
     def histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
         """Equal-width histograms whose densities integrate to 1."""
-        counted = histogram(self._cells, self._ranges, bins)
-        return counted.select(self._feature, "bin", "bin_start", "bin_end", "value_count", "density")
+        return histogram(self._cells, self._ranges, bins).select(
+            self._feature, "bin", "bin_start", "bin_end", "value_count", "density"
+        )
 
     def density_curves(self, points: int = CURVE_POINTS) -> DataFrame:
         """Gaussian kernel density estimates with Scott's bandwidth, over twice the values' range.

@@ -6,10 +6,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from sunwake.functions.physics import FORMULAS, physics_fields
-from sunwake.functions.times import CALENDAR_FIELDS, calendar_fields
+from sunwake.functions.physics import FORMULAS, measures_in
+from sunwake.functions.times import CALENDAR_FIELDS
 from sunwake.operators.series import Series
-from sunwake.schema import present
 
 
 class WindowFeature(NamedTuple):
@@ -36,10 +35,8 @@ class WindowFeature(NamedTuple):
         """How many earlier rows it depends on."""
         return self.span - 1 if self.is_rolling else self.span
 
-    def over(self, window: WindowSpec) -> Column:
-        """The feature in an ordered window. Nulls take up places and are never skipped over."""
-        if self.is_rolling:
-            return F.expr(f"{self.kind}({self.source})").over(window.rowsBetween(-self.reach, 0))
+    def looking_back(self, window: WindowSpec) -> Column:
+        """A lag or a change in an ordered window. Nulls take up places and are not skipped."""
         earlier = F.expr(f"lag({self.source}, {self.span})").over(window)
         return earlier if self.kind == "lag" else F.expr(self.source) - earlier
 
@@ -59,28 +56,51 @@ ROLLING = tuple(
     for kind in kinds
 )
 LAGS = tuple(WindowFeature(source, "lag", span) for span in LAG_SPANS for source in LAGGED)
-DELTAS = tuple(WindowFeature(source, "delta", span) for span in DELTA_SPANS for source in DIFFERENCED)
+DELTAS = tuple(WindowFeature(name, "delta", span) for span in DELTA_SPANS for name in DIFFERENCED)
 
 WINDOW_FEATURES = {feature.name: feature for feature in (*ROLLING, *LAGS, *DELTAS)}
 ALL_FEATURES = (*CALENDAR_FIELDS, *FORMULAS, *WINDOW_FEATURES)
 
+_ROW_FEATURES = {**{name: sql.format(t="ts") for name, sql in CALENDAR_FIELDS.items()}, **FORMULAS}
+
+
+def inputs_of(name: str) -> list[str]:
+    """The observed columns that a feature is computed from."""
+    if name in WINDOW_FEATURES:
+        return inputs_of(WINDOW_FEATURES[name].source)
+    if name in FORMULAS:
+        return measures_in(name)
+    return ["ts" if name in CALENDAR_FIELDS else name]
+
 
 def reach_of(names: Sequence[str]) -> int:
     """How many earlier rows the named features depend on."""
-    return max((WINDOW_FEATURES[name].reach for name in names if name in WINDOW_FEATURES), default=0)
+    return max((each.reach for name, each in WINDOW_FEATURES.items() if name in names), default=0)
 
 
-def window_series(
+def add_windows(
     rows: DataFrame,
     key: str | None,
     order: Sequence[str],
     features: Sequence[WindowFeature],
+    *,
+    position: str | None = None,
     drop_copies: bool = False,
-) -> Series:
-    """The rows with any window features added, all in one shuffle and one sort."""
+) -> DataFrame:
+    """Add window features, and if it is named a ``position``, in one shuffle and one sort."""
     reach = max((feature.reach for feature in features), default=0)
-    series = Series.of(rows, key, order, reach=reach, drop_copies=drop_copies)
-    return series.trailing(lambda window: {feature.name: feature.over(window) for feature in features})
+    shifted = [feature for feature in features if not feature.is_rolling]
+    series = Series.of(rows, key, order, reach=reach, drop_copies=drop_copies).trailing(
+        lambda window: {feature.name: feature.looking_back(window) for feature in shifted}
+    )
+    if position:
+        series = series.numbered(position)
+    return series.rolling({each.name: tuple(each) for each in features if each.is_rolling}).rows
+
+
+def _with_row_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    lacking = [name for name in names if name in _ROW_FEATURES and name not in rows.columns]
+    return rows.withColumns({name: F.expr(_ROW_FEATURES[name]) for name in lacking})
 
 
 def add_features(
@@ -88,27 +108,27 @@ def add_features(
     order: Sequence[str],
     names: Sequence[str] = ALL_FEATURES,
     *,
+    keep: Sequence[str] | None = None,
     extra: Sequence[WindowFeature] = (),
     drop_copies: bool = False,
 ) -> DataFrame:
-    """Add those of the named features that the rows lack and have the measures for.
+    """The columns to ``keep``, by default all, and each named feature the rows have or can derive.
 
     Windows follow each station's rows in ``order``, and ``extra`` ones share their shuffle. With
     ``drop_copies``, redelivered rows count once. Features that need no window are derived after
     the shuffle, to keep it narrow.
     """
-    given = rows.columns
-    wanted = [name for name in names if name not in given]
-    derivable = {**(calendar_fields("ts") if "ts" in given else {}), **physics_fields(given)}
-    windows = [
-        WINDOW_FEATURES[name]
-        for name in wanted
-        if name in WINDOW_FEATURES and WINDOW_FEATURES[name].source in (*given, *derivable)
-    ]
-    windows += extra
+    given = set(rows.columns)
+    keep = rows.columns if keep is None else keep
+    names = [name for name in names if name in given or given.issuperset(inputs_of(name))]
+    lacking = [name for name in names if name not in given]
+    windows = [*(WINDOW_FEATURES[name] for name in lacking if name in WINDOW_FEATURES), *extra]
     if windows or drop_copies:
-        sources = [feature.source for feature in windows if feature.source not in given]
-        rows = rows.withColumns({name: derivable[name] for name in sources})
-        rows = window_series(rows, "station_id", order, windows, drop_copies).rows
-    rows = rows.withColumns({name: derivable[name] for name in wanted if name in derivable})
-    return rows.select(*given, *present(rows, wanted), *(feature.name for feature in extra))
+        sources = [feature.source for feature in windows]
+        later = (column for name in lacking if name in _ROW_FEATURES for column in inputs_of(name))
+        needed = {"station_id", *order, *keep, *names, *sources, *later}
+        rows = _with_row_features(rows, sources)
+        rows = rows.select(*(name for name in rows.columns if name in needed))
+        rows = add_windows(rows, "station_id", order, windows, drop_copies=drop_copies)
+    columns = dict.fromkeys((*keep, *names, *(feature.name for feature in extra)))
+    return _with_row_features(rows, lacking).select(*columns)

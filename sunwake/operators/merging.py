@@ -57,9 +57,9 @@ def on_whole_hours(readings: DataFrame) -> DataFrame:
 
 
 def _with_class(rows: DataFrame, code: str) -> DataFrame:
-    return rows.withColumns(
-        {"flare_class": class_name(code), LABEL: F.expr(code), "has_flare": F.expr(f"int({code} > 0)")}
-    )
+    flared = F.expr(f"int({code} > 0)")
+    columns = {"flare_class": class_name(code), LABEL: F.expr(code), "has_flare": flared}
+    return rows.withColumns(columns)
 
 
 def attach_flares(readings: DataFrame, hours: DataFrame | None) -> DataFrame:

@@ -21,8 +21,8 @@ IS_MAJOR_FLARE = f"{LABEL} >= {MAJOR_CLASS}"
 
 def in_year(rows: DataFrame, year: int) -> DataFrame:
     """One calendar year's rows, filtered so that the scan skips other partitions and row groups."""
-    start, end = (f"cast(make_date({first:d}, 1, 1) AS timestamp_ntz)" for first in (year, year + 1))
-    rows = rows.where(f"ts >= {start} AND ts < {end}")
+    new_year = "cast(make_date({:d}, 1, 1) AS timestamp_ntz)"
+    rows = rows.where(f"ts >= {new_year.format(year)} AND ts < {new_year.format(year + 1)}")
     return rows.where(F.col("year") == year) if "year" in rows.columns else rows
 
 

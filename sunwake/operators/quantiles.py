@@ -145,7 +145,7 @@ class OrderStatistics:
             melt(rows, values)
             .where("value IS NOT NULL")
             .groupBy("slot", F.expr(bucket).alias("bucket"))
-            .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+            .agg(*map(F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS size")))
             .drop("bucket")
             .toArrow()
             .sort_by("low")

@@ -76,15 +76,12 @@ def _flare_history(archive: DataFrame) -> DataFrame:
 
 def _on_scale(name: str, scale: Mapping[int, int]) -> Column:
     """Interpolate an index on a scale, holding the end values beyond it."""
-    points = list(scale.items())
-    slopes = " ".join(
-        f"WHEN {name} <= {right} THEN {start} + ({name} - ({left})) * {end - start} / {right - left}"
-        for (left, start), (right, end) in pairwise(points)
-    )
-    (lowest, first), (highest, last) = points[0], points[-1]
-    return F.expr(
-        f"CASE WHEN {name} <= {lowest} THEN {first} {slopes} WHEN {name} > {highest} THEN {last} END"
+    held = f"least(greatest({name}, {min(scale)}), {max(scale)})"
+    stretches = " ".join(
+        f"WHEN {held} <= {right} THEN {low} + ({held} - ({left})) * {high - low} / {right - left}"
+        for (left, low), (right, high) in pairwise(scale.items())
     )
+    return F.expr(f"CASE WHEN {name} IS NULL THEN NULL {stretches} END")
 
 
 def rate_risk(conditions: DataFrame, archive: DataFrame) -> DataFrame:
@@ -105,7 +102,8 @@ def rate_risk(conditions: DataFrame, archive: DataFrame) -> DataFrame:
         _with_steps(conditions)
         .withColumn("steps", F.struct(*steps))
         .join(F.broadcast(history), "steps", "left")
-        .select(*conditions.columns, (100 * flare_risk).alias("flare_risk"), storm_risk.alias("storm_risk"))
+        .withColumns({"flare_risk": 100 * flare_risk, "storm_risk": storm_risk})
+        .select(*conditions.columns, "flare_risk", "storm_risk")
         .withColumn("risk_score", F.greatest("flare_risk", "storm_risk"))
         .withColumn("risk_band", F.expr(f"CASE {bands} ELSE '{top_band}' END"))
     )

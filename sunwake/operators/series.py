@@ -19,12 +19,15 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from sunwake.operators.reshape import small_table
+from sunwake.operators.rolling import RollingStatistic, append_rolling
+from sunwake.schema import doubles
 
 BLOCKS_PER_PARTITION = 4
 MIN_BLOCK_ROWS = 4096
@@ -59,14 +62,15 @@ class Series:
 
         ``order`` must be non-null and tell all rows of a series apart. With ``drop_copies``, rows
         that tie on it are taken as redeliveries and kept once, without a shuffle of their own.
-        ``reach`` is how many earlier rows the frames of ``trailing`` may look at.
+        ``reach`` is how many earlier rows ``trailing`` and ``rolling`` may look at.
         """
         keys = (key,) if key else ()
         sort_keys = rows.select(*keys, *order)
         marks, has_hot_copies = _choose_marks(sort_keys, keys, reach, block_rows)
         if drop_copies and has_hot_copies:
             rows, drop_copies = rows.distinct(), False
-        series = cls(_place(rows, sort_keys, key, marks), keys, tuple(order), bool(marks))
+        blocked = _place(rows, sort_keys.schema, key, marks).repartition(*keys, _BLOCK)
+        series = cls(blocked, keys, tuple(order), bool(marks))
         if drop_copies:
             is_first = F.rank().over(series._window) == F.row_number().over(series._window)
             unique = series.blocked.withColumn("_first", is_first).where("_first").drop("_first")
@@ -91,9 +95,19 @@ class Series:
         return Window.partitionBy(*self._block_id).orderBy(*self.order)
 
     def trailing(self, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
-        """Add window columns that look at most ``reach`` rows back. Call it first, and once."""
+        """Add window columns that look at most ``reach`` rows back in the original columns."""
         return replace(self, blocked=self.blocked.withColumns(dict(columns(self._window))))
 
+    def rolling(self, statistics: Mapping[str, RollingStatistic]) -> Series:
+        """Add trailing means and deviations within ``reach``. It must be the last of a chain."""
+        if not statistics:
+            return self
+        rolled = self.blocked.sortWithinPartitions(*self._block_id, *self.order).mapInArrow(
+            partial(append_rolling, statistics, self._block_id),
+            f"{self.blocked.schema.toNullable().toDDL()}, {doubles(statistics)}",
+        )
+        return replace(self, blocked=rolled)
+
     def numbered(self, name: str) -> Series:
         """Add each row's position in its series, from 1 without gaps."""
         return self.running_totals({name: "1L"})
@@ -101,8 +115,8 @@ class Series:
     def running_totals(self, amounts: Mapping[str, str]) -> Series:
         """Add, under each name, the sum of a non-null integer expression up to the current row."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
-        sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
-        totals = self._own_rows.withColumns({name: sums[name].over(so_far) for name in sums})
+        sums = {name: F.expr(f"sum(if({_BORROWED}, 0, {each}))") for name, each in amounts.items()}
+        totals = self.blocked.withColumns({name: sums[name].over(so_far) for name in sums})
         if self.is_cut:
             starts = F.broadcast(self._totals_before_blocks(list(sums.values())))
             shifted = {
@@ -212,31 +226,22 @@ def _choose_marks(
     return [mark for cut in cuts for mark in cut], any(row["_hot"] for row in picked)
 
 
-def _place(
-    rows: DataFrame, sort_keys: DataFrame, key: str | None, marks: Sequence[Row]
-) -> DataFrame:
-    """Give every row its block, and lend the rows of each overlap to the next block."""
+def _place(rows: DataFrame, sort_key: StructType, key: str | None, marks: list[Row]) -> DataFrame:
+    """Give every row its block, and lend the rows of each overlap to the next block.
+
+    A row's zone is the number of marks at or before it, found by binary search in a constant
+    array with one projection per step. Odd zones are overlaps.
+    """
     if not marks:
         return rows.withColumns({_BLOCK: F.lit(0), _BORROWED: F.lit(False)})
-    zone = _marks_passed(sort_keys, marks) + 2
-    if key:
-        zone = F.when(F.col(key).isin(*{mark[key] for mark in marks}), zone).otherwise(0)
-    return (
-        rows.withColumn("_zone", zone)
-        .withColumn(_BORROWED, F.expr("explode(if(_zone % 2 = 1, array(false, true), array(false)))"))
-        .withColumn(_BLOCK, F.expr(f"shiftright(_zone, 1) + int({_BORROWED})"))
-        .drop("_zone")
-    )
-
-
-def _marks_passed(sort_keys: DataFrame, marks: Sequence[Row]) -> Column:
-    """How many marks sort at or before a row, found by binary search in a constant array."""
     text = json.dumps([mark.asDict() for mark in marks], default=lambda time: time.isoformat())
-    table = F.from_json(F.lit(text), ArrayType(sort_keys.schema), {"mode": "FAILFAST"})
-    here = F.struct(*sort_keys.columns)
-    steps = [2**power for power in reversed(range(len(marks).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(table, passed + step - 1) <= here, step).otherwise(0)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    table = F.from_json(F.lit(text), ArrayType(sort_key), {"mode": "FAILFAST"})
+    is_cut = F.col(key).isin(*{mark[key] for mark in marks}) if key else F.lit(True)
+    searched = rows.withColumns({"_cut": is_cut, "_zone": F.lit(0)})
+    for step in (2**power for power in reversed(range(len(marks).bit_length()))):
+        passed = F.get(table, F.expr(f"_zone + {step - 1}")) <= F.struct(*sort_key.names)
+        advance = F.when(F.col("_cut") & passed, step).otherwise(0)
+        searched = searched.withColumn("_zone", F.col("_zone") + advance)
+    copies = f"explode(if(_zone % 2 = 1, array(false, true), array(false))) AS {_BORROWED}"
+    block = f"int(_cut) + shiftright(_zone, 1) + int({_BORROWED}) AS {_BLOCK}"
+    return searched.selectExpr("*", copies).selectExpr(*rows.columns, block, _BORROWED)

@@ -35,9 +35,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_flare_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key measures ranked by their correlation with the flare class."""
-    pairs = [(name, LABEL) for name in statistics.KEY_MEASURES]
-    correlated = statistics.correlate_pairs(archive(spark, data_dir), pairs)
-    return statistics.rank_against(correlated, LABEL)
+    return statistics.rank_against(correlation_matrix(spark, data_dir), LABEL)
 
 
 def trimmed_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries that derive features."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +47,8 @@ FLARE_PRECURSORS = (
 )
 
 
-def _derived(samples: DataFrame, keys: Iterable[str], names: Iterable[str]) -> DataFrame:
-    names = list(names)
-    return features.add_features(samples, SAMPLE_ORDER, names).select(*keys, *names)
+def _derived(samples: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return features.add_features(samples, SAMPLE_ORDER, list(names), keep=keys)
 
 
 def _windowed(samples: DataFrame, family: Iterable[features.WindowFeature]) -> DataFrame:
@@ -89,8 +88,9 @@ def delta_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_series_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions and window features with the whole archive taken as one long series."""
     wanted = [features.WINDOW_FEATURES[name] for name in SINGLE_SERIES_FEATURES]
-    series = features.window_series(archive(spark, data_dir), None, SAMPLE_ORDER, wanted)
-    return series.numbered("position").rows.select("sample_id", "position", *SINGLE_SERIES_FEATURES)
+    samples = archive(spark, data_dir).select(*SAMPLE_ORDER, *{each.source for each in wanted})
+    windowed = features.add_windows(samples, None, SAMPLE_ORDER, wanted, position="position")
+    return windowed.select("sample_id", "position", *SINGLE_SERIES_FEATURES)
 
 
 def classifier_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,8 @@ def cleaned_conditions_by_flare_class(spark: SparkSession, data_dir: str) -> Dat
     """From the raw feeds: mean conditions at and before flares of each class, per solar cycle."""
     readings = timed_readings(reading_feed(spark, data_dir))
     cleaned = on_whole_hours(clean(readings, READING_ORDER, drop_copies=True).cleaned)
-    featured = features.add_features(cleaned, READING_ORDER, ("solar_cycle", *FLARE_PRECURSORS))
+    names = ("solar_cycle", *FLARE_PRECURSORS)
+    featured = features.add_features(cleaned, READING_ORDER, names, keep=("station_id", "ts"))
     merged = attach_flares(featured, flare_hours(report_feed(spark, data_dir)))
     return merged.groupBy("solar_cycle", LABEL).agg(
         F.count("*").alias("readings"),

@@ -67,7 +67,8 @@ def describe_headers(lines: DataFrame) -> DataFrame:
     """For each file, the column that serves each role, and whether it can be loaded."""
     sizes = lines.groupBy(*FILE_KEYS).agg(F.expr("count(*) - 1 AS data_lines"))
     columns = (f"get(names, {role}_at) AS {role}_column" for role in ROLE_WORDS)
-    roles = _resolve_headers(lines).selectExpr(*FILE_KEYS, *columns, "time_at IS NOT NULL AS usable")
+    usable = "time_at IS NOT NULL AS usable"
+    roles = _resolve_headers(lines).selectExpr(*FILE_KEYS, *columns, usable)
     return roles.join(sizes, list(FILE_KEYS))
 
 

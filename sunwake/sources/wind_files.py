@@ -69,9 +69,11 @@ FILL_VALUES = (99.99, 999.99, 9999, 9999.9, 9999.99, 99999, 99999.9, 999999.9, 9
 HOUR_KEYS = ("station_id", "ts")
 LINE_ORDER = ("file_name", "line_no")
 
-# Characters that no decimal number holds are spoilt first, in one sweep over the line. A cast
-# then accepts exactly the decimal numbers, and not forms such as "1d", "0x1p3" or "NaN".
-_TOKENS = r"regexp_extract_all(regexp_replace(raw_line, '[^-+.0-9eE \t]', '?'), '[^ \t]+', 0)"
+# Characters that no decimal number holds are spoilt first. A cast then accepts exactly the decimal
+# numbers, and not forms such as "1d", "0x1p3" or "NaN". Most lines have no such characters, and a
+# quick test for anything past the digits spares them the replacement.
+_SPOILT = r"if(raw_line RLIKE '^[ -9]*+\\z', raw_line, regexp_replace(raw_line, '[^\t -9eE]', '?'))"
+_TOKENS = rf"regexp_extract_all({_SPOILT}, '[!-~]++', 0)"
 
 
 def parse_fields(lines: DataFrame, fields: Sequence[str] = WIND_FIELDS) -> DataFrame:
@@ -80,17 +82,15 @@ def parse_fields(lines: DataFrame, fields: Sequence[str] = WIND_FIELDS) -> DataF
     A field that is absent, is not a finite decimal number or is a fill value becomes null.
     """
     others = lines.drop("raw_line").columns
-    fills = ", ".join(map(sql_double, FILL_VALUES))
-    numbers = lines.selectExpr(*others, f"{_TOKENS} AS tokens").selectExpr(
+    places = {name: WIND_FIELDS.index(name) for name in fields}
+    wanted = f"i < {len(WIND_FIELDS)} AND getbit({sum(2**i for i in places.values())}L, i) = 1"
+    numbers = f"transform({_TOKENS}, (token, i) -> if({wanted}, try_cast(token AS double), NULL))"
+    missing = ", ".join([*map(sql_double, FILL_VALUES), "double('inf')", "double('-inf')"])
+    values = f"transform({numbers}, number -> if(number IN ({missing}), NULL, number)) AS numbers"
+    return lines.selectExpr(*others, values).selectExpr(
         *others,
-        "size(tokens) AS field_count",
-        *(f"try_cast(get(tokens, {WIND_FIELDS.index(name)}) AS double) AS {name}" for name in fields),
-    )
-    return numbers.withColumns(
-        {
-            name: F.expr(f"if({name} IN ({fills}, double('inf'), double('-inf')), NULL, {name})")
-            for name in fields
-        }
+        "size(numbers) AS field_count",
+        *(f"get(numbers, {place}) AS {name}" for name, place in places.items()),
     )
 
 
@@ -148,7 +148,7 @@ def audit_files(observations: DataFrame) -> DataFrame:
     kept = (
         first_line_per_hour(observations.select(*FILE_KEYS, "line_no", "field_count", "ts"))
         .groupBy(*FILE_KEYS)
-        .agg(F.count("*").alias("kept"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(*map(F.expr, ("count(*) AS kept", "min(ts) AS first_ts", "max(ts) AS last_ts")))
     )
     return files.join(kept, list(FILE_KEYS), "left").selectExpr(
         *FILE_KEYS,
