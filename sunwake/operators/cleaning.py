@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.numbers import null_count, percent, sql_double
 from sunwake.operators.quantiles import OrderStatistics
 from sunwake.operators.reshape import small_table
-from sunwake.operators.series import Series
+from sunwake.operators.series import Series, earlier
 from sunwake.schema import MEASURES, present
 
 # Field and plasma values change quickly, so they are only carried over short gaps. The activity
@@ -49,19 +49,12 @@ def fill_gaps(
     All rules share one shuffle.
     """
     measures = {rule: present(readings, names) for rule, names in FILL_RULES.items()}
-    carried = measures["forward_filled"]
-
-    def carry(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, max_carried + 1)
-        return {
-            name: F.coalesce(name, *(F.expr(f"lag({name}, {step})").over(window) for step in steps))
-            for name in carried
-        }
-
+    carried, steps = measures["forward_filled"], range(1, max_carried + 1)
+    latest = {name: F.coalesce(name, *(earlier(name, step) for step in steps)) for name in carried}
     gaps = readings.withColumns({rule: null_count(names) for rule, names in measures.items()})
     reach = max_carried if carried else 0
     series = Series.of(gaps, "station_id", order, reach=reach, drop_copies=drop_copies)
-    filled = series.trailing(carry).interpolated(measures["interpolated"]).rows
+    filled = series.trailing(carried, steps, latest).interpolated(measures["interpolated"]).rows
     return filled.fillna(0.0, measures["zero_filled"]).withColumns(
         {rule: F.col(rule) - null_count(names) for rule, names in measures.items()}
     )

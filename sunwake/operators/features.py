@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.physics import FORMULAS, measures_in
 from sunwake.functions.times import CALENDAR_FIELDS
-from sunwake.operators.series import Series
+from sunwake.operators.series import Series, earlier
 
 
 class WindowFeature(NamedTuple):
@@ -35,10 +35,10 @@ class WindowFeature(NamedTuple):
         """How many earlier rows it depends on."""
         return self.span - 1 if self.is_rolling else self.span
 
-    def looking_back(self, window: WindowSpec) -> Column:
-        """A lag or a change in an ordered window. Nulls take up places and are not skipped."""
-        earlier = F.expr(f"lag({self.source}, {self.span})").over(window)
-        return earlier if self.kind == "lag" else F.expr(self.source) - earlier
+    def looking_back(self) -> Column:
+        """A lag or a change, as a column for ``Series.trailing``."""
+        before = earlier(self.source, self.span)
+        return before if self.kind == "lag" else F.expr(self.source) - before
 
 
 # The columns that get rolling statistics, lags and changes, and the spans of each.
@@ -91,7 +91,9 @@ def add_windows(
     reach = max((feature.reach for feature in features), default=0)
     shifted = [feature for feature in features if not feature.is_rolling]
     series = Series.of(rows, key, order, reach=reach, drop_copies=drop_copies).trailing(
-        lambda window: {feature.name: feature.looking_back(window) for feature in shifted}
+        sources=sorted({feature.source for feature in shifted}),
+        steps=sorted({feature.span for feature in shifted}),
+        columns={feature.name: feature.looking_back() for feature in shifted},
     )
     if position:
         series = series.numbered(position)

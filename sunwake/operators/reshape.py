@@ -41,7 +41,10 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     Grouping by ``slot`` profiles any number of columns with one narrow aggregation.
     """
     cells = ", ".join(f"double({name})" for name in columns)
-    return rows.selectExpr(*keep, f"posexplode(array({cells})) AS (slot, value)")
+    # Built in a step of its own, the array keeps the explosion narrow enough for code generation.
+    # With an inner explosion, Spark would build it a second time to test that it is not empty.
+    packed = rows.selectExpr(*keep, f"array({cells}) AS _cells")
+    return packed.selectExpr(*keep, "posexplode_outer(_cells) AS (slot, value)")
 
 
 def slot_name(columns: Sequence[str], slot: str = "slot") -> Column:

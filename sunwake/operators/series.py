@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -69,13 +69,12 @@ class Series:
         marks, has_hot_copies = _choose_marks(sort_keys, keys, reach, block_rows)
         if drop_copies and has_hot_copies:
             rows, drop_copies = rows.distinct(), False
-        blocked = _place(rows, sort_keys.schema, key, marks).repartition(*keys, _BLOCK)
-        series = cls(blocked, keys, tuple(order), bool(marks))
+        series = cls(_place(rows, sort_keys.schema, key, marks), keys, tuple(order), bool(marks))
+        blocked = series.blocked.repartition(*series._block_id)
         if drop_copies:
             is_first = F.rank().over(series._window) == F.row_number().over(series._window)
-            unique = series.blocked.withColumn("_first", is_first).where("_first").drop("_first")
-            series = replace(series, blocked=unique)
-        return series
+            blocked = blocked.withColumn("_first", is_first).where("_first").drop("_first")
+        return replace(series, blocked=blocked)
 
     @property
     def rows(self) -> DataFrame:
@@ -88,15 +87,25 @@ class Series:
 
     @property
     def _block_id(self) -> list[str]:
-        return [*self.keys, _BLOCK]
+        """Spark drops a constant block from a window's keys, and would then shuffle again."""
+        return [*self.keys, _BLOCK] if self.is_cut or not self.keys else list(self.keys)
 
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._block_id).orderBy(*self.order)
 
-    def trailing(self, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
-        """Add window columns that look at most ``reach`` rows back in the original columns."""
-        return replace(self, blocked=self.blocked.withColumns(dict(columns(self._window))))
+    def trailing(
+        self, sources: Iterable[str], steps: Iterable[int], columns: Mapping[str, Column]
+    ) -> Series:
+        """Add columns that use ``earlier`` values of the sources, at most ``reach`` steps back.
+
+        Spark walks a block once per lag, so all sources go back together, as one struct.
+        """
+        if not columns:
+            return self
+        lags = {f"_back_{step}": F.lag("_values", step).over(self._window) for step in steps}
+        looked = self.blocked.withColumn("_values", F.struct(*sources)).withColumns(lags)
+        return replace(self, blocked=looked.withColumns(dict(columns)).drop("_values", *lags))
 
     def rolling(self, statistics: Mapping[str, RollingStatistic]) -> Series:
         """Add trailing means and deviations within ``reach``. It must be the last of a chain."""
@@ -189,6 +198,11 @@ class Series:
         return blocks.withColumns(around).select(*self._block_id, *around)
 
 
+def earlier(source: str, steps: int) -> Column:
+    """Within ``Series.trailing``, a source's value so many rows back. Nulls take up places."""
+    return F.expr(f"_back_{steps}.{source}")
+
+
 def _between_neighbours(name: str) -> Column:
     before, after = f"before_{name}", f"after_{name}"
     line = f"{before} + ({after} - {before}) * (_at - {before}_at) / ({after}_at - {before}_at)"
@@ -226,20 +240,26 @@ def _choose_marks(
     return [mark for cut in cuts for mark in cut], any(row["_hot"] for row in picked)
 
 
+def _constant_array(marks: Sequence[Row], sort_key: StructType) -> Column:
+    """Sort keys as one literal. Through JSON, thousands of them take a single call to the JVM."""
+    text = json.dumps([mark.asDict() for mark in marks], default=lambda time: time.isoformat())
+    return F.from_json(F.lit(text), ArrayType(sort_key), {"mode": "FAILFAST"})
+
+
 def _place(rows: DataFrame, sort_key: StructType, key: str | None, marks: list[Row]) -> DataFrame:
     """Give every row its block, and lend the rows of each overlap to the next block.
 
-    A row's zone is the number of marks at or before it, found by binary search in a constant
-    array with one projection per step. Odd zones are overlaps.
+    A row's zone is the number of marks at or before it, and odd zones are overlaps. It is found by
+    binary search, with one projection per step that holds only the marks which that step can meet.
     """
     if not marks:
         return rows.withColumns({_BLOCK: F.lit(0), _BORROWED: F.lit(False)})
-    text = json.dumps([mark.asDict() for mark in marks], default=lambda time: time.isoformat())
-    table = F.from_json(F.lit(text), ArrayType(sort_key), {"mode": "FAILFAST"})
     is_cut = F.col(key).isin(*{mark[key] for mark in marks}) if key else F.lit(True)
-    searched = rows.withColumns({"_cut": is_cut, "_zone": F.lit(0)})
+    place = F.struct(*sort_key.names)
+    searched = rows.withColumns({"_cut": is_cut, "_place": place, "_zone": F.lit(0)})
     for step in (2**power for power in reversed(range(len(marks).bit_length()))):
-        passed = F.get(table, F.expr(f"_zone + {step - 1}")) <= F.struct(*sort_key.names)
+        middles = _constant_array(marks[step - 1 :: 2 * step], sort_key)
+        passed = F.get(middles, F.shiftright("_zone", step.bit_length())) <= F.col("_place")
         advance = F.when(F.col("_cut") & passed, step).otherwise(0)
         searched = searched.withColumn("_zone", F.col("_zone") + advance)
     copies = f"explode(if(_zone % 2 = 1, array(false, true), array(false))) AS {_BORROWED}"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunwake.operators.rolling import append_rolling
-from sunwake.operators.series import Series
+from sunwake.operators.series import Series, earlier
 
 ORDER = ["ts", "id"]
 
@@ -53,7 +53,7 @@ def test_windows_and_positions_do_not_depend_on_the_cuts(spark, frame, key, bloc
     with_copies = to_spark(spark, pd.concat([frame, frame[::3]]))
     series = (
         Series.of(with_copies, key, ORDER, reach=24, drop_copies=True, block_rows=block_rows)
-        .trailing(lambda window: {"back": F.lag("x", 24).over(window)})
+        .trailing(["x"], [24], {"back": earlier("x", 24)})
         .numbered("place")
         .rolling({"mean": ("x", "mean", 24), "std": ("x", "std", 6)})
     )
