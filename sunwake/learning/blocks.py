@@ -7,6 +7,7 @@ for each would cost more than the pass. A lost block is recomputed from its line
 
 from __future__ import annotations
 
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -21,10 +22,11 @@ from sunwake.errors import MissingInputError
 from sunwake.functions.numbers import random_draw
 from sunwake.sources.storage import shared_folder
 
-MIN_PARTITION_ROWS = 10_000
+BATCHES_PER_BLOCK = 4
+MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
 REDUCE_FAN_IN = 32
-UPDATES_PER_CHECKPOINT = 6
+UPDATES_PER_CHECKPOINT = 12
 
 # A matrix with a row per feature and a column per sample, and a random draw for each sample.
 Block = tuple[np.ndarray, np.ndarray]
@@ -43,7 +45,7 @@ def as_arrays(values: np.ndarray | pa.Array, length: int) -> pa.ListArray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in map(pa.concat_batches, itertools.batched(batches, BATCHES_PER_BLOCK)):
         block = np.ascontiguousarray(as_matrix(batch["vector"]).T), batch["draw"].to_numpy()
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
