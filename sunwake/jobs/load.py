@@ -1,6 +1,5 @@
 """Loading the raw wind and flare files into typed tables."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,25 +10,27 @@ from sunwake.jobs.workspace import FLARES, LOADED_WIND, Workspace
 from sunwake.operators.quality import coverage
 from sunwake.session import run_together
 from sunwake.sources.flare_files import FLARE_FILE_PATTERN, describe_headers, parse_flares
+from sunwake.sources.reports import warn_of
 from sunwake.sources.storage import is_saved, materialize, save_csv, save_table, scratch_space
 from sunwake.sources.text_lines import FILE_KEYS, number_lines, read_text
 from sunwake.sources.wind_files import (
     WIND_FILE_PATTERN,
     parse_observations,
-    warn_of_skipped_files,
+    report_skipped_files,
     wind_table,
 )
 
-log = logging.getLogger(__name__)
-
 
 def _save_wind(observations: DataFrame, workspace: Workspace) -> DataFrame:
     """Save one row per station and hour in time order, with a CSV copy and a coverage report."""
-    warn_of_skipped_files(observations)
-    hours = materialize(wind_table(observations))
+    hours, _ = run_together(
+        workspace.spark,
+        lambda: materialize(wind_table(observations)),
+        lambda: report_skipped_files(observations, workspace.table("skipped_wind_files")),
+    )
     if hours.isEmpty():
         problem = "was found" if observations.isEmpty() else "could be loaded"
-        raise MissingInputError(f"No {WIND_FILE_PATTERN} file {problem}.")
+        raise MissingInputError(f"No wind file {problem}.")
     saved = save_table(hours.orderBy("ts", "station_id"), workspace.table(LOADED_WIND))
     run_together(
         workspace.spark,
@@ -39,11 +40,16 @@ def _save_wind(observations: DataFrame, workspace: Workspace) -> DataFrame:
     return saved
 
 
-def load_wind(folder: str, workspace: Workspace) -> DataFrame:
-    """Load the wind files of all station folders under ``folder``, replacing the saved table."""
+def load_wind(
+    folder: str, workspace: Workspace, pattern: str = WIND_FILE_PATTERN, station: int | None = None
+) -> DataFrame:
+    """Load the wind files under ``folder``, replacing the saved table.
+
+    The files lie in a folder per station, unless they all belong to the one ``station`` given.
+    """
     with scratch_space(workspace.spark):
-        text = read_text(workspace.spark, folder, WIND_FILE_PATTERN)
-        return _save_wind(number_lines(parse_observations(text)), workspace)
+        text = read_text(workspace.spark, folder, pattern)
+        return _save_wind(number_lines(parse_observations(text), station), workspace)
 
 
 def load_wind_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
@@ -62,15 +68,15 @@ def saved_or_loaded_wind(
 
 
 def _report_headers(lines: DataFrame, workspace: Workspace) -> None:
-    headers = save_table(describe_headers(lines), workspace.table("flare_file_columns"))
-    for file in headers.where("NOT usable").select(*FILE_KEYS).toLocalIterator():
-        log.warning("Station %d: skipped %s, as it has no time column", *file)
+    path = workspace.table("flare_file_columns")
+    unusable = save_table(describe_headers(lines), path).where("NOT usable").select(*FILE_KEYS)
+    warn_of(unusable, "Station %d: skipped %s, as it has no time column", path)
 
 
-def load_flares(folder: str, workspace: Workspace) -> DataFrame:
-    """Load the flare logs of all station folders under ``folder``, each by its own header."""
+def load_flares(folder: str, workspace: Workspace, station: int | None = None) -> DataFrame:
+    """Load the flare logs under ``folder``, each by its own header. See ``load_wind`` too."""
     with scratch_space(workspace.spark):
-        lines = number_lines(read_text(workspace.spark, folder, FLARE_FILE_PATTERN))
+        lines = number_lines(read_text(workspace.spark, folder, FLARE_FILE_PATTERN), station)
         parsed, _ = run_together(
             workspace.spark,
             lambda: materialize(parse_flares(lines)),

@@ -54,25 +54,33 @@ def _add(left: Any, right: Any) -> Any:
     return tuple(map(_add, left, right)) if isinstance(left, tuple) else left + right
 
 
+def _balanced(rows: DataFrame, row_count: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(
+        min(cores, math.ceil(row_count / MIN_PARTITION_ROWS)),
+        math.ceil(row_count / MAX_PARTITION_ROWS),
+    )
+    return rows.repartition(partitions, "draw").sortWithinPartitions("draw")
+
+
 class Blocks:
-    """The cached blocks of a table. Use it in a ``with`` statement, which releases the cache."""
+    """The cached blocks of a table. Use it in a ``with`` statement, which releases the cache.
+
+    With ``balance``, one shuffle first evens out the tasks and makes the blocks independent of
+    how the rows were stored. That pays off for a fit, but not for a few passes.
+    """
 
-    def __init__(self, rows: DataFrame, vector: Column, identity: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, vector: Column, identity: Sequence[str], balance: bool = True
+    ):
         self.row_count = rows.count()
         if not self.row_count:
             raise MissingInputError("There are no samples to fit a model to.")
         shared_folder(rows.sparkSession)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, math.ceil(self.row_count / MIN_PARTITION_ROWS)),
-            math.ceil(self.row_count / MAX_PARTITION_ROWS),
-        )
-        packed = (
-            rows.select(vector.alias("vector"), random_draw(identity, "block").alias("draw"))
-            .repartition(partitions, "draw")
-            .sortWithinPartitions("draw")
-            .mapInArrow(_pack, "block binary")
-        )
+        drawn = rows.select(vector.alias("vector"), random_draw(identity, "block").alias("draw"))
+        if balance:
+            drawn = _balanced(drawn, self.row_count)
+        packed = drawn.mapInArrow(_pack, "block binary")
         self._updates = 0
         self._cached: list[RDD] = []
         self._cache(packed.rdd.map(lambda row: pickle.loads(row.block)))

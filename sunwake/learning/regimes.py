@@ -140,8 +140,8 @@ class RegimeSpace:
             raise MissingInputError("None of the regime features is present.")
         return cls(rows, identity, Scaling.fit(rows, features), settings or KMeansSettings())
 
-    def _blocks(self) -> Blocks:
-        return Blocks(self.rows, self.scaling.vector(), self.identity)
+    def _blocks(self, balance: bool = True) -> Blocks:
+        return Blocks(self.rows, self.scaling.vector(), self.identity, balance)
 
     def _fit(self, blocks: Blocks, counts: Sequence[int]) -> list[RegimeModel]:
         """Centres are numbered from quiet to active, so that the regime names fit them."""
@@ -185,7 +185,7 @@ class RegimeSpace:
 
     def separation(self, model: RegimeModel) -> DataFrame:
         """Inertia, scatter and Davies-Bouldin ratio of each regime with samples, and the index."""
-        with self._blocks() as blocks:
+        with self._blocks(balance=False) as blocks:
             (shape,) = measure_shapes(blocks, [model.centers])
         return self._per_regime(
             _ids_with_samples(model, shape),
@@ -198,7 +198,7 @@ class RegimeSpace:
 
     def silhouettes(self, model: RegimeModel) -> DataFrame:
         """The estimated mean silhouette of each regime with samples, and of all samples."""
-        with self._blocks() as blocks:
+        with self._blocks(balance=False) as blocks:
             (shape,) = measure_shapes(blocks, [model.centers])
             (means,) = estimate_silhouettes(blocks, [shape], PROBES_PER_REGIME * len(shape.sizes))
         return self._per_regime(

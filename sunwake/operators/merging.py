@@ -1,7 +1,7 @@
 """Reducing flare reports to hours, and attaching those to wind readings.
 
 Reports are aggregated before any join, so the flare side has one row per station and hour and a
-join never multiplies readings. Adaptive execution splits an hour with very many readings.
+join never multiplies readings. An hour with very many readings is split over several tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunwake.functions.flares import class_name, severity
 from sunwake.functions.numbers import finite
 from sunwake.functions.times import nearest_hour
-from sunwake.operators.reshape import small_table
+from sunwake.operators.reshape import join_lookup, small_table
 from sunwake.schema import LABEL
 
 FLARE_HOUR_SCHEMA = (
@@ -70,7 +70,8 @@ def attach_flares(readings: DataFrame, hours: DataFrame | None) -> DataFrame:
     if hours is None:
         hours = small_table(readings.sparkSession, [], FLARE_HOUR_SCHEMA)
     flares = hours.selectExpr("station_id", "hour_ts AS ts", "peak_flux", "duration", "severity")
-    merged = readings.join(flares, _HOUR, "left").select(*readings.columns, *flares.columns[2:])
+    merged = join_lookup(readings, flares, _HOUR, "left")
+    merged = merged.select(*readings.columns, "peak_flux", "duration", "severity")
     return _with_class(merged, "coalesce(severity, 0)").drop("severity")
 
 
@@ -89,7 +90,7 @@ def add_late_flares(warehouse: DataFrame, late_hours: DataFrame) -> DataFrame:
         "peak_flux": "greatest(peak_flux, late.peak_flux)",
         "duration": "coalesce(duration + late.duration, duration, late.duration)",
     }
-    merged = warehouse.join(late, _HOUR, "left")
+    merged = join_lookup(warehouse, late, _HOUR, "left")
     merged = merged.withColumns({name: F.expr(change) for name, change in changes.items()})
     return _with_class(merged, f"greatest({LABEL}, late.severity)").select(*warehouse.columns)
 

@@ -4,7 +4,7 @@ Spark's ``percentile`` keeps every distinct value of a column in the memory of o
 first pass counts the values in coarse buckets, and each further pass subdivides only the buckets
 that hold a wanted rank, until those hold a single value. Every pass is a plain aggregation with
 a bounded result, and a value that fills much of a column is just one large count. Two passes
-serve millions of rows, and about four serve a trillion.
+serve millions of rows, and about five serve a trillion.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from sunwake.functions.numbers import sql_double
 from sunwake.operators.reshape import melt
 
+# Into how many parts a bucket is cut, unless that would give a pass too many in all.
 FAN_OUT = 2**15
+MAX_PARTS_PER_PASS = 2**19
 
 _BUCKET = np.dtype([("low", "f8"), ("high", "f8"), ("size", "i8")])
 
@@ -125,13 +127,14 @@ class OrderStatistics:
 
     def _subdivide(self, wide: Sequence[tuple[str, int]]) -> None:
         """Replace some buckets by finer ones, in one pass over only the columns concerned."""
+        fan_out = min(self._fan_out, max(2, MAX_PARTS_PER_PASS // len(wide)))
         members, finer = [], []
         for slot, (column, index) in enumerate(wide):
             low, high, size = self._buckets[column][index]
             inside = f"{column} >= {sql_double(low)} AND {column} <= {sql_double(high)}"
             members.append(f"if({inside}, {column}, NULL)")
             share = f"(value - {sql_double(low)}) / {sql_double(high - low)}"
-            bucket = "value" if size <= self._fan_out else f"rint({share} * {self._fan_out})"
+            bucket = "value" if size <= fan_out else f"rint({share} * {fan_out})"
             finer.append(f"WHEN {slot} THEN {bucket}")
         pieces = self._tally(self._rows, members, f"CASE slot {' '.join(finer)} END")
         for (column, index), piece in zip(wide, pieces, strict=True):

@@ -35,6 +35,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with one row per key, such that Spark can split a very common key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
+    lookup that was just aggregated on the keys does not. A hash as a further key makes it so.
+    """
+    alike = (F.col(name).cast(rows.schema[name].dataType) for name in keys)
+    hashed = {"_key_hash": F.xxhash64(*alike)}
+    joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*hashed, *keys], how)
+    return joined.drop(*hashed)
+
+
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the column's position as ``slot`` and its ``value``, nulls included.
 

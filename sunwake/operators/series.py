@@ -32,6 +32,7 @@ from sunwake.schema import doubles
 BLOCKS_PER_PARTITION = 4
 MIN_BLOCK_ROWS = 4096
 SAMPLES_PER_BLOCK = 16
+SAMPLES_PER_TASK = 200_000
 
 # Block 0 holds every series that needs no cut. A borrowed row is a copy lent to the next block.
 _BLOCK = "_block"
@@ -215,8 +216,8 @@ def _choose_marks(
     """Pick two ascending sort keys per cut: where its overlap starts, and where it falls.
 
     ``reach`` sampled keys lie in each overlap, so at least as many real rows do. The number of
-    cuts is bounded by the number of shuffle partitions. Also tell whether the copies of a single
-    row would fill a block.
+    cuts is bounded by the number of shuffle partitions, and a large sample is ranked in separate
+    ranges. Also tell whether the copies of a single row would fill a block.
     """
     total = sort_keys.count()
     if block_rows is None:
@@ -225,11 +226,15 @@ def _choose_marks(
     if total <= block_rows:
         return [], False
     stride = max(min(SAMPLES_PER_BLOCK * (reach + 1), block_rows), reach + 1)
-    sample = sort_keys.sample(min(1.0, stride / block_rows), seed=0).dropna()
-    in_order = Window.partitionBy(*keys).orderBy(*sort_keys.columns)
+    share = min(1.0, stride / block_rows)
+    in_order = Window.partitionBy("_range", *keys).orderBy(*sort_keys.columns)
     picked = (
-        sample.groupBy(*sort_keys.columns)
+        sort_keys.sample(share, seed=0)
+        .dropna()
+        .repartitionByRange(math.ceil(share * total / SAMPLES_PER_TASK), *sort_keys.columns)
+        .groupBy(*sort_keys.columns)
         .agg(F.expr(f"count(*) > {stride} AS _hot"))
+        .withColumn("_range", F.spark_partition_id())
         .withColumn("_rank", F.row_number().over(in_order))
         .withColumn("_cut", F.struct(*sort_keys.columns))
         .withColumn("_overlap", F.lag("_cut", reach).over(in_order))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunwake.functions.flares import class_name
 from sunwake.operators.olap import IS_MAJOR_FLARE
+from sunwake.operators.reshape import join_lookup
 from sunwake.schema import LABEL, present
 
 TREND_MEASURES = ("sw_speed", "bz_gse", "proton_density", "dst_index")
@@ -72,4 +73,5 @@ def major_flares_with_conditions(rows: DataFrame) -> DataFrame:
         *keys, class_name(LABEL).alias("flare_class"), F.to_date("ts").alias("day")
     )
     days = daily_means(rows).drop("sample_count")
-    return flares.join(days, ["station_id", "day"]).select(*keys, "flare_class", *days.columns[2:])
+    dated = join_lookup(flares, days, ["station_id", "day"])
+    return dated.select(*keys, "flare_class", *days.drop("station_id", "day").columns)

@@ -8,7 +8,7 @@ from sunwake.operators.risk import RISK_MEASURES, current_conditions, rate_risk
 from sunwake.plans.inputs import archive, reading_feed
 from sunwake.schema import LABEL
 from sunwake.sources.feeds import timed_readings
-from sunwake.sources.storage import read_input
+from sunwake.sources.storage import read_input, save_csv, save_table
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,12 @@ def forecast_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasters' accuracy and weighted scores side by side, also saved as a report."""
+    """The forecasters' accuracy and weighted scores side by side, also saved as CSV."""
     comparison = evaluation.compare_predictors(_call_counts(spark, data_dir), "forecaster")
-    return Workspace.fresh(spark, "forecasts").report("forecaster_comparison", comparison)
+    workspace = Workspace.fresh(spark, "forecasts")
+    saved = save_table(comparison, workspace.table("forecaster_comparison"))
+    save_csv(saved, workspace.csv("forecaster_comparison"))
+    return saved
 
 
 def forecast_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,15 @@ def _log_table(title: str, table: pa.Table) -> None:
     log.info("%s\n%s", title, table.to_pandas().to_string(index=False, max_rows=LOGGED_ROWS))
 
 
+def warn_of(problems: DataFrame, message: str, listed_in: str) -> None:
+    """Log a warning per row. Past ``LOGGED_ROWS``, point to the saved table that lists them all."""
+    first = problems.take(LOGGED_ROWS + 1)
+    for problem in first[:LOGGED_ROWS]:
+        log.warning(message, *problem)
+    if len(first) > LOGGED_ROWS:
+        log.warning("There are %d such cases in all; see %s", problems.count(), listed_in)
+
+
 def report(summary: DataFrame, title: str, folder: str | None = None) -> DataFrame:
     """Log a summary and, given a folder, save it there as one CSV file under its title.
 

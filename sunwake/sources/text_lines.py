@@ -51,13 +51,15 @@ def text_stream(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return _with_origin(spark.readStream.options(**_listing_options(pattern)).text(folder))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, station: int | None = None) -> DataFrame:
     """Replace the lines' origin by ``station_id``, ``file_name`` and ``line_no`` (from 1).
 
     ``text`` must still hold every line in the order read; its other columns are kept. A task
     reads a split in order, so a running id places a line in its split, and one small row per
     split turns that id into the position in the file. The lines themselves are not shuffled.
+    With a ``station``, all files are that station's, whatever their folders are called.
     """
+    origin = _PATH_FIELDS if station is None else {**_PATH_FIELDS, "station_id": f"{station:d}L"}
     lines = materialize(text.withColumn("read_order", F.monotonically_increasing_id()))
     earlier = (
         Window.partitionBy(*FILE_KEYS)
@@ -67,7 +69,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = (
         lines.groupBy("path", "split_start")
         .agg(F.min("read_order").alias("first"), F.count("*").alias("lines"))
-        .withColumns({name: F.expr(field) for name, field in _PATH_FIELDS.items()})
+        .withColumns({name: F.expr(field) for name, field in origin.items()})
         .withColumn("shift", F.zeroifnull(F.sum("lines").over(earlier)) + F.expr("1 - first"))
         .select("path", "split_start", *FILE_KEYS, "shift")
     )

@@ -1,6 +1,5 @@
 """The yearly solar-wind files: headerless lines of numbers, one line per hour."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from sunwake.functions.numbers import sql_double
 from sunwake.functions.times import time_from_day_of_year
-from sunwake.operators.reshape import broadcast_if_small, first_per_key
+from sunwake.operators.reshape import broadcast_if_small, first_per_key, join_lookup
 from sunwake.schema import MEASURES
+from sunwake.sources.reports import warn_of
+from sunwake.sources.storage import save_table
 from sunwake.sources.text_lines import FILE_KEYS
 
-log = logging.getLogger(__name__)
-
 WIND_FILE_PATTERN = "wind_*.dat"
 
 # The fields of a line, by position.
@@ -112,10 +111,10 @@ def unreadable_files(observations: DataFrame) -> DataFrame:
     return overlong.groupBy(*FILE_KEYS).agg(F.min("line_no").alias("line_no"))
 
 
-def warn_of_skipped_files(observations: DataFrame) -> None:
-    """Log each of the ``unreadable_files``."""
-    for file in unreadable_files(observations).toLocalIterator():
-        log.warning("Station %d: skipped %s, as line %d has too many fields", *file)
+def report_skipped_files(observations: DataFrame, path: str) -> None:
+    """Save the ``unreadable_files`` as a table, and warn of them."""
+    skipped = save_table(unreadable_files(observations), path)
+    warn_of(skipped, "Station %d: skipped %s, as line %d has too many fields", path)
 
 
 def usable_lines(observations: DataFrame) -> DataFrame:
@@ -125,7 +124,7 @@ def usable_lines(observations: DataFrame) -> DataFrame:
     """
     skipped = broadcast_if_small(unreadable_files(observations).select(*FILE_KEYS))
     timed = observations.where("ts IS NOT NULL").drop("field_count")
-    return timed.join(skipped, list(FILE_KEYS), "left_anti")
+    return join_lookup(timed, skipped, FILE_KEYS, "left_anti")
 
 
 def first_line_per_hour(observations: DataFrame) -> DataFrame:

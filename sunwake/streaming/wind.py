@@ -7,6 +7,7 @@ from sunwake.functions.bins import CONDITION_CATEGORIES, wind_categories
 from sunwake.operators.reshape import first_per_key
 from sunwake.operators.trends import TREND_MEASURES, daily_means, is_storm
 from sunwake.schema import MEASURES, doubles
+from sunwake.session import run_together
 from sunwake.sources.feeds import READING_ORDER, readings_schema, timed_readings
 from sunwake.sources.storage import materialize
 from sunwake.sources.text_lines import number_lines
@@ -15,8 +16,8 @@ from sunwake.sources.wind_files import (
     HOUR_KEYS,
     LINE_ORDER,
     parse_observations,
+    report_skipped_files,
     usable_lines,
-    warn_of_skipped_files,
 )
 from sunwake.streaming.live_table import LiveTable
 
@@ -38,7 +39,13 @@ class LiveWindFiles(LiveTable):
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
         observations = number_lines(parse_observations(batch))
-        warn_of_skipped_files(observations)
+        run_together(
+            self.spark,
+            lambda: self._merge_lines(observations, change),
+            lambda: report_skipped_files(observations, f"{self.folder}/skipped/change={change}"),
+        )
+
+    def _merge_lines(self, observations: DataFrame, change: str) -> None:
         arrived = usable_lines(observations).select(*HOUR_KEYS, *LINE_ORDER, *MEASURES)
         self._hours.upsert(change, arrived, lambda rows: first_per_key(rows, HOUR_KEYS, LINE_ORDER))
 

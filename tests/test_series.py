@@ -6,12 +6,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sunwake.operators import series as layout
 from sunwake.operators.rolling import append_rolling
 from sunwake.operators.series import Series, earlier
 
 ORDER = ["ts", "id"]
 
 
+@pytest.fixture(autouse=True)
+def several_sample_ranges(monkeypatch):
+    monkeypatch.setattr(layout, "SAMPLES_PER_TASK", 700)
+
+
 @pytest.fixture(scope="module")
 def frame():
     """One long station with a crowded hour and a gap of many blocks, and a few short ones."""
