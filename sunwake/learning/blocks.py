@@ -11,6 +11,7 @@ import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -22,8 +23,7 @@ from sunwake.errors import MissingInputError
 from sunwake.functions.numbers import random_draw
 from sunwake.sources.storage import shared_folder
 
-BATCHES_PER_BLOCK = 4
-MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
 REDUCE_FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 12
@@ -44,8 +44,13 @@ def as_arrays(values: np.ndarray | pa.Array, length: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in map(pa.concat_batches, itertools.batched(batches, BATCHES_PER_BLOCK)):
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at flat positions that are known to be valid, by numpy's fastest way."""
+    return values.take(places, mode="wrap")
+
+
+def _pack(per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in map(pa.concat_batches, itertools.batched(batches, per_block)):
         block = np.ascontiguousarray(as_matrix(batch["vector"]).T), batch["draw"].to_numpy()
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
@@ -71,7 +76,13 @@ class Blocks:
     """
 
     def __init__(
-        self, rows: DataFrame, vector: Column, identity: Sequence[str], balance: bool = True
+        self,
+        rows: DataFrame,
+        vector: Column,
+        identity: Sequence[str],
+        *,
+        balance: bool = True,
+        batches_per_block: int = 1,
     ):
         self.row_count = rows.count()
         if not self.row_count:
@@ -80,7 +91,7 @@ class Blocks:
         drawn = rows.select(vector.alias("vector"), random_draw(identity, "block").alias("draw"))
         if balance:
             drawn = _balanced(drawn, self.row_count)
-        packed = drawn.mapInArrow(_pack, "block binary")
+        packed = drawn.mapInArrow(partial(_pack, batches_per_block), "block binary")
         self._updates = 0
         self._cached: list[RDD] = []
         self._cache(packed.rdd.map(lambda row: pickle.loads(row.block)))

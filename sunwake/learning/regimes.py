@@ -141,7 +141,7 @@ class RegimeSpace:
         return cls(rows, identity, Scaling.fit(rows, features), settings or KMeansSettings())
 
     def _blocks(self, balance: bool = True) -> Blocks:
-        return Blocks(self.rows, self.scaling.vector(), self.identity, balance)
+        return Blocks(self.rows, self.scaling.vector(), self.identity, balance=balance)
 
     def _fit(self, blocks: Blocks, counts: Sequence[int]) -> list[RegimeModel]:
         """Centres are numbered from quiet to active, so that the regime names fit them."""

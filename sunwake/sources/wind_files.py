@@ -71,8 +71,8 @@ LINE_ORDER = ("file_name", "line_no")
 # Characters that no decimal number holds are spoilt first. A cast then accepts exactly the decimal
 # numbers, and not forms such as "1d", "0x1p3" or "NaN". Most lines have no such characters, and a
 # quick test for anything past the digits spares them the replacement.
-_SPOILT = r"if(raw_line RLIKE '^[ -9]*+\\z', raw_line, regexp_replace(raw_line, '[^\t -9eE]', '?'))"
-_TOKENS = rf"regexp_extract_all({_SPOILT}, '[!-~]++', 0)"
+_SPOILT = r"if(raw_line RLIKE '^[ -9]*\\z', raw_line, regexp_replace(raw_line, '[^\t -9eE]', '?'))"
+_TOKENS = rf"regexp_extract_all({_SPOILT}, '[!-~]+', 0)"
 
 
 def parse_fields(lines: DataFrame, fields: Sequence[str] = WIND_FIELDS) -> DataFrame:
