@@ -3,10 +3,12 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.errors import MissingInputError, StepFailedError
+from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import STEPS, Run, run_steps
 from sunwake.jobs.workspace import Workspace
 from sunwake.session import start_session
@@ -40,8 +42,15 @@ INPUT_HELP = {
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    workspace = Workspace(spark, options.output)
-    run = Run(workspace, options.wind_files, options.flare_files, oversample=options.oversample)
+    run = Run(
+        Workspace(spark, options.output),
+        wind_folder=options.wind_files,
+        flare_folder=options.flare_files,
+        wind_pattern=options.wind_pattern,
+        station=options.station,
+        settings=options.settings,
+        oversample=options.oversample,
+    )
     run_steps(run, options.first_step, options.last_step)
 
 
@@ -66,11 +75,21 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     table.follow(_input_stream(spark, options), options.every).awaitTermination()
 
 
+def _read_settings(path: str) -> Settings:
+    try:
+        return Settings.from_toml(Path(path).read_text())
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.set_defaults(action=_run)
     run.add_argument("--output", required=True, help="folder for tables, reports and models")
     run.add_argument("--wind-files", help=INPUT_HELP["wind_files"])
     run.add_argument("--flare-files", help="folder with a subfolder of *.csv logs per station")
+    run.add_argument("--wind-pattern", default=WIND_FILE_PATTERN, help="names of the wind files")
+    run.add_argument("--station", type=int, help="the id of all files, if they have no subfolders")
+    run.add_argument("--settings", type=_read_settings, default=Settings(), help="a TOML file")
     run.add_argument("--first-step", type=int, choices=STEPS, default=min(STEPS))
     run.add_argument("--last-step", type=int, choices=STEPS, default=max(STEPS))
     run.add_argument("--oversample", action="store_true", help="train on balanced classes")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from sunwake.jobs.workspace import CLEANED_WIND, Workspace
 from sunwake.operators.cleaning import (
+    CleaningLimits,
     clipping_bounds,
     fill_gaps,
     mark_sparse,
@@ -28,21 +29,33 @@ class Cleaning(NamedTuple):
     bounds: DataFrame
 
 
-def clean(readings: DataFrame, order: Sequence[str], drop_copies: bool = False) -> Cleaning:
+def clean(
+    readings: DataFrame,
+    order: Sequence[str],
+    *,
+    limits: CleaningLimits | None = None,
+    drop_copies: bool = False,
+) -> Cleaning:
     """Fill gaps, drop mostly empty rows, then clip to the percentiles of the rows that remain."""
-    filled = fill_gaps(with_gap_marks(readings), order, drop_copies=drop_copies)
-    filled = materialize(mark_sparse(filled))
+    limits, marked = limits or CleaningLimits(), with_gap_marks(readings)
+    filled = fill_gaps(marked, order, max_carried=limits.max_carried_rows, drop_copies=drop_copies)
+    filled = materialize(mark_sparse(filled, limits.max_missing_share))
     kept = filled.where("NOT sparse")
-    bounds = clipping_bounds(kept)
+    bounds = clipping_bounds(kept, limits.clip_shares)
     return Cleaning(winsorize(kept, bounds).select(*readings.columns), filled, bounds)
 
 
 def clean_and_save(
-    readings: DataFrame, order: Sequence[str], workspace: Workspace, drop_copies: bool = False
+    readings: DataFrame,
+    order: Sequence[str],
+    workspace: Workspace,
+    *,
+    limits: CleaningLimits | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Replace the cleaned table and its CSV copy, and report what cleaning found and changed."""
     with scratch_space(workspace.spark):
-        cleaned, filled, bounds = clean(readings, order, drop_copies)
+        cleaned, filled, bounds = clean(readings, order, limits=limits, drop_copies=drop_copies)
         saved, *_ = run_together(
             workspace.spark,
             lambda: save_table(cleaned, workspace.table(CLEANED_WIND)),

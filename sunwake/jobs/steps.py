@@ -15,10 +15,10 @@ from sunwake.jobs.explore import explore
 from sunwake.jobs.load import load_flares, load_wind
 from sunwake.jobs.merge import engineer_and_save, merge_and_save
 from sunwake.jobs.mine import mine_rules
+from sunwake.jobs.settings import Settings
 from sunwake.jobs.workspace import CLEANED_WIND, LOADED_WIND, MERGED, WAREHOUSE, Workspace
-from sunwake.learning.boosting import BoostingSettings
-from sunwake.learning.forest import ForestSettings
 from sunwake.sources.storage import exists
+from sunwake.sources.wind_files import WIND_FILE_PATTERN
 
 log = logging.getLogger(__name__)
 
@@ -29,31 +29,36 @@ _IDENTITY = ("station_id", "ts")
 
 @dataclass(frozen=True)
 class Run:
-    """What a run reads and where it saves. Without flare files, every hour is 'No Flare'."""
+    """What a run reads and where it saves. Without flare files, every hour is 'No Flare'.
+
+    Files lie in a folder per station, unless they all belong to the one ``station`` given.
+    """
 
     workspace: Workspace
     wind_folder: str | None = None
     flare_folder: str | None = None
-    forest: ForestSettings | None = None
-    boosting: BoostingSettings | None = None
+    wind_pattern: str = WIND_FILE_PATTERN
+    station: int | None = None
+    settings: Settings = Settings()
     oversample: bool = False
 
 
 def _load(run: Run) -> None:
     if run.wind_folder is None:
         raise MissingInputError("Loading needs the folder of the wind files.")
-    load_wind(run.wind_folder, run.workspace)
+    load_wind(run.wind_folder, run.workspace, run.wind_pattern, run.station)
 
 
 def _clean(run: Run) -> None:
-    clean_and_save(run.workspace.read(LOADED_WIND), _ORDER, run.workspace)
+    loaded = run.workspace.read(LOADED_WIND)
+    clean_and_save(loaded, _ORDER, run.workspace, limits=run.settings.cleaning)
 
 
 def _merge(run: Run) -> None:
     readings = run.workspace.read(CLEANED_WIND)
     flares = None
     if run.flare_folder is not None and exists(run.workspace.spark, run.flare_folder):
-        flares = load_flares(run.flare_folder, run.workspace)
+        flares = load_flares(run.flare_folder, run.workspace, run.station)
     else:
         log.warning("There is no folder of flare files, so every hour is marked 'No Flare'")
     merge_and_save(readings, flares, "station_id", run.workspace)
@@ -72,18 +77,19 @@ def _classify(run: Run) -> None:
         run.workspace.read(WAREHOUSE),
         _IDENTITY,
         run.workspace,
-        forest=run.forest,
-        boosting=run.boosting,
+        forest=run.settings.forest,
+        boosting=run.settings.boosting,
         oversample=run.oversample,
     )
 
 
 def _cluster(run: Run) -> None:
-    discover_regimes(run.workspace.read(WAREHOUSE), _IDENTITY, run.workspace)
+    samples = run.workspace.read(WAREHOUSE)
+    discover_regimes(samples, _IDENTITY, run.workspace, settings=run.settings.kmeans)
 
 
 def _mine(run: Run) -> None:
-    mine_rules(run.workspace.read(WAREHOUSE), run.workspace)
+    mine_rules(run.workspace.read(WAREHOUSE), run.workspace, run.settings.rules)
 
 
 STEPS = {

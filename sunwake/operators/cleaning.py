@@ -1,6 +1,7 @@
 """Filling gaps, dropping empty rows and clipping outliers in the stations' wind series."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ CLIP_SHARES = (0.01, 0.99)
 TIME_CELLS = 4
 
 
+@dataclass(frozen=True)
+class CleaningLimits:
+    """How many rows a value is carried, how empty a row may be, and where values are clipped."""
+
+    max_carried_rows: int = MAX_CARRIED_ROWS
+    max_missing_share: float = MAX_MISSING_SHARE
+    clip_shares: tuple[float, float] = CLIP_SHARES
+
+
 def fill_gaps(
     readings: DataFrame,
     order: Sequence[str],

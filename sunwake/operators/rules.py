@@ -135,6 +135,8 @@ class Transactions:
             "confidence / consequent_support AS lift",
             "support - antecedent_support * consequent_support AS leverage",
             "try_divide(1 - consequent_support, 1 - confidence) AS conviction",
+            "coalesce(try_divide(leverage, greatest(support * (1 - antecedent_support), "
+            "antecedent_support * (consequent_support - support))), 0) AS zhang_metric",
         )
 
     def flare_rules(self) -> DataFrame:

@@ -26,7 +26,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every confident rule among the items, with consequents of any size."""
-    return Transactions(archive(spark, data_dir)).rules()
+    return Transactions(archive(spark, data_dir)).rules().drop("zhang_metric")
 
 
 def mine_flare_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def test_a_rule_exactly_on_all_limits_is_kept(borderline):
     assert rule[2:] == pytest.approx((0.01, 0.3, 1.5))
 
 
+def test_the_zhang_metric_weighs_a_rule_against_its_absent_antecedent(borderline):
+    rule = Transactions(borderline).rules().where("antecedents_str = 'WindSpeed=Fast' AND lift > 1")
+    assert rule.first().zhang_metric == pytest.approx((3 / 10 - 57 / 290) / (3 / 10))
+
+
 def test_no_qualifying_rule_gives_an_empty_table(borderline, workspace):
     for samples in (borderline, borderline.limit(0)):
         rules = mine_rules(samples, workspace, RuleLimits(min_lift=1.501))

@@ -7,6 +7,7 @@ import pytest
 from sunwake.errors import MissingInputError
 from sunwake.jobs.load import load_flares, load_wind, saved_or_loaded_wind
 from sunwake.jobs.workspace import LOADED_WIND
+from sunwake.sources import reports
 from sunwake.sources.text_lines import number_lines, read_text
 from tests.awkward_tables import wind_line, write_files
 
@@ -48,6 +49,15 @@ def test_wind_files_load_into_one_row_per_hour(spark, workspace, tmp_path, caplo
     assert copy.collect() == loaded.collect()
 
 
+def test_all_skipped_files_are_listed_but_few_are_logged(workspace, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(reports, "LOGGED_ROWS", 2)
+    line = wind_line(2015, 1, 0)
+    files = {f"{station}/wind_2015.dat": [line + " 1" * station] for station in range(5)}
+    assert load_wind(write_files(tmp_path / "wind", files), workspace).count() == 1
+    assert caplog.text.count("skipped wind_2015.dat") == 2 and "4 such cases" in caplog.text
+    assert workspace.read("skipped_wind_files").count() == 4
+
+
 @pytest.mark.parametrize(
     ("files", "problem"),
     [

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from sunwake.cli import main
+from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import Run, run_steps
-from sunwake.jobs.workspace import CLEANED_WIND, WAREHOUSE, Workspace
+from sunwake.jobs.workspace import CLEANED_WIND, MERGED, WAREHOUSE, Workspace
 from sunwake.learning.classifier import FlareClassifier
 from sunwake.learning.regimes import RegimeModel
 from sunwake.operators.features import ALL_FEATURES
@@ -94,6 +95,27 @@ def test_without_flare_files_every_hour_is_quiet(finished, workspace, tmp_path,
     assert classes.collect() == [("No Flare", 0, None, HOURS)]
 
 
+def test_one_station_needs_no_subfolders_and_settings_apply(workspace, tmp_path):
+    speeds = (400, "9999.", "9999.", 700)
+    files = {
+        "y2015.txt": [wind_line(2015, 1, at, sw_speed=speed) for at, speed in enumerate(speeds)],
+        "seen.csv": ["date,class", "2015-01-01 02:45,X1"],
+        "run.toml": ["[cleaning]", "max_carried_rows = 1", "clip_shares = [0, 1]"],
+    }
+    raw = write_files(tmp_path / "raw", files)
+    inputs = [f"--wind-files={raw}", "--wind-pattern=y*.txt", f"--flare-files={raw}/seen.csv"]
+    options = ["--station=3", f"--settings={raw}/run.toml", "--last-step=3"]
+    assert main(["run", *inputs, *options, f"--output={workspace.root}"]) == 0
+    merged = workspace.read(MERGED).orderBy("ts").select("station_id", "sw_speed", "has_flare")
+    assert merged.collect() == [(3, 400, 0), (3, 400, 0), (3, None, 0), (3, 700, 1)]
+
+
+@pytest.mark.parametrize("text", ["[forests]", "forest = 5", "[forest]\ntree = 5"])
+def test_misspelt_settings_are_refused(text):
+    with pytest.raises(ValueError, match="forest"):
+        Settings.from_toml(text)
+
+
 def test_a_failing_step_is_named_and_ends_the_run(workspace, caplog):
     assert main(["run", "--output", workspace.root, "--first-step", "4"]) == 1
     assert "Step 4 (engineer features) failed: No complete table" in caplog.text
