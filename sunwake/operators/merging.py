@@ -24,19 +24,23 @@ FLARE_COLUMNS = (
 _HOUR = ["station_id", "ts"]
 
 
+def report_hours(reports: DataFrame) -> DataFrame:
+    """Each report that has a time, as a row of ``flare_hours`` that covers just this report."""
+    graded = reports.where("start_time IS NOT NULL").withColumn("severity", severity("flare_class"))
+    return graded.select(
+        "station_id",
+        nearest_hour("start_time").alias("hour_ts"),
+        class_name("severity").alias("flare_class_letter"),
+        "severity",
+        finite("peak_flux").alias("peak_flux"),
+        finite("duration").alias("duration"),
+        F.lit(1).alias("report_count"),
+    )
+
+
 def flare_hours(reports: DataFrame) -> DataFrame:
     """One row per station and nearest hour: most severe class, highest flux, total duration."""
-    return combine_flare_hours(
-        reports.where("start_time IS NOT NULL").withColumns(
-            {
-                "hour_ts": nearest_hour("start_time"),
-                "severity": severity("flare_class"),
-                "peak_flux": finite("peak_flux"),
-                "duration": finite("duration"),
-                "report_count": F.lit(1),
-            }
-        )
-    )
+    return combine_flare_hours(report_hours(reports))
 
 
 def combine_flare_hours(partial_hours: DataFrame) -> DataFrame:

@@ -8,26 +8,29 @@ from sunwake.operators.merging import (
     FLARE_HOUR_SCHEMA,
     attach_flares,
     combine_flare_hours,
-    flare_hours,
     on_whole_hours,
+    report_hours,
 )
+from sunwake.session import run_together
 from sunwake.sources.feeds import readings_schema, timed_readings
-from sunwake.sources.storage import materialize
 from sunwake.sources.upserts import PartitionedTable
 from sunwake.streaming.live_table import LiveTable
 
 WAREHOUSE_MEASURES = ("sw_speed", "bz_gse", "dst_index")
+REPORT_COLUMNS = ("station_id", "start_time", "flare_class", "peak_flux", "duration")
 
 
 class LiveFlareHours(LiveTable):
     """Each station's most severe flare per hour, following the report stream."""
 
+    input_columns = REPORT_COLUMNS
+
     @property
     def _hours(self) -> PartitionedTable:
         return self._table("flare_hours", FLARE_HOUR_SCHEMA, time="hour_ts")
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
-        self._hours.upsert(change, materialize(flare_hours(batch)), combine_flare_hours)
+        self._hours.upsert(change, report_hours(batch), combine_flare_hours)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -36,9 +39,8 @@ class LiveFlareHours(LiveTable):
 def readings_and_reports(readings: DataFrame, reports: DataFrame) -> DataFrame:
     """Both feeds as one stream, so that one checkpoint and one writer serve the warehouse."""
     hourly = on_whole_hours(timed_readings(readings, WAREHOUSE_MEASURES))
-    report = F.struct("station_id", "start_time", "flare_class", "peak_flux", "duration")
     return hourly.select(F.struct("*").alias("reading")).unionByName(
-        reports.select(report.alias("report")), allowMissingColumns=True
+        reports.select(F.struct(*REPORT_COLUMNS).alias("report")), allowMissingColumns=True
     )
 
 
@@ -53,12 +55,15 @@ class LiveWarehouse(LiveTable):
         return self._table("warehouse", f"{readings_schema(WAREHOUSE_MEASURES)}, {FLARE_COLUMNS}")
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
-        batch = materialize(batch)
         readings = batch.where("reading IS NOT NULL").select("reading.*")
         reports = batch.where("report IS NOT NULL").select("report.*")
         hours = self._table("flare_hours", FLARE_HOUR_SCHEMA, time="hour_ts")
-        flaring = hours.upsert(change, flare_hours(reports), combine_flare_hours)
-        touched = {*flaring, *self._rows.parts_of(readings)}
+        flaring, observed = run_together(
+            self.spark,
+            lambda: hours.upsert(change, report_hours(reports), combine_flare_hours),
+            lambda: self._rows.parts_of(readings),
+        )
+        touched = {*flaring, *observed}
 
         def rejoin(stored: DataFrame) -> DataFrame:
             known = stored.select(*readings.columns).union(readings).distinct()

@@ -8,7 +8,7 @@ from sunwake.operators.reshape import first_per_key
 from sunwake.operators.trends import TREND_MEASURES, daily_means, is_storm
 from sunwake.schema import MEASURES, doubles
 from sunwake.session import run_together
-from sunwake.sources.feeds import READING_ORDER, readings_schema, timed_readings
+from sunwake.sources.feeds import READING_KEYS, READING_ORDER, readings_schema, timed_readings
 from sunwake.sources.storage import materialize
 from sunwake.sources.text_lines import number_lines
 from sunwake.sources.upserts import PartitionedTable
@@ -62,6 +62,8 @@ def _latest_per_station(readings: DataFrame) -> DataFrame:
 class LiveConditions(LiveTable):
     """Each station's newest reading and its categories, following the reading stream."""
 
+    input_columns = (*READING_KEYS, *MONITORED_MEASURES)
+
     @property
     def _stations(self) -> PartitionedTable:
         categories = ", ".join(f"{name} string" for name in CONDITION_CATEGORIES)
@@ -86,6 +88,8 @@ class LiveStormWatch(LiveTable):
     The readings are kept beside the days, so that one redelivered at any later time is known.
     """
 
+    input_columns = (*READING_KEYS, *TREND_MEASURES)
+
     @property
     def _days(self) -> PartitionedTable:
         means = doubles(f"{name}_daily" for name in TREND_MEASURES)
@@ -94,8 +98,7 @@ class LiveStormWatch(LiveTable):
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
         readings = self._table("readings", readings_schema(TREND_MEASURES))
-        arrived = materialize(timed_readings(batch, TREND_MEASURES))
-        touched = readings.upsert(change, arrived, DataFrame.distinct)
+        touched = readings.upsert(change, timed_readings(batch, TREND_MEASURES), DataFrame.distinct)
         days = daily_means(readings.read(touched)).withColumnRenamed("sample_count", "readings")
         flagged = days.withColumn("is_storm", is_storm("dst_index_daily"))
         self._days.revise(change, touched, lambda stored: flagged)
