@@ -1,4 +1,4 @@
-"""The command line: the batch run from raw files, and the streaming jobs."""
+"""The command line: the batch run from raw files, the streaming jobs, and single queries."""
 
 import argparse
 import logging
@@ -11,6 +11,7 @@ from sunwake.errors import MissingInputError, StepFailedError
 from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import STEPS, Run, run_steps
 from sunwake.jobs.workspace import Workspace
+from sunwake.plans.catalog import ready_made_queries
 from sunwake.session import start_session
 from sunwake.sources.feeds import reading_stream, report_stream
 from sunwake.sources.storage import exists
@@ -75,6 +76,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     table.follow(_input_stream(spark, options), options.every).awaitTermination()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = options.query(spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+        result = spark.read.parquet(options.output)
+    result.show(truncate=False)
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_toml(Path(path).read_text())
@@ -108,6 +117,15 @@ def _add_follow_options(follow: argparse.ArgumentParser) -> None:
         table.add_argument("--every", help="keep running, such as '1 minute'; default: catch up")
 
 
+def _add_query_options(query: argparse.ArgumentParser) -> None:
+    names = query.add_subparsers(required=True, metavar="name")
+    for name, function in ready_made_queries().items():
+        named = names.add_parser(name, help=function.__doc__.splitlines()[0])
+        named.set_defaults(action=_query, query=function)
+        named.add_argument("--tables", required=True, help="folder of the input Parquet tables")
+        named.add_argument("--output", help="new Parquet table for the whole result")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunwake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
@@ -115,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     steps = "Steps: " + ", ".join(f"{number} {name}" for number, (name, _) in STEPS.items())
     _add_run_options(commands.add_parser("run", help="run the batch steps", description=steps))
     _add_follow_options(commands.add_parser("follow", help="keep a live table current"))
+    _add_query_options(commands.add_parser("query", help="show a ready-made query's first rows"))
     return parser
 
 

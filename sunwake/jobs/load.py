@@ -82,7 +82,9 @@ def load_flares(folder: str, workspace: Workspace, station: int | None = None) -
             lambda: materialize(parse_flares(lines)),
             lambda: _report_headers(lines, workspace),
         )
-        letters = parsed.groupBy("flare_class_letter").agg(
+        counted_under = F.expr("explode(array(coalesce(flare_class_letter, 'none'), 'all'))")
+        letters = parsed.withColumn("letter", counted_under).groupBy("letter")
+        totals = letters.agg(
             F.count("start_time").alias("flares"),
             F.min("start_time").alias("first_time"),
             F.max("start_time").alias("last_time"),
@@ -91,6 +93,6 @@ def load_flares(folder: str, workspace: Workspace, station: int | None = None) -
         flares, _ = run_together(
             workspace.spark,
             lambda: save_table(parsed.where("start_time IS NOT NULL"), workspace.table(FLARES)),
-            lambda: workspace.report("flares_by_letter", letters),
+            lambda: workspace.report("flares_by_letter", totals),
         )
     return flares

@@ -4,16 +4,19 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from sunwake.cli import main
 from sunwake.jobs.explore import explore
 from sunwake.jobs.mine import mine_rules
 from sunwake.operators.features import add_features
 from sunwake.operators.reshape import small_table
 from sunwake.operators.risk import RISK_MEASURES, current_conditions, rate_risk
 from sunwake.operators.rules import RuleLimits, Transactions
+from sunwake.plans.exploration_sql import STORM_DAYS
 from sunwake.plans.forecasts import live_risk_bands
 from sunwake.plans.inputs import SAMPLE_KEYS, SAMPLE_ORDER, archive, reading_feed
 from sunwake.schema import LABEL, doubles
 from sunwake.sources.feeds import readings_schema
+from tests.comparison import assert_matches_sql
 
 NOW = datetime(2020, 1, 1, 12)
 
@@ -52,6 +55,14 @@ def test_features_and_exploration_skip_absent_measures(spark, awkward_dir, works
     assert [row.feature for row in summary.collect()] == featured.drop(*SAMPLE_KEYS).columns
 
 
+def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    output = str(tmp_path / "storms")
+    assert main(["query", "storm_days", "--tables", awkward_dir, "--output", output]) == 0
+    assert "mean_dst" in capsys.readouterr().out
+    assert_matches_sql(spark.read.parquet(output), STORM_DAYS, awkward_dir)
+    assert main(["query", "storm_days", "--tables", str(tmp_path)]) == 1
+
+
 def test_risk_is_the_worse_of_flare_history_and_storm_scale(spark):
     history = [(13.0, 650.0, 1.0, 0.0, 4)] * 45 + [(3.0, 350.0, 1.0, 0.0, 0)] * 45
     archived = small_table(spark, history, f"{doubles(RISK_MEASURES)}, {LABEL} int")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunwake.errors import MissingInputError
+from sunwake.learning import blocks
 from sunwake.operators import reshape
 from sunwake.operators.reshape import broadcast_if_small, small_table
 from sunwake.sources import storage, upserts
@@ -42,6 +43,20 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_lost_blocks_come_back_from_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_checkpoints = set(shared.glob("*/rdd-*"))
+    with blocks.Blocks(spark.range(10), F.expr("array(double(id))"), ["id"]) as cached:
+        for doublings in (1, 2, 3):
+            cached.update(lambda block: (2 * block[0], block[1]))
+            assert cached.total(lambda block: block[0].sum()) == 45 * 2**doublings
+        # Dropping the cache is what losing the executors that hold it comes to.
+        cached._cached[-1].unpersist(blocking=True)
+        assert cached.total(lambda block: block[0].sum()) == 360
+    assert set(shared.glob("*/rdd-*")) > earlier_checkpoints
+
+
 def test_a_half_written_table_does_not_count_as_saved(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     with pytest.raises(MissingInputError, match="No complete table"):
