@@ -15,7 +15,7 @@ import numpy as np
 from sunwake.learning.blocks import Block, Blocks
 from sunwake.learning.kmeans import cluster_sums, membership, squared_distances
 
-PROBES_AT_ONCE = 32
+PROBES_AT_ONCE = 64
 
 
 class Shape(NamedTuple):
@@ -94,12 +94,14 @@ def _distance_sums(points: np.ndarray, members: np.ndarray, probes: np.ndarray)
     return np.vstack(sums).T.astype(float)
 
 
-def _silhouette_sums(block: Block, shapes: Sequence[Shape], probes: Sequence[np.ndarray]) -> tuple:
-    points, sums = block[0], []
-    for shape, chosen in zip(shapes, probes, strict=True):
-        members = membership(points, shape.centers)
-        sums.append((_rough_sums(points, members, shape), _distance_sums(points, members, chosen)))
-    return tuple(sums)
+def _silhouette_sums(block: Block, shapes: Sequence[Shape], probes: np.ndarray) -> tuple:
+    """Per clustering, the summed rough silhouettes and the ``_distance_sums`` of all probes."""
+    points = block[0]
+    members = [membership(points, shape.centers) for shape in shapes]
+    rough = map(partial(_rough_sums, points), members, shapes)
+    distances = _distance_sums(points, np.vstack(members), probes)
+    ends = np.cumsum([len(shape.sizes) for shape in shapes])
+    return tuple(zip(rough, np.split(distances, ends[:-1]), strict=True))
 
 
 def estimate_silhouettes(
@@ -108,14 +110,20 @@ def estimate_silhouettes(
     """Each cluster's mean silhouette in each clustering; None where only one cluster has samples.
 
     A clustering's ``probe_count`` probes are shared evenly among its clusters. A cluster with no
-    more samples than its share is measured exactly.
+    more samples than its share is measured exactly. The clusterings draw largely the same probes,
+    whose distances are computed only once.
     """
     split = [shape for shape in shapes if len(shape.sizes) > 1]
+    if not split:
+        return [None] * len(shapes)
     drawn = blocks.total(partial(_draw_probes, shapes=split, count=probe_count))
     probes = [np.hstack(parts) for parts in drawn]
-    totals = blocks.total(partial(_silhouette_sums, shapes=split, probes=probes))
+    distinct, places = np.unique(np.hstack(probes), axis=1, return_inverse=True)
+    places = np.split(places, np.cumsum([chosen.shape[1] for chosen in probes])[:-1])
+    totals = blocks.total(partial(_silhouette_sums, shapes=split, probes=distinct))
     estimates = []
-    for shape, chosen, (rough, distances) in zip(split, probes, totals, strict=True):
+    for shape, own, (rough, sums) in zip(split, places, totals, strict=True):
+        chosen, distances = distinct[:, own], sums[:, own]
         members = membership(chosen, shape.centers)
         exact = members @ _silhouettes(distances / shape.sizes[:, None], members, shape.sizes)
         correction = (exact - _rough_sums(chosen, members, shape)) / members.sum(axis=1).clip(1)

@@ -21,6 +21,8 @@ from sunwake.schema import SEED
 SEEDING_SAMPLE_ROWS = 4096
 # Starts whose centres all lie this close together, in standard units, are followed only once.
 SAME_START_DISTANCE = 0.05
+# A start is given up once this many more iterations at its present pace would not make it the best.
+CATCH_UP_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -73,10 +75,16 @@ def cluster_sums(
     return tuple(membership(points, centers).astype(float) @ counted for centers in fits)
 
 
+def _may_win(fit: Clustering, before: Clustering, rivals: Sequence[Clustering]) -> bool:
+    best = max(rival.explained for rival in rivals if len(rival.centers) == len(fit.centers))
+    return fit.explained + CATCH_UP_ITERATIONS * abs(fit.explained - before.explained) >= best
+
+
 def _iterate(
     sums_for: Callable[[list[np.ndarray]], Sequence[np.ndarray]],
     starts: Sequence[np.ndarray],
     settings: KMeansSettings,
+    race: bool = False,
 ) -> list[Clustering]:
     """Move every start's centres to their clusters' means until they rest. Empty ones stay."""
     fits = [Clustering(centers, np.zeros(len(centers))) for centers in starts]
@@ -85,13 +93,15 @@ def _iterate(
         if not moving:
             break
         summed = zip(moving, sums_for([fits[index].centers for index in moving]), strict=True)
-        moving = []
+        moving, previous = [], list(fits)
         for index, sums in summed:
             before, sizes = fits[index].centers, sums[:, -1:]
             after = np.divide(sums[:, :-1], sizes, out=before.copy(), where=sizes > 0)
             fits[index] = Clustering(after, sizes.ravel())
             if ((after - before) ** 2).sum() > settings.tolerance:
                 moving.append(index)
+        if race:
+            moving = [index for index in moving if _may_win(fits[index], previous[index], fits)]
     return fits
 
 
@@ -99,9 +109,11 @@ def refine(
     blocks: Blocks, starts: Sequence[np.ndarray], settings: KMeansSettings
 ) -> list[Clustering]:
     """Run Lloyd's iteration over all samples from each start, one shared pass per iteration."""
-    return _iterate(
-        lambda fits: blocks.total(lambda block: cluster_sums(block[0], fits)), starts, settings
-    )
+
+    def one_pass(fits: list[np.ndarray]) -> Sequence[np.ndarray]:
+        return blocks.total(lambda block: cluster_sums(block[0], fits))
+
+    return _iterate(one_pass, starts, settings, race=True)
 
 
 def _seeding_sample(block: Block, rate: float) -> list[np.ndarray]:
