@@ -28,7 +28,9 @@ _PATH_FIELDS = {
 
 
 def _listing_options(pattern: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{pattern},{pattern}.[0-9]*}}"}
+    """Match whole files and numbered parts. A name's dot may be escaped, as a leading one must."""
+    name = pattern.replace(".", "{.,%2E}")
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{name},{name}.[0-9]*}}"}
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

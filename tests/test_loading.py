@@ -20,13 +20,14 @@ def test_lines_are_numbered_across_splits_and_parts(spark, configure, tmp_path):
         "station_id=7/log a+b.csv.2": numbers[400:650],
         "station_id=7/log a+b.csv.10": numbers[650:],
         "north/8/%5Flog.csv": numbers[:3],
+        "north/9/%2Ecsv": numbers[:1],
         "north/8/notes.txt": ["ignored"],
     }
     text = read_text(spark, write_files(tmp_path, files), "*.csv")
     assert text.select("path", "split_start").distinct().count() > len(files)
     expected = [(7, "log a+b.csv", int(number), number) for number in numbers]
     expected += [(8, "_log.csv", int(number), number) for number in numbers[:3]]
-    assert sorted(number_lines(text).collect()) == expected
+    assert sorted(number_lines(text).collect()) == [*expected, (9, ".csv", 1, "1")]
 
 
 def test_wind_files_load_into_one_row_per_hour(spark, workspace, tmp_path, caplog):
