@@ -45,6 +45,8 @@ FURNITURE_WORDS = frozenset(
 _DESCRIPTION = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The parser fails on a decimal reference of thousands of digits. Eight already exceed Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 PAGE = 0
 
 
@@ -227,7 +229,7 @@ def _in_regions(lines: list[_Line], dense: np.ndarray, parents: list[int]) -> np
 def main_text(html: str, method: Extraction = Extraction()) -> str:
     """The blocks of a page's content regions, one per line, with white space collapsed."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     lines = reader.lines
     eligible = _eligible(lines, method)
