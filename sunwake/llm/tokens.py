@@ -21,6 +21,8 @@ MAX_CACHED_WORDS = 800_000
 MAX_CACHED_LENGTH = 40
 TEXTS_PER_CALL = 64
 TRAILING_MARKS = ".,;:!?*#$%&"
+# Latin, Greek and Cyrillic letters that stay letters when normalised and lower-cased, unlike İ.
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+[{TRAILING_MARKS}]*$"
 # Shows whether a tokenizer heeds white space or case, or joins a word to the marks after it.
 PROBE = " The  Sun's WIND,\tcalm!? \n\nÉté 2024... (x.y) a; b: c* d# e$ f% g&\r\x0b\x0cend. "
 
@@ -55,7 +57,7 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         stems = pc.utf8_rtrim(coded.dictionary, TRAILING_MARKS)
-        is_plain = pc.utf8_is_alpha(stems)
+        is_plain = pc.match_substring_regex(coded.dictionary, PLAIN_WORD)
         heads = pc.if_else(is_plain, pc.ascii_lower(stems), coded.dictionary)
         has_tail = pc.and_(is_plain, pc.not_equal(stems, coded.dictionary))
         marked = pc.if_else(has_tail, coded.dictionary, None)
