@@ -37,17 +37,39 @@ def price_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return fillings[capacity - sizes] + np.eye(len(sizes))
 
 
+def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
+    pattern, room = np.zeros_like(left), capacity
+    for place in np.flatnonzero(left)[::-1]:
+        pattern[place] = min(left[place], room // sizes[place])
+        room -= pattern[place] * sizes[place]
+    return pattern
+
+
+def _first_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each repeated until one size runs out, which makes them independent."""
+    patterns, repeats = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    left, allowed = demand.astype(float), capacity // sizes
+    for place in range(len(sizes)):
+        patterns[place] = pattern = _largest_first(sizes, allowed, capacity)
+        limits = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        repeats[place], allowed[limits.argmin()] = limits.min(), 0
+        left = np.maximum(left - repeats[place] * pattern, 0)
+    return patterns, repeats
+
+
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and fractional repeats that meet the demand exactly with fewest bins.
 
-    This is the revised simplex method, starting from bins that hold one size each.
+    This is the revised simplex method. Every step keeps the demand met, so a plan is valid even
+    if the rounds run out before the lower bound is reached.
     """
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / (capacity // sizes))
-    repeats, prices = inverse @ demand, inverse.sum(axis=0)
-    bound = sizes @ demand / capacity
+    patterns, repeats = _first_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    prices, bound = inverse.sum(axis=0), sizes @ demand / capacity
     for _ in range(MAX_PRICING_ROUNDS):
         offers = price_patterns(sizes, prices, capacity)
         bound = max(bound, prices @ demand / (offers @ prices).max())
@@ -69,14 +91,6 @@ def solve_relaxation(
     return patterns.astype(np.int64), repeats
 
 
-def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    pattern, room = np.zeros_like(left), capacity
-    for place in np.flatnonzero(left)[::-1]:
-        pattern[place] = min(left[place], room // sizes[place])
-        room -= pattern[place] * sizes[place]
-    return pattern
-
-
 def plan_bins(histogram: dict[int, int], capacity: int) -> Iterator[Pattern]:
     """Patterns that hold exactly the items of a histogram of sizes from 1 to ``capacity``.
 
