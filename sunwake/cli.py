@@ -1,25 +1,29 @@
 """The command line: the batch run from raw files, the streaming jobs, and single queries."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunwake.errors import MissingInputError, StepFailedError
+from sunwake.errors import LayoutError, MissingInputError, StepFailedError
+from sunwake.jobs.merge import query_warehouse
 from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import STEPS, Run, run_steps
 from sunwake.jobs.workspace import Workspace
+from sunwake.learning.regimes import RegimeCounts
+from sunwake.operators.olap import Focus
 from sunwake.plans.catalog import ready_made_queries
 from sunwake.session import start_session
-from sunwake.sources.feeds import reading_stream, report_stream
-from sunwake.sources.storage import exists
+from sunwake.sources.feeds import BATCH_BYTES, reading_stream, report_stream
+from sunwake.sources.storage import exists, save_table
 from sunwake.sources.text_lines import text_stream
 from sunwake.sources.wind_files import WIND_FILE_PATTERN
 from sunwake.streaming.features import LiveFeatures, LiveScores
 from sunwake.streaming.flares import LiveFlareHours, LiveWarehouse, readings_and_reports
-from sunwake.streaming.live_table import DEFAULT_PARTITION_DAYS
 from sunwake.streaming.wind import LiveConditions, LiveStormWatch, LiveWindFiles
 
 log = logging.getLogger("sunwake")
@@ -43,13 +47,14 @@ INPUT_HELP = {
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    regimes = options.regimes or options.settings.regimes
     run = Run(
         Workspace(spark, options.output),
         wind_folder=options.wind_files,
         flare_folder=options.flare_files,
         wind_pattern=options.wind_pattern,
         station=options.station,
-        settings=options.settings,
+        settings=replace(options.settings, regimes=regimes),
         oversample=options.oversample,
     )
     run_steps(run, options.first_step, options.last_step)
@@ -58,12 +63,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _input_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if "wind_files" in options:
         return text_stream(spark, options.wind_files, WIND_FILE_PATTERN)
-    if "reports" not in options:
-        return reading_stream(spark, options.readings)
-    reports = report_stream(spark, options.reports)
-    if "readings" not in options:
-        return reports
-    return readings_and_reports(reading_stream(spark, options.readings), reports)
+    streams = [
+        follow(spark, getattr(options, feed), options.batch_bytes)
+        for feed, follow in (("readings", reading_stream), ("reports", report_stream))
+        if feed in options
+    ]
+    return readings_and_reports(*streams) if len(streams) > 1 else streams[0]
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,15 +77,28 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         if not exists(spark, folder):
             raise MissingInputError(f"The input folder is missing: {folder}")
     model = {"model_folder": options.model} if "model" in options else {}
-    table = kind(spark, options.output, options.partition_days, **model)
+    table = kind(spark, options.output, options.partition_days, options.station_buckets, **model)
     table.follow(_input_stream(spark, options), options.every).awaitTermination()
+    if options.compact:
+        table.result.compact()
+
+
+def _olap(spark: SparkSession, options: argparse.Namespace) -> None:
+    focus = Focus(*(getattr(options, field.name) for field in fields(Focus)))
+    answers = query_warehouse(Workspace(spark, options.output), focus)
+    answers.show(answers.count(), truncate=False)
+
+
+def _own_parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """What a query takes besides the session and the folder of tables."""
+    return list(inspect.signature(query).parameters.values())[2:]
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.query(spark, options.tables)
+    chosen = {each.name: getattr(options, each.name) for each in _own_parameters(options.query)}
+    result = options.query(spark, options.tables, **chosen)
     if options.output:
-        result.write.parquet(options.output)
-        result = spark.read.parquet(options.output)
+        result = save_table(result, Workspace(spark, options.output).table(options.query.__name__))
     result.show(truncate=False)
 
 
@@ -91,6 +109,18 @@ def _read_settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _read_regimes(text: str) -> RegimeCounts:
+    fewest, _, most = text.partition("-")
+    try:
+        return RegimeCounts(int(fewest), int(most or fewest))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.set_defaults(action=_run)
     run.add_argument("--output", required=True, help="folder for tables, reports and models")
@@ -102,6 +132,14 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("--first-step", type=int, choices=STEPS, default=min(STEPS))
     run.add_argument("--last-step", type=int, choices=STEPS, default=max(STEPS))
     run.add_argument("--oversample", action="store_true", help="train on balanced classes")
+    run.add_argument("--regimes", type=_read_regimes, help="their number, or a range such as 4-6")
+
+
+def _add_olap_options(olap: argparse.ArgumentParser) -> None:
+    olap.set_defaults(action=_olap)
+    olap.add_argument("--output", required=True, help="folder of a run that has reached step 3")
+    for field in fields(Focus):
+        olap.add_argument(_flag(field.name), type=field.type, default=field.default)
 
 
 def _add_follow_options(follow: argparse.ArgumentParser) -> None:
@@ -110,10 +148,13 @@ def _add_follow_options(follow: argparse.ArgumentParser) -> None:
     for name, (kind, inputs) in LIVE_TABLES.items():
         table = tables.add_parser(name, help=kind.__doc__.partition(", following")[0])
         for needed in inputs:
-            flag = f"--{needed.replace('_', '-')}"
-            table.add_argument(flag, required=True, help=INPUT_HELP[needed])
+            table.add_argument(_flag(needed), required=True, help=INPUT_HELP[needed])
         table.add_argument("--output", required=True, help="folder for the table and checkpoint")
-        table.add_argument("--partition-days", type=int, default=DEFAULT_PARTITION_DAYS)
+        for layout in ("--partition-days", "--station-buckets"):
+            table.add_argument(layout, type=int, help="for a new table, which remembers it")
+        if "wind_files" not in inputs:
+            table.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
+        table.add_argument("--compact", action="store_true", help="end with plain Parquet files")
         table.add_argument("--every", help="keep running, such as '1 minute'; default: catch up")
 
 
@@ -123,7 +164,10 @@ def _add_query_options(query: argparse.ArgumentParser) -> None:
         named = names.add_parser(name, help=function.__doc__.splitlines()[0])
         named.set_defaults(action=_query, query=function)
         named.add_argument("--tables", required=True, help="folder of the input Parquet tables")
-        named.add_argument("--output", help="new Parquet table for the whole result")
+        named.add_argument("--output", help="folder for the whole result and all else it saves")
+        for each in _own_parameters(function):
+            if each.name != "output":
+                named.add_argument(_flag(each.name), type=each.annotation, default=each.default)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     steps = "Steps: " + ", ".join(f"{number} {name}" for number, (name, _) in STEPS.items())
     _add_run_options(commands.add_parser("run", help="run the batch steps", description=steps))
+    _add_olap_options(commands.add_parser("olap", help="slice and dice a run's saved warehouse"))
     _add_follow_options(commands.add_parser("follow", help="keep a live table current"))
     _add_query_options(commands.add_parser("query", help="show a ready-made query's first rows"))
     return parser
@@ -148,7 +193,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or start_session(options.master)
     try:
         options.action(spark, options)
-    except (MissingInputError, StepFailedError) as error:
+    except (LayoutError, MissingInputError, StepFailedError) as error:
         log.error("%s", error)
         return 1
     return 0

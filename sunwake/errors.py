@@ -5,5 +5,9 @@ class MissingInputError(ValueError):
     """A table, file or column that a job needs is absent or holds nothing usable."""
 
 
+class LayoutError(ValueError):
+    """A saved table is asked for with other partitions than it was made with."""
+
+
 class StepFailedError(RuntimeError):
     """A step of the end-to-end run failed. The message names it, and the cause is chained."""

@@ -13,6 +13,7 @@ from sunwake.session import run_together
 from sunwake.sources.storage import save_table
 
 REGIME_MODEL = "regimes"
+REGIME_MAP = "regime_map"
 
 
 def discover_regimes(
@@ -32,7 +33,7 @@ def discover_regimes(
         workspace.report("regime_map_axes", components.loadings(workspace.spark))
         mapped = model.place_on_map(space.rows, components)
         added = mapped.drop(*space.rows.columns).columns
-        return save_table(mapped.select(*identity, *added), workspace.table("regime_map"))
+        return save_table(mapped.select(*identity, *added), workspace.table(REGIME_MAP))
 
     def describe() -> None:
         assigned = model.assign(space.rows)

@@ -17,21 +17,23 @@ from sunwake.sources.wind_files import (
     WIND_FILE_PATTERN,
     parse_observations,
     report_skipped_files,
+    usable_lines,
     wind_table,
 )
 
 
 def _save_wind(observations: DataFrame, workspace: Workspace) -> DataFrame:
     """Save one row per station and hour in time order, with a CSV copy and a coverage report."""
-    hours, _ = run_together(
+    hours, is_empty, _ = run_together(
         workspace.spark,
-        lambda: materialize(wind_table(observations)),
+        lambda: wind_table(observations),
+        lambda: usable_lines(observations).isEmpty(),
         lambda: report_skipped_files(observations, workspace.table("skipped_wind_files")),
     )
-    if hours.isEmpty():
+    if is_empty:
         problem = "was found" if observations.isEmpty() else "could be loaded"
         raise MissingInputError(f"No wind file {problem}.")
-    saved = save_table(hours.orderBy("ts", "station_id"), workspace.table(LOADED_WIND))
+    saved = save_table(hours, workspace.table(LOADED_WIND))
     run_together(
         workspace.spark,
         lambda: save_csv(saved, workspace.csv(LOADED_WIND)),

@@ -1,11 +1,11 @@
 """Building the warehouse: readings with their flares, the star schema, and engineered features."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunwake.functions.times import period_number
 from sunwake.jobs.workspace import MERGED, WAREHOUSE, Workspace
 from sunwake.operators import olap, star
 from sunwake.operators.features import add_features
@@ -16,16 +16,19 @@ from sunwake.operators.merging import (
     flare_hours,
     on_whole_hours,
 )
+from sunwake.operators.reshape import computed
 from sunwake.schema import LABEL, MEASURES
 from sunwake.session import run_together
 from sunwake.sources.feeds import readings_schema
+from sunwake.sources.layout import Layout
 from sunwake.sources.storage import materialize, save_csv, save_table, scratch_space
-from sunwake.sources.upserts import PartitionedTable
+from sunwake.sources.upserts import PartitionedTable, newest_by
 
 FACT_TABLE = "star_fact"
 TIME_DIMENSION = "star_time"
 WIND_DIMENSION = "star_wind"
 CLASS_DIMENSION = "star_flare_class"
+STAR_TABLES = (FACT_TABLE, TIME_DIMENSION, WIND_DIMENSION, CLASS_DIMENSION)
 
 
 def merge(readings: DataFrame, reports: DataFrame | None) -> DataFrame:
@@ -47,30 +50,60 @@ def save_star(events: DataFrame, workspace: Workspace) -> star.Star:
     return star.Star(fact, *dimensions)
 
 
+def export_star(tables: star.Star, workspace: Workspace) -> star.Star:
+    """Replace the CSV copies of the four tables, and return those copies."""
+    copies = zip(tables, map(workspace.csv, STAR_TABLES), strict=True)
+    return star.Star(*run_together(workspace.spark, *(partial(save_csv, *copy) for copy in copies)))
+
+
+def report_on_warehouse(merged: DataFrame, workspace: Workspace, focus: olap.Focus) -> DataFrame:
+    """Replace the summary reports, all from one pass, and return the five OLAP answers."""
+    cells = computed(olap.monthly_cells(merged, focus))
+    totals = cells.selectExpr(
+        "coalesce(sum(samples), 0) AS readings",
+        "min(ts) AS first_ts",
+        "max(last_ts) AS last_ts",
+        "coalesce(sum(flares), 0) AS flare_readings",
+        "coalesce(sum(samples - flares), 0) AS quiet_readings",
+    )
+    reports = {
+        "olap_answers": olap.answer_all(cells, focus),
+        "flares_per_year": olap.yearly_totals(olap.roll_up_months(cells, count="samples")),
+        "flares_by_class_and_year": olap.pivot_class_by_year(cells, count="samples"),
+        "flare_class_shares": olap.class_distribution(cells, count="samples"),
+        "warehouse_totals": totals,
+    }
+    saving = (partial(workspace.report, *report) for report in reports.items())
+    return run_together(workspace.spark, *saving)[0]
+
+
+def query_warehouse(workspace: Workspace, focus: olap.Focus = olap.Focus()) -> DataFrame:
+    """Roll up, drill down, slice, dice and pivot the warehouse that a run has saved."""
+    return report_on_warehouse(workspace.read(MERGED), workspace, focus)
+
+
 def merge_and_save(
-    readings: DataFrame, reports: DataFrame | None, tie_break: str, workspace: Workspace
+    readings: DataFrame,
+    reports: DataFrame | None,
+    tie_break: str,
+    workspace: Workspace,
+    focus: olap.Focus = olap.Focus(),
 ) -> DataFrame:
-    """Replace the merged table, its CSV copy, the star schema and the summary reports.
+    """Replace the merged table and the star schema, their CSV copies and the summary reports.
 
     ``tie_break`` is the column that tells apart the readings of one hour.
     """
     merged = save_table(merge(readings, reports), workspace.table(MERGED))
-    yearly = olap.yearly_totals(olap.roll_up_months(merged))
-    totals = merged.selectExpr(
-        "count(*) AS readings",
-        "min(ts) AS first_ts",
-        "max(ts) AS last_ts",
-        "count_if(has_flare = 1) AS flare_readings",
-        "count_if(has_flare = 0) AS quiet_readings",
-    )
+
+    def save_and_export_star() -> None:
+        events = star.number_events(star.fact_table(merged), tie_break)
+        export_star(save_star(events, workspace), workspace)
+
     run_together(
         workspace.spark,
-        lambda: save_star(star.number_events(merged, tie_break), workspace),
+        save_and_export_star,
         lambda: save_csv(merged, workspace.csv(MERGED)),
-        lambda: workspace.report("flares_per_year", yearly),
-        lambda: workspace.report("flares_by_class_and_year", olap.pivot_class_by_year(merged)),
-        lambda: workspace.report("warehouse_totals", totals),
-        lambda: workspace.report("flare_class_shares", olap.class_distribution(merged)),
+        lambda: report_on_warehouse(merged, workspace, focus),
     )
     return merged
 
@@ -80,23 +113,35 @@ def engineer_and_save(merged: DataFrame, order: Sequence[str], workspace: Worksp
     return save_table(add_features(merged, order), workspace.table(WAREHOUSE), ["year"])
 
 
-def revisable_warehouse(workspace: Workspace, partition_days: int) -> PartitionedTable:
-    """The merged feed readings, partitioned by time so that late reports can be merged in."""
+def revisable_warehouse(
+    workspace: Workspace, partition_days: int | None = None, station_buckets: int | None = None
+) -> PartitionedTable:
+    """The merged feed readings, laid out so that late reports can be merged in.
+
+    The table remembers its first layout. Later calls may leave it out, and cannot change it.
+    """
     revisions = "previous_class_encoded int, revised boolean"
     schema = f"{readings_schema(MEASURES)}, {FLARE_COLUMNS}, {revisions}"
-    path = workspace.table("revisable_warehouse")
-    return PartitionedTable(workspace.spark, path, schema, period_number("ts", partition_days))
+    spark, folder = workspace.spark, workspace.table("revisable_warehouse")
+    layout = Layout.of_folder(spark, folder, partition_days, station_buckets)
+    part = layout.part(layout.period("ts"))
+    return PartitionedTable(spark, f"{folder}/rows", schema, part, newest_by("reading_id"))
 
 
 def create_revisable(warehouse: PartitionedTable, readings: DataFrame, reports: DataFrame) -> None:
-    """Fill a new ``revisable_warehouse`` from the readings and the reports known so far."""
+    """Fill a ``revisable_warehouse`` anew from the readings and the reports known so far."""
     unrevised = {"previous_class_encoded": F.col(LABEL), "revised": F.lit(False)}
     warehouse.create(merge(readings, reports).withColumns(unrevised))
 
 
 def merge_late_reports(warehouse: PartitionedTable, reports: DataFrame, delivery: str) -> None:
     """Revise the hours that a named delivery of reports touches. Repeating it changes nothing."""
-    with scratch_space(warehouse.spark):
+
+    def revised_rows() -> DataFrame:
         hours = materialize(flare_hours(reports))
-        touched = warehouse.parts_of(hours.selectExpr("hour_ts AS ts"))
-        warehouse.revise(delivery, touched, lambda stored: add_late_flares(stored, hours))
+        touched = hours.selectExpr("station_id", "hour_ts AS ts")
+        stored = warehouse.read(warehouse.parts_of(touched))
+        return add_late_flares(stored.join(touched, touched.columns, "left_semi"), hours)
+
+    with scratch_space(warehouse.spark):
+        warehouse.upsert(delivery, revised_rows)

@@ -8,7 +8,9 @@ from dataclasses import asdict, dataclass, replace
 from sunwake.learning.boosting import BoostingSettings
 from sunwake.learning.forest import ForestSettings
 from sunwake.learning.kmeans import KMeansSettings
+from sunwake.learning.regimes import RegimeCounts
 from sunwake.operators.cleaning import CleaningLimits
+from sunwake.operators.olap import Focus
 from sunwake.operators.rules import RuleLimits
 
 
@@ -17,9 +19,11 @@ class Settings:
     """One section for each kind of work that has something to tune."""
 
     cleaning: CleaningLimits = CleaningLimits()
+    olap: Focus = Focus()
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
     kmeans: KMeansSettings = KMeansSettings()
+    regimes: RegimeCounts = RegimeCounts()
     rules: RuleLimits = RuleLimits()
 
     @classmethod

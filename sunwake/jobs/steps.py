@@ -61,7 +61,7 @@ def _merge(run: Run) -> None:
         flares = load_flares(run.flare_folder, run.workspace, run.station)
     else:
         log.warning("There is no folder of flare files, so every hour is marked 'No Flare'")
-    merge_and_save(readings, flares, "station_id", run.workspace)
+    merge_and_save(readings, flares, "station_id", run.workspace, run.settings.olap)
 
 
 def _engineer(run: Run) -> None:
@@ -84,8 +84,8 @@ def _classify(run: Run) -> None:
 
 
 def _cluster(run: Run) -> None:
-    samples = run.workspace.read(WAREHOUSE)
-    discover_regimes(samples, _IDENTITY, run.workspace, settings=run.settings.kmeans)
+    samples, counts = run.workspace.read(WAREHOUSE), run.settings.regimes.choices
+    discover_regimes(samples, _IDENTITY, run.workspace, counts=counts, settings=run.settings.kmeans)
 
 
 def _mine(run: Run) -> None:

@@ -28,9 +28,9 @@ class Workspace:
     root: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> Workspace:
-        """A new, empty workspace under ``spark.checkpoint.dir``."""
-        root = new_folder(spark, purpose)
+    def at(cls, spark: SparkSession, output: str | None = None) -> Workspace:
+        """The workspace in ``output``, or else a new one under ``spark.checkpoint.dir``."""
+        root = output or new_folder(spark, "output")
         log.info("Saving to %s", root)
         return cls(spark, root)
 

@@ -1,14 +1,15 @@
 """K-means for many cluster counts and starts at once.
 
 Spark ML fits one start at a time and cannot begin from given centres, so a sweep over nine counts
-with ten starts would read the data thousands of times. Here all unfinished fits share each pass,
-and the starts are first settled on a small weighted sample so that few passes remain.
+with ten starts would read the data thousands of times. Here all unfinished fits share each pass.
+A small weighted sample only picks good initial centres. Every start then runs on all samples
+until it rests or reaches the limit of iterations.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,10 +20,6 @@ from sunwake.learning.blocks import Block, Blocks
 from sunwake.schema import SEED
 
 SEEDING_SAMPLE_ROWS = 4096
-# Starts whose centres all lie this close together, in standard units, are followed only once.
-SAME_START_DISTANCE = 0.05
-# A start is given up once this many more iterations at its present pace would not make it the best.
-CATCH_UP_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -75,16 +72,10 @@ def cluster_sums(
     return tuple(membership(points, centers).astype(float) @ counted for centers in fits)
 
 
-def _may_win(fit: Clustering, before: Clustering, rivals: Sequence[Clustering]) -> bool:
-    best = max(rival.explained for rival in rivals if len(rival.centers) == len(fit.centers))
-    return fit.explained + CATCH_UP_ITERATIONS * abs(fit.explained - before.explained) >= best
-
-
 def _iterate(
     sums_for: Callable[[list[np.ndarray]], Sequence[np.ndarray]],
     starts: Sequence[np.ndarray],
     settings: KMeansSettings,
-    race: bool = False,
 ) -> list[Clustering]:
     """Move every start's centres to their clusters' means until they rest. Empty ones stay."""
     fits = [Clustering(centers, np.zeros(len(centers))) for centers in starts]
@@ -93,15 +84,13 @@ def _iterate(
         if not moving:
             break
         summed = zip(moving, sums_for([fits[index].centers for index in moving]), strict=True)
-        moving, previous = [], list(fits)
+        moving = []
         for index, sums in summed:
             before, sizes = fits[index].centers, sums[:, -1:]
             after = np.divide(sums[:, :-1], sizes, out=before.copy(), where=sizes > 0)
             fits[index] = Clustering(after, sizes.ravel())
             if ((after - before) ** 2).sum() > settings.tolerance:
                 moving.append(index)
-        if race:
-            moving = [index for index in moving if _may_win(fits[index], previous[index], fits)]
     return fits
 
 
@@ -113,7 +102,7 @@ def refine(
     def one_pass(fits: list[np.ndarray]) -> Sequence[np.ndarray]:
         return blocks.total(lambda block: cluster_sums(block[0], fits))
 
-    return _iterate(one_pass, starts, settings, race=True)
+    return _iterate(one_pass, starts, settings)
 
 
 def _seeding_sample(block: Block, rate: float) -> list[np.ndarray]:
@@ -142,16 +131,6 @@ def _spread_seeds(
     return np.array(seeds)
 
 
-def _distinct(fits: Iterable[Clustering]) -> list[np.ndarray]:
-    kept: list[np.ndarray] = []
-    for centers, _ in fits:
-        gaps = (squared_distances(centers.T, other) for other in kept)
-        mismatches = (max(gap.min(axis=0).max(), gap.min(axis=1).max()) for gap in gaps)
-        if all(mismatch > SAME_START_DISTANCE**2 for mismatch in mismatches):
-            kept.append(centers)
-    return kept
-
-
 def _farthest(block: Block, centers: np.ndarray) -> tuple[float, list[float]]:
     gaps = squared_distances(block[0], centers).min(axis=0)
     return gaps.max(), block[0][:, gaps.argmax()].tolist()
@@ -182,7 +161,7 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], settings: KMeansSettings)
     for k in counts:
         random = np.random.default_rng([settings.seed, k])
         seeds = [_spread_seeds(points, weights, k, random) for _ in range(settings.starts)]
-        starts += _distinct(_iterate(sample_sums, seeds, settings))
+        starts += [fit.centers for fit in _iterate(sample_sums, seeds, settings)]
     fits = sorted(refine(blocks, starts, settings), key=lambda fit: fit.explained)
     best = {len(fit.centers): fit for fit in fits}
     return [_fill_empty_clusters(blocks, best[k], settings).centers for k in counts]

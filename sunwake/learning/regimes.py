@@ -51,6 +51,23 @@ SWEEP_PROBES = 768
 PROBES_PER_REGIME = 768
 
 
+@dataclass(frozen=True)
+class RegimeCounts:
+    """The numbers of regimes to choose from, ends included. Equal ends fix the number."""
+
+    fewest: int = min(REGIME_COUNTS)
+    most: int = max(REGIME_COUNTS)
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.fewest <= self.most <= MAX_STORED_REGIMES:
+            raise ValueError(f"Numbers of regimes must ascend within 2 to {MAX_STORED_REGIMES}.")
+
+    @property
+    def choices(self) -> range:
+        """Every number to try."""
+        return range(self.fewest, self.most + 1)
+
+
 def regime_name() -> Column:
     """The ``cluster_name`` of a row's ``cluster_id``."""
     cases = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(REGIME_NAMES))

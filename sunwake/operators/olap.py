@@ -1,8 +1,14 @@
-"""Roll-up, drill-down, slice, dice, pivot and cube over rows with a time and a flare class."""
+"""Roll-up, drill-down, slice, dice, pivot and cube over rows with a time and a flare class.
+
+Where a function takes a ``count``, that expression says how many samples a row stands for, so it
+also works on the few rows of ``monthly_cells``.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.bins import CONDITION_CATEGORIES, wind_categories
@@ -19,6 +25,16 @@ IS_FLARE = f"{LABEL} > 0"
 IS_MAJOR_FLARE = f"{LABEL} >= {MAJOR_CLASS}"
 
 
+@dataclass(frozen=True)
+class Focus:
+    """The years to drill into and to slice, and the least class and the speed to dice by."""
+
+    drill_year: int = 2015
+    slice_year: int = 2020
+    min_class: int = MAJOR_CLASS
+    speed_above: float = FAST_WIND_SPEED
+
+
 def in_year(rows: DataFrame, year: int) -> DataFrame:
     """One calendar year's rows, filtered so that the scan skips other partitions and row groups."""
     new_year = "cast(make_date({:d}, 1, 1) AS timestamp_ntz)"
@@ -26,15 +42,15 @@ def in_year(rows: DataFrame, year: int) -> DataFrame:
     return rows.where(F.col("year") == year) if "year" in rows.columns else rows
 
 
-def _flares_per_month(rows: DataFrame) -> DataFrame:
+def _flares_per_month(rows: DataFrame, count: str = "1") -> DataFrame:
     flares = rows.where(IS_FLARE).withColumns(calendar_fields("ts", ("year", "month")))
-    return flares.groupBy("year", "month").agg(F.count("*").alias("flare_count"))
+    return flares.groupBy("year", "month").agg(F.expr(f"sum({count}) AS flare_count"))
 
 
-def roll_up_months(rows: DataFrame) -> DataFrame:
+def roll_up_months(rows: DataFrame, count: str = "1") -> DataFrame:
     """Flare counts per month, and per year with month 0."""
     levels = [["year", "month"], ["year"]]
-    totals = _flares_per_month(rows).groupingSets(levels, "year", "month")
+    totals = _flares_per_month(rows, count).groupingSets(levels, "year", "month")
     return totals.agg(F.sum("flare_count").alias("flare_count")).selectExpr(
         "year",
         "coalesce(month, 0) AS month",
@@ -60,19 +76,26 @@ def slice_year(rows: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _is_diced(min_class: int, speed_above: float) -> Column:
+    return (F.col(LABEL) >= min_class) & (F.col("sw_speed") > speed_above)
+
+
 def dice(
     rows: DataFrame, min_class: int = MAJOR_CLASS, speed_above: float = FAST_WIND_SPEED
 ) -> DataFrame:
     """The rows with a strong enough flare in fast enough wind, with the class's name."""
-    matching = rows.where((F.col(LABEL) >= min_class) & (F.col("sw_speed") > speed_above))
+    matching = rows.where(_is_diced(min_class, speed_above))
     return matching.withColumn("flare_class", class_name(LABEL))
 
 
-def pivot_class_by_year(rows: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def pivot_class_by_year(
+    rows: DataFrame, years: Sequence[int] = REPORT_YEARS, count: str = "1"
+) -> DataFrame:
     """Flare counts with a row per class, a column per given year, and one for all other years."""
     year = F.year("ts")
     column = F.when(year.isin(*years), F.concat(F.lit("y"), year)).otherwise("other_years")
-    cells = rows.where(IS_FLARE).groupBy(LABEL, column.alias("column")).count()
+    flares = rows.where(IS_FLARE).groupBy(LABEL, column.alias("column"))
+    cells = flares.agg(F.expr(f"sum({count}) AS count"))
     return (
         cells.groupBy(class_name(LABEL).alias("flare_class"))
         .pivot("column", [*(f"y{year}" for year in years), "other_years"])
@@ -101,9 +124,9 @@ def condition_cube(rows: DataFrame) -> DataFrame:
     )
 
 
-def class_distribution(rows: DataFrame) -> DataFrame:
+def class_distribution(rows: DataFrame, count: str = "1") -> DataFrame:
     """Samples per flare class, as shares of all samples and of flare samples."""
-    classes = rows.groupBy(LABEL).agg(F.count("*").alias("sample_count"))
+    classes = rows.groupBy(LABEL).agg(F.expr(f"sum({count}) AS sample_count"))
     flares = f"sum(if({IS_FLARE}, sample_count, 0))"
     return with_totals(classes, samples="sum(sample_count)", flares=flares).select(
         LABEL,
@@ -112,3 +135,51 @@ def class_distribution(rows: DataFrame) -> DataFrame:
         percent("sample_count", "samples").alias("pct_of_all"),
         percent(f"if({IS_FLARE}, sample_count, NULL)", "flares").alias("pct_of_flares"),
     )
+
+
+def monthly_cells(rows: DataFrame, focus: Focus) -> DataFrame:
+    """Per month and class: ``samples``, ``flares``, those ``diced``, first ``ts`` and last."""
+    is_diced = _is_diced(focus.min_class, focus.speed_above)
+    dated = rows.withColumns(calendar_fields("ts", ("year", "month")))
+    return dated.groupBy("year", "month", LABEL).agg(
+        F.count("*").alias("samples"),
+        F.expr(f"count_if({IS_FLARE}) AS flares"),
+        F.count_if(is_diced if "sw_speed" in rows.columns else F.lit(False)).alias("diced"),
+        F.min("ts").alias("ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def _answer(operation: str, cells: DataFrame, **keys: Column) -> DataFrame:
+    """Count the rows and flare rows of each group, or of all cells if there are no keys."""
+    groups = cells.groupBy(*(key.alias(name) for name, key in keys.items())).agg(
+        F.expr("coalesce(sum(samples), 0) AS row_count"),
+        F.expr(f"coalesce(sum(if({IS_FLARE}, samples, 0)), 0) AS flare_count"),
+    )
+    unset = {"operation": operation, "year": 0, "month": 0, "flare_class": "All"}
+    labels = (name if name in keys else F.lit(value).alias(name) for name, value in unset.items())
+    return groups.select(*labels, "row_count", "flare_count")
+
+
+def answer_all(cells: DataFrame, focus: Focus) -> DataFrame:
+    """Roll-up, drill-down, slice, dice and pivot from ``monthly_cells``, with a row per group.
+
+    An ``operation`` that sets no year or month has 0 there, and one that sets no class 'All'. The
+    pivot pairs every year that has flares with every class that occurs.
+    """
+    year, flaring = F.col("year"), cells.where(IS_FLARE)
+    drilled = cells.where(year == focus.drill_year)
+    sliced = _answer("slice", cells.where(year == focus.slice_year))
+    paired = (
+        with_totals(flaring, codes=f"collect_set({LABEL})")
+        .withColumn("code", F.explode("codes"))
+        .withColumn("samples", F.expr(f"if(code = {LABEL}, samples, 0)"))
+    )
+    answers = (
+        _answer("rollup", cells, year=year).where("flare_count > 0"),
+        _answer("drilldown", drilled, year=year, month=F.col("month")).where("flare_count > 0"),
+        sliced.withColumn("year", F.lit(focus.slice_year)),
+        _answer("dice", cells.withColumn("samples", F.col("diced"))),
+        _answer("pivot", paired, year=year, flare_class=class_name("code")),
+    )
+    return reduce(DataFrame.union, answers).orderBy("operation", "year", "month", "flare_class")

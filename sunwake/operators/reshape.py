@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
+SAMPLES_PER_HOT_KEY = 50
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -79,6 +81,19 @@ def first_per_key(
     return firsts.select(*keys, "first.*", *firsts.columns[len(keys) + 1 :])
 
 
+def sorted_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``first_per_key``, sorted by the keys, in a single shuffle by their ranges.
+
+    Only if a sample shows a key with very many rows does an aggregation shrink it first.
+    """
+    sampled = rows.select(*keys).sample(SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
+    if not sampled.groupBy(*keys).count().where(F.col("count") > SAMPLES_PER_HOT_KEY).isEmpty():
+        rows = first_per_key(rows, keys, order).select(*rows.columns)
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    firsts = rows.repartitionByRange(*keys).withColumn("_first", is_first).where("_first")
+    return firsts.drop("_first").sortWithinPartitions(*keys)
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows by ``order``, with their ``position`` from 1 in front."""
     top = rows.orderBy(*order).limit(count).collect()

@@ -31,6 +31,7 @@ ATTRIBUTES = {
     FLARE_ATTRIBUTE: Bins(LABEL, ("No_Flare", "Flare_AB", "Flare_C", "Flare_MX"), (0, 0, 2, 3, 5)),
 }
 
+BINNED_MEASURES = tuple(bins.value for bins in ATTRIBUTES.values() if bins.value != LABEL)
 CONFIDENCE_BINS = 20
 
 RULE_KEYS = ("antecedents_str", "consequents_str")
@@ -98,13 +99,14 @@ class Transactions:
         kept = [(items, count) for items, count in counts if items is not None]
         self.kept_rows = sum(count for _, count in kept)
         self.dropped_rows = sum(count for _, count in counts) - self.kept_rows
-        self._frequent = computed(
+        self._counts = computed(
             _splits(small_table(rows.sparkSession, kept, "items array<string>, count bigint"))
             .where(f"bit_count(mask) BETWEEN 1 AND {self._limits.max_items}")
             .groupBy(F.col("chosen").alias("items"))
             .agg(F.sum("count").alias("count"))
-            .where(_at_least(["count"], [str(self.kept_rows)], self._limits.min_support))
         )
+        self._is_frequent = _at_least(["count"], [str(self.kept_rows)], self._limits.min_support)
+        self._frequent = self._counts.where(self._is_frequent)
 
     def itemsets(self) -> DataFrame:
         """The sets of items that enough transactions contain."""
@@ -145,6 +147,34 @@ class Transactions:
         about_flares = rules.where(F.col("consequents_str").contains(f"{FLARE_ATTRIBUTE}="))
         return about_flares.select(*RULE_KEYS, "support", "confidence", "lift")
 
+    def verify(self, rules: DataFrame) -> DataFrame:
+        """Measure rules that were mined from other rows on these, and tell if each ``still_holds``.
+
+        Adds the ``matched_rows`` that have a rule's antecedents, the ``confirmed_rows`` that also
+        have its consequents, and support, confidence and lift, each null if its divisor is 0.
+        """
+        given, implied = (F.split(key, ", ") for key in RULE_KEYS)
+        sets = {"given": given, "implied": implied, "count": F.sort_array(F.concat(given, implied))}
+        counted, total = rules, str(self.kept_rows)
+        for name, items in sets.items():
+            counts = self._counts.toDF("items", name)
+            counted = counted.withColumn("items", items).join(counts, "items", "left")
+        holds = (
+            (F.col("count") > 0)
+            & self._is_frequent
+            & _at_least(["count"], ["given"], self._limits.min_confidence)
+            & _at_least(["count", total], ["given", "implied"], self._limits.min_lift)
+        )
+        return counted.fillna(0, list(sets)).withColumn("still_holds", holds).selectExpr(
+            *rules.drop("support", "confidence", "lift").columns,
+            "given AS matched_rows",
+            "count AS confirmed_rows",
+            f"try_divide(count, {total}) AS support",
+            "try_divide(count, given) AS confidence",
+            f"try_divide(double(count) * {total}, double(given) * implied) AS lift",
+            "still_holds",
+        )
+
 
 def strongest_first() -> list[Column | str]:
     """The order of rules by lift. Lifts that differ only by floating-point noise are ties."""

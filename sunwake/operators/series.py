@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -25,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from sunwake.operators.reshape import small_table
 from sunwake.operators.rolling import RollingStatistic, append_rolling
 from sunwake.schema import doubles
 
 BLOCKS_PER_PARTITION = 4
 MIN_BLOCK_ROWS = 4096
+MAX_BLOCK_ROWS = 4_000_000
+# Cuts and block summaries go to every task, so past this number the blocks grow instead.
+MAX_BLOCKS = 200_000
 SAMPLES_PER_BLOCK = 16
 SAMPLES_PER_TASK = 200_000
 
@@ -72,6 +73,8 @@ class Series:
             rows, drop_copies = rows.distinct(), False
         series = cls(_place(rows, sort_keys.schema, key, marks), keys, tuple(order), bool(marks))
         blocked = series.blocked.repartition(*series._block_id)
+        if series.is_cut:
+            blocked = _shared(blocked)
         if drop_copies:
             is_first = F.rank().over(series._window) == F.row_number().over(series._window)
             blocked = blocked.withColumn("_first", is_first).where("_first").drop("_first")
@@ -128,26 +131,27 @@ class Series:
         sums = {name: F.expr(f"sum(if({_BORROWED}, 0, {each}))") for name, each in amounts.items()}
         totals = self.blocked.withColumns({name: sums[name].over(so_far) for name in sums})
         if self.is_cut:
-            starts = F.broadcast(self._totals_before_blocks(list(sums.values())))
-            shifted = {
-                name: F.expr(f"{name} + coalesce(_before[{slot}], 0)")
-                for slot, name in enumerate(sums)
-            }
-            joined = totals.join(starts, self._block_id, "left")
+            before = {f"_before_{name}": F.sum(name).over(self._other_blocks()) for name in sums}
+            per_block = self._cut_blocks(self.blocked, *(sums[name].alias(name) for name in sums))
+            shifted = {name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in sums}
+            joined = self._with_block_values(totals, per_block, before)
             totals = joined.withColumns(shifted).select(*totals.columns)
         return replace(self, blocked=totals)
 
-    def _totals_before_blocks(self, sums: Sequence[Column]) -> DataFrame:
-        """One row per block of a cut series, with the sums over the series' earlier blocks."""
-        blocks = self._own_rows.where(f"{_BLOCK} > 0").groupBy(*self._block_id)
-        per_block = blocks.agg(F.array(*sums).alias("_before"))
-        reached: Counter = Counter()
-        starts = []
-        for *key, block, amounts in sorted(per_block.collect()):
-            slots = [(*key, slot) for slot in range(len(sums))]
-            starts.append((*key, block, [reached[slot] for slot in slots]))
-            reached.update(dict(zip(slots, amounts, strict=True)))
-        return small_table(per_block.sparkSession, starts, per_block.schema.toDDL())
+    def _cut_blocks(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per block of a cut series. There are at most about ``MAX_BLOCKS``."""
+        return rows.where(f"{_BLOCK} > 0").groupBy(*self._block_id).agg(*aggregates)
+
+    def _other_blocks(self, later: bool = False) -> WindowSpec:
+        """Among ``_cut_blocks``, the frame of a series' earlier blocks, or of its later ones."""
+        in_order = Window.partitionBy(*self.keys).orderBy(F.desc(_BLOCK) if later else _BLOCK)
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def _with_block_values(
+        self, rows: DataFrame, blocks: DataFrame, values: Mapping[str, Column]
+    ) -> DataFrame:
+        carried = blocks.withColumns(dict(values)).select(*self._block_id, *values)
+        return rows.join(F.broadcast(carried), self._block_id, "left")
 
     def interpolated(self, columns: Sequence[str]) -> Series:
         """Fill nulls linearly by row position. Leading and trailing ones take the nearest value."""
@@ -166,15 +170,17 @@ class Series:
             nearest[f"after_{name}"] = F.expr(f"lead({name}) IGNORE NULLS").over(self._window)
         flanked = placed.withColumns(nearest)
         if self.is_cut:
-            outside = F.broadcast(self._values_around_blocks(placed, columns))
-            flanked = flanked.join(outside, self._block_id, "left").withColumns(
+            outside = self._values_around_blocks(placed, columns)
+            flanked = self._with_block_values(flanked, *outside).withColumns(
                 {name: F.expr(f"coalesce({name}, outer_{name})") for name in nearest}
             )
         filled = flanked.withColumns({name: _between_neighbours(name) for name in columns})
         return replace(self, blocked=filled.select(*self.blocked.columns))
 
-    def _values_around_blocks(self, placed: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """One row per block of a cut series, with the nearest values before and after the block.
+    def _values_around_blocks(
+        self, placed: DataFrame, columns: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """The ``_cut_blocks``, and columns for the nearest values before and after each block.
 
         Their positions are counted from the block's own start, like those of its rows.
         """
@@ -186,9 +192,8 @@ class Series:
                 f"max({name}_at) AS before_{name}_at",
                 f"max_by({name}, {name}_at) AS before_{name}",
             ]
-        blocks = placed.where(f"{_BLOCK} > 0").groupBy(*self._block_id).agg(*map(F.expr, ends))
-        others = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
-        sides = {"before": others.orderBy(_BLOCK), "after": others.orderBy(F.desc(_BLOCK))}
+        blocks = self._cut_blocks(placed, *map(F.expr, ends))
+        sides = {"before": self._other_blocks(), "after": self._other_blocks(later=True)}
         blocks = blocks.withColumn("_start", F.zeroifnull(F.sum("_rows").over(sides["before"])))
         around = {}
         for side, frame in sides.items():
@@ -196,7 +201,17 @@ class Series:
                 position = F.expr(f"last(_start + {end}_at, true)").over(frame)
                 around[f"outer_{end}_at"] = position - F.col("_start")
                 around[f"outer_{end}"] = F.last(end, ignorenulls=True).over(frame)
-        return blocks.withColumns(around).select(*self._block_id, *around)
+        return blocks, around
+
+
+def _shared(shuffled: DataFrame) -> DataFrame:
+    """The same rows, such that all branches of a plan read them from one shuffle.
+
+    Spark reuses a shuffle only if the branches leave it identical, but pushes each one's filters
+    and choice of columns below it. Neither passes a filter that depends on the partition and names
+    all columns. Its first half is always true, so the second is never evaluated.
+    """
+    return shuffled.where((F.spark_partition_id() >= 0) | (F.length(F.to_json(F.struct("*"))) > 0))
 
 
 def earlier(source: str, steps: int) -> Column:
@@ -215,14 +230,14 @@ def _choose_marks(
 ) -> tuple[list[Row], bool]:
     """Pick two ascending sort keys per cut: where its overlap starts, and where it falls.
 
-    ``reach`` sampled keys lie in each overlap, so at least as many real rows do. The number of
-    cuts is bounded by the number of shuffle partitions, and a large sample is ranked in separate
-    ranges. Also tell whether the copies of a single row would fill a block.
+    ``reach`` sampled keys lie in each overlap, so at least as many real rows do. A large sample is
+    ranked in separate ranges. Also tell whether the copies of a single row would fill a block.
     """
     total = sort_keys.count()
     if block_rows is None:
         partitions = int(sort_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block_rows = max(MIN_BLOCK_ROWS, math.ceil(total / (BLOCKS_PER_PARTITION * partitions)))
+        even_share = math.ceil(total / (BLOCKS_PER_PARTITION * partitions))
+        block_rows = max(MIN_BLOCK_ROWS, min(MAX_BLOCK_ROWS, even_share), total // MAX_BLOCKS)
     if total <= block_rows:
         return [], False
     stride = max(min(SAMPLES_PER_BLOCK * (reach + 1), block_rows), reach + 1)

@@ -44,7 +44,7 @@ def number_events(rows: DataFrame, tie_break: str, drop_copies: bool = False) ->
 
 
 def fact_table(events: DataFrame) -> DataFrame:
-    """The keys, class and main measures of numbered warehouse rows."""
+    """The keys, class and main measures of warehouse rows, with ``event_id`` once they have it."""
     keys = ("event_id", "reading_id", "station_id", "ts")
     return events.select(*present(events, (*keys, LABEL, *FACT_MEASURES, "peak_flux", "duration")))
 
@@ -72,12 +72,20 @@ def flare_class_dimension(spark: SparkSession) -> DataFrame:
     return small_table(spark, FLARE_CLASSES, ddl)
 
 
+def joined(star: Star) -> DataFrame:
+    """Every fact with the attributes of its three dimensions."""
+    return (
+        star.fact.join(star.time.drop("ts"), F.expr("event_id = time_id"))
+        .join(star.wind.drop("reading_id"), F.expr("event_id = sw_id"))
+        .join(F.broadcast(star.flare_class), F.expr(f"{LABEL} = class_id"))
+        .drop("time_id", "sw_id", "class_id")
+    )
+
+
 def activity_report(star: Star) -> DataFrame:
     """Readings and their activity by year, season, flare class, wind speed and field polarity."""
     return (
-        star.fact.join(star.time, F.expr("event_id = time_id"))
-        .join(star.wind, F.expr("event_id = sw_id"))
-        .join(F.broadcast(star.flare_class), F.expr(f"{LABEL} = class_id"))
+        joined(star)
         .groupBy("year", "season", "class_name", "severity_level", "speed_category", "bz_polarity")
         .agg(
             F.count("*").alias("readings"),

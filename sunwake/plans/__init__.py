@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Every query is a function of ``(spark, data_dir)``. What it saves goes to a new folder under
+Every query is a function of ``(spark, data_dir)``. One that saves tables, reports or models also
+takes an ``output`` folder, where they replace earlier ones; by default it is a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL, and
 the tests compare the two.
 """

@@ -5,3 +5,12 @@ SELECT flare_class_encoded, count(*) AS sample_count,
     sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
 FROM labeled_hours GROUP BY flare_class_encoded
 """
+
+NEXT_DAY_OUTLOOKS = """
+SELECT sample_id, station_id, ts,
+    max((flare_class_encoded >= 4)::int) OVER (PARTITION BY station_id ORDER BY ts
+        RANGE BETWEEN INTERVAL 1 SECOND FOLLOWING AND INTERVAL 24 HOURS FOLLOWING) AS major_ahead,
+    max((flare_class_encoded >= 4)::int) OVER (PARTITION BY station_id ORDER BY ts
+        RANGE BETWEEN INTERVAL 86399 SECONDS PRECEDING AND CURRENT ROW) AS major_before
+FROM labeled_hours QUALIFY major_ahead IS NOT NULL AND year(ts) >= 2020
+"""

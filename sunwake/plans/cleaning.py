@@ -31,10 +31,10 @@ def _bounds(spark: SparkSession, data_dir: str, rank_error: float) -> DataFrame:
         return cleaning.clipping_bounds(readings, rank_error=rank_error)
 
 
-def clean_wind_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_wind_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings with gaps filled, empty rows dropped and outliers clipped, as saved."""
     readings = timed_readings(reading_feed(spark, data_dir))
-    workspace = Workspace.fresh(spark, "cleaning")
+    workspace = Workspace.at(spark, output)
     return clean_and_save(readings, READING_ORDER, workspace, drop_copies=True)
 
 

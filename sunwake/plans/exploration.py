@@ -16,9 +16,9 @@ def _trimmed(spark: SparkSession, data_dir: str) -> TrimmedColumns:
     return TrimmedColumns(archive(spark, data_dir), DISTRIBUTION_MEASURES)
 
 
-def explore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run and save the whole exploratory analysis, and return the statistical summary."""
-    return explore(archive(spark, data_dir), Workspace.fresh(spark, "exploration"))
+    return explore(archive(spark, data_dir), Workspace.at(spark, output))
 
 
 def highly_skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,12 @@ def forecast_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_report(_call_counts(spark, data_dir), "forecaster")
 
 
-def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecaster_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The forecasters' accuracy and weighted scores side by side, also saved as CSV."""
     comparison = evaluation.compare_predictors(_call_counts(spark, data_dir), "forecaster")
-    workspace = Workspace.fresh(spark, "forecasts")
+    workspace = Workspace.at(spark, output)
     saved = save_table(comparison, workspace.table("forecaster_comparison"))
     save_csv(saved, workspace.csv("forecaster_comparison"))
     return saved

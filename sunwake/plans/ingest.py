@@ -25,7 +25,9 @@ def wind_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(materialize(parse_observations(_wind_lines(spark, data_dir), measures=())))
 
 
-def saved_wind_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_wind_table_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each station's coverage of each measure, from the saved copy of the loaded wind table.
 
     The first request finds no table and builds it; the second is served from storage.
@@ -34,7 +36,7 @@ def saved_wind_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(workspace: Workspace) -> DataFrame:
         return load_wind_lines(_wind_lines(spark, data_dir), workspace)
 
-    workspace = Workspace.fresh(spark, "wind-table")
+    workspace = Workspace.at(spark, output)
     saved_or_loaded_wind(load, workspace)
     return coverage(saved_or_loaded_wind(load, workspace), ["station_id"])
 

@@ -13,10 +13,12 @@ from sunwake.schema import MAJOR_CLASS
 log = logging.getLogger(__name__)
 
 
-def flare_rollup_month_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def flare_rollup_month_year(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Flare counts per month and per year. The yearly totals are saved as a report."""
     roll_up = computed(olap.roll_up_months(archive(spark, data_dir)))
-    Workspace.fresh(spark, "olap").report("flares_per_year", olap.yearly_totals(roll_up))
+    Workspace.at(spark, output).report("flares_per_year", olap.yearly_totals(roll_up))
     return roll_up
 
 
@@ -42,10 +44,12 @@ def dice_major_flares_fast_wind(
     return matching.select(*SAMPLE_KEYS, "flare_class", "sw_speed")
 
 
-def flare_pivot_class_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def flare_pivot_class_year(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Flare counts with a row per class and a column per year, also saved as a report."""
     pivot = olap.pivot_class_by_year(archive(spark, data_dir))
-    return Workspace.fresh(spark, "olap").report("flares_by_class_and_year", pivot)
+    return Workspace.at(spark, output).report("flares_by_class_and_year", pivot)
 
 
 def wind_condition_cube(spark: SparkSession, data_dir: str) -> DataFrame:

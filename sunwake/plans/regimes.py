@@ -32,16 +32,20 @@ def standardize_regime_features(spark: SparkSession, data_dir: str) -> DataFrame
     return space.rows.withColumns(scaled).select("sample_id", *scaled)
 
 
-def discover_wind_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_wind_regimes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every sample's regime, with their number chosen by silhouette, and the model saved."""
-    return discover_regimes(archive(spark, data_dir), SAMPLE_ID, Workspace.fresh(spark, "regimes"))
+    return discover_regimes(archive(spark, data_dir), SAMPLE_ID, Workspace.at(spark, output))
 
 
-def kmeans_three_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_three_regimes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every sample's regime among the default three, whose model is saved."""
     space = _space(spark, data_dir)
     model = space.fit()
-    workspace = Workspace.fresh(spark, "regimes")
+    workspace = Workspace.at(spark, output)
     model.save(spark, workspace.model(REGIME_MODEL))
     assigned = model.assign(space.rows).selectExpr(
         "sample_id", "int(cluster_id) AS cluster_id", "squared_distance"
@@ -67,10 +71,10 @@ def assign_nearest_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return _assigned(spark, data_dir).select(*columns)
 
 
-def regime_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each stored regime's size and mean conditions, also saved as a report."""
     profiles = regimes.profiles(_assigned(spark, data_dir))
-    return Workspace.fresh(spark, "regimes").report("regime_profiles", profiles)
+    return Workspace.at(spark, output).report("regime_profiles", profiles)
 
 
 def regime_flare_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunwake.jobs.merge import merge
 from sunwake.jobs.mine import mine_rules
 from sunwake.jobs.workspace import Workspace
-from sunwake.operators.rules import Transactions, confidence_histogram, top_rules, with_items
-from sunwake.plans.inputs import archive
+from sunwake.operators.rules import (
+    BINNED_MEASURES,
+    Transactions,
+    confidence_histogram,
+    top_rules,
+    with_items,
+)
+from sunwake.plans.inputs import archive, reading_feed, report_feed
+from sunwake.sources.feeds import distinct_readings
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +37,9 @@ def all_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return Transactions(archive(spark, data_dir)).rules().drop("zhang_metric")
 
 
-def mine_flare_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_flare_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rules that lead from wind conditions to flare activity, as saved."""
-    return mine_rules(archive(spark, data_dir), Workspace.fresh(spark, "rules"))
+    return mine_rules(archive(spark, data_dir), Workspace.at(spark, output))
 
 
 def top_flare_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +50,13 @@ def top_flare_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How confidence is spread over the flare rules."""
     return confidence_histogram(Transactions(archive(spark, data_dir)).flare_rules())
+
+
+def verify_rules_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the archive's flare rules still hold on the live feed's readings and flares."""
+    mined = Transactions(archive(spark, data_dir)).flare_rules()
+    mined = mined.withColumnsRenamed({name: f"archive_{name}" for name in ("confidence", "lift")})
+    readings = distinct_readings(reading_feed(spark, data_dir), BINNED_MEASURES)
+    checked = Transactions(merge(readings, report_feed(spark, data_dir))).verify(mined)
+    measures = ("support", "confidence", "lift")
+    return checked.withColumnsRenamed({name: f"feed_{name}" for name in measures})

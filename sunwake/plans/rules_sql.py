@@ -1,6 +1,7 @@
 """DuckDB SQL for itemsets and association rules, by counting every sample's subsets."""
 
 from sunwake.plans.exploration_sql import histogram
+from sunwake.plans.warehouse_sql import FLARE_WAREHOUSE
 
 
 def _item(name: str, column: str, steps: str) -> str:
@@ -13,8 +14,8 @@ def _item(name: str, column: str, steps: str) -> str:
     return f"CASE {cases} END"
 
 
-TRANSACTIONS = f"""
-SELECT sample_id, list_sort([
+_ITEMS = f"""
+list_sort([
     {_item("WindSpeed", "sw_speed", "0 Slow 350 Moderate 500 Fast 1000")},
     {_item("BZ_State", "bz_gse", "-100 Southward -2 Neutral 2 Northward 100")},
     {_item("Density", "proton_density", "0 Low 8 Medium 16 High 100")},
@@ -23,9 +24,10 @@ SELECT sample_id, list_sort([
     {_item("Dst_Level", "dst_index", "-500 Storm -50 Disturbed -30 Quiet 100")},
     {_item("Flare_Event", "flare_class_encoded", "0 No_Flare 0 Flare_AB 2 Flare_C 3 Flare_MX 5")}
 ]) AS items
-FROM labeled_hours WHERE list_count(items) = 7
 """
 
+TRANSACTIONS = f"SELECT sample_id, {_ITEMS} FROM labeled_hours WHERE list_count(items) = 7"
+
 _FREQUENT = f"""
 WITH transactions AS ({TRANSACTIONS}),
 subsets AS (
@@ -78,3 +80,22 @@ WITH confidences AS MATERIALIZED (SELECT 0 AS feature, confidence AS value FROM
 SELECT bin, bin_start, bin_end, value_count AS rule_count, mean AS mean_confidence
 FROM ({histogram("confidences", 20)})
 """
+
+RULES_ON_FEED = f"""
+WITH feed AS MATERIALIZED (SELECT {_ITEMS} FROM ({FLARE_WAREHOUSE}) WHERE list_count(items) = 7),
+counted AS (
+    SELECT antecedents_str, consequents_str, confidence AS archive_confidence, lift AS archive_lift,
+        count(*) FILTER (given) AS matched_rows,
+        count(*) FILTER (given AND implied) AS confirmed_rows,
+        count(*) FILTER (implied) AS implied_rows, count(items) AS total
+    FROM (SELECT *, list_has_all(items, string_split(antecedents_str, ', ')) AS given,
+            list_has_all(items, string_split(consequents_str, ', ')) AS implied
+        FROM ({FLARE_RULES}) LEFT JOIN feed ON true)
+    GROUP BY ALL)
+SELECT * EXCLUDE (implied_rows, total), confirmed_rows / nullif(total, 0) AS feed_support,
+    confirmed_rows / nullif(matched_rows, 0) AS feed_confidence,
+    feed_confidence * total / nullif(implied_rows, 0) AS feed_lift,
+    confirmed_rows > 0 AND 100 * confirmed_rows >= total AND 10 * confirmed_rows >= 3 * matched_rows
+        AND 2 * confirmed_rows * total >= 3 * matched_rows * implied_rows AS still_holds
+FROM counted
+"""

@@ -12,8 +12,8 @@ from sunwake.operators.merging import attach_flares, flare_hours, on_whole_hours
 from sunwake.plans.inputs import reading_feed, report_feed
 from sunwake.schema import LABEL
 from sunwake.sources.feeds import READING_KEYS, distinct_readings, timed_readings
+from sunwake.sources.layout import days_per_partition
 from sunwake.sources.storage import save_table
-from sunwake.sources.upserts import days_per_partition
 
 IS_LATE_REPORT = "received_at > start_time + INTERVAL 2 HOURS"
 
@@ -28,8 +28,8 @@ def _events_with_flares(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_flares(events, flare_hours(report_feed(spark, data_dir)))
 
 
-def _saved(table: DataFrame, name: str) -> DataFrame:
-    return save_table(table, Workspace.fresh(table.sparkSession, "star").table(name))
+def _saved(table: DataFrame, name: str, output: str | None) -> DataFrame:
+    return save_table(table, Workspace.at(table.sparkSession, output).table(name))
 
 
 def hourly_flare_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +37,16 @@ def hourly_flare_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return flare_hours(report_feed(spark, data_dir))
 
 
-def build_flare_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_flare_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every reading with its hour's flare, saved with the star schema and the summary reports."""
     readings = distinct_readings(reading_feed(spark, data_dir))
     try:
         reports = report_feed(spark, data_dir)
     except MissingInputError:
         reports = None
-    workspace = Workspace.fresh(spark, "warehouse")
+    workspace = Workspace.at(spark, output)
     return merge.merge_and_save(readings, reports, "reading_id", workspace)
 
 
@@ -54,10 +56,10 @@ def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_merge(readings, flare_hours(report_feed(spark, data_dir)))
 
 
-def upsert_late_flares(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_late_flares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A warehouse saved from the timely reports, after those over two hours late are merged in."""
     feed, reports = reading_feed(spark, data_dir), report_feed(spark, data_dir)
-    workspace = Workspace.fresh(spark, "late-flares")
+    workspace = Workspace.at(spark, output)
     warehouse = merge.revisable_warehouse(workspace, days_per_partition(feed, "ts"))
     timely = reports.where(f"NOT {IS_LATE_REPORT}")
     merge.create_revisable(warehouse, distinct_readings(feed), timely)
@@ -66,23 +68,30 @@ def upsert_late_flares(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read().select(*READING_KEYS, *classes, "peak_flux", "duration", "revised")
 
 
-def star_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fact table, numbered without gaps in time order across all stations."""
-    return _saved(star.fact_table(_events_with_flares(spark, data_dir)), merge.FACT_TABLE)
+    return _saved(star.fact_table(_events_with_flares(spark, data_dir)), merge.FACT_TABLE, output)
 
 
-def star_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_time_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The calendar attributes of every fact row."""
-    return _saved(star.time_dimension(_events(spark, data_dir, ())), merge.TIME_DIMENSION)
+    return _saved(star.time_dimension(_events(spark, data_dir, ())), merge.TIME_DIMENSION, output)
 
 
-def star_wind_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_wind_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The speed, density, polarity and energy categories of every fact row."""
     events = _events(spark, data_dir, star.CATEGORIZED_MEASURES)
-    return _saved(star.wind_dimension(events), merge.WIND_DIMENSION)
+    return _saved(star.wind_dimension(events), merge.WIND_DIMENSION, output)
 
 
-def star_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Activity by year, season, class, speed and polarity, answered from the saved star tables."""
     events = _events_with_flares(spark, data_dir)
-    return star.activity_report(merge.save_star(events, Workspace.fresh(spark, "star")))
+    return star.activity_report(merge.save_star(events, Workspace.at(spark, output)))
+
+
+def export_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The four star tables exported as CSV, then read back from those copies and joined."""
+    workspace = Workspace.at(spark, output)
+    tables = merge.save_star(_events_with_flares(spark, data_dir), workspace)
+    return star.joined(merge.export_star(tables, workspace))

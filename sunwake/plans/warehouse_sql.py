@@ -107,3 +107,16 @@ SELECT year(ts)::int AS year, (month(ts) % 12 // 3)::int AS season, flare_class
     min(dst_index) AS min_dst, max(peak_flux) AS max_peak_flux
 FROM (SELECT *, {WIND_CATEGORIES} FROM ({FLARE_WAREHOUSE})) GROUP BY ALL
 """
+
+STAR_JOINED = f"""
+SELECT fact.*, times.* EXCLUDE (time_id, ts), winds.* EXCLUDE (sw_id, reading_id),
+    {CLASS_NAMES}[flare_class_encoded + 1] AS class_name,
+    ['None', 'Minimal', 'Low', 'Moderate', 'High', 'Extreme'][flare_class_encoded + 1]
+        AS severity_level,
+    ['Normal solar conditions', 'Background level', 'Minor flare', 'Small flare with minor effects',
+        'Medium flare with radio blackouts', 'Major flare with widespread impacts']
+        [flare_class_encoded + 1] AS description
+FROM ({STAR_FACTS}) fact
+JOIN ({STAR_TIMES}) times ON event_id = time_id
+JOIN ({STAR_WINDS}) winds ON event_id = sw_id
+"""

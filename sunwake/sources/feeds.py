@@ -9,6 +9,8 @@ from sunwake.schema import MEASURES, READING_SCHEMA, REPORT_SCHEMA, doubles
 
 READING_KEYS = ("reading_id", "station_id", "ts")
 READING_ORDER = ("ts", "reading_id")
+# A backlog is worked off in batches of about this many bytes of files.
+BATCH_BYTES = 10**10
 
 
 def readings_schema(measures: Sequence[str]) -> str:
@@ -27,11 +29,15 @@ def distinct_readings(feed: DataFrame, columns: Sequence[str] = MEASURES) -> Dat
     return timed_readings(feed, columns).distinct()
 
 
-def reading_stream(spark: SparkSession, inbox: str) -> DataFrame:
+def _stream(spark: SparkSession, inbox: str, schema: str, batch_bytes: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+
+
+def reading_stream(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a folder into which Parquet files of wind readings are delivered."""
-    return spark.readStream.schema(READING_SCHEMA).parquet(inbox)
+    return _stream(spark, inbox, READING_SCHEMA, batch_bytes)
 
 
-def report_stream(spark: SparkSession, inbox: str) -> DataFrame:
+def report_stream(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a folder into which Parquet files of flare reports are delivered."""
-    return spark.readStream.schema(REPORT_SCHEMA).parquet(inbox)
+    return _stream(spark, inbox, REPORT_SCHEMA, batch_bytes)

@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.errors import MissingInputError
 
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -41,13 +49,15 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without one."""
+    """The cluster's checkpoint folder. A local session without one gets its own until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="sunwake-")
+        files, location = _resolve(spark, folder)
+        files.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -136,12 +146,7 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def save_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files, each with a header."""
-    rows.write.mode("overwrite").options(
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    ).csv(path)
+def save_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a folder of CSV files, each with a header, and return the saved copy."""
+    rows.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+    return rows.sparkSession.read.options(**CSV_FORMAT).csv(path, rows.schema, mode="FAILFAST")

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from sunwake.functions.numbers import sql_double
 from sunwake.functions.times import time_from_day_of_year
-from sunwake.operators.reshape import broadcast_if_small, first_per_key, join_lookup
+from sunwake.operators.reshape import (
+    broadcast_if_small,
+    first_per_key,
+    join_lookup,
+    sorted_first_per_key,
+)
 from sunwake.schema import MEASURES
 from sunwake.sources.reports import warn_of
 from sunwake.sources.storage import save_table
@@ -133,8 +138,9 @@ def first_line_per_hour(observations: DataFrame) -> DataFrame:
 
 
 def wind_table(observations: DataFrame) -> DataFrame:
-    """One typed row per station and hour."""
-    return first_line_per_hour(observations).select(*HOUR_KEYS, *TIME_FIELDS, *MEASURES)
+    """One typed row per station and hour, in time order."""
+    hours = sorted_first_per_key(usable_lines(observations), ("ts", "station_id"), LINE_ORDER)
+    return hours.select(*HOUR_KEYS, *TIME_FIELDS, *MEASURES)
 
 
 def audit_files(observations: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from sunwake.operators.merging import (
     FLARE_HOUR_SCHEMA,
     attach_flares,
     combine_flare_hours,
+    flare_hours,
     on_whole_hours,
-    report_hours,
 )
-from sunwake.session import run_together
 from sunwake.sources.feeds import readings_schema, timed_readings
-from sunwake.sources.upserts import PartitionedTable
+from sunwake.sources.upserts import PartitionedTable, newest_by
 from sunwake.streaming.live_table import LiveTable
 
 WAREHOUSE_MEASURES = ("sw_speed", "bz_gse", "dst_index")
@@ -26,14 +25,11 @@ class LiveFlareHours(LiveTable):
     input_columns = REPORT_COLUMNS
 
     @property
-    def _hours(self) -> PartitionedTable:
-        return self._table("flare_hours", FLARE_HOUR_SCHEMA, time="hour_ts")
+    def result(self) -> PartitionedTable:
+        return self._table("flare_hours", FLARE_HOUR_SCHEMA, combine_flare_hours, time="hour_ts")
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
-        self._hours.upsert(change, report_hours(batch), combine_flare_hours)
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
+        self.result.upsert(change, lambda: flare_hours(batch))
 
 
 def readings_and_reports(readings: DataFrame, reports: DataFrame) -> DataFrame:
@@ -51,25 +47,21 @@ class LiveWarehouse(LiveTable):
     """
 
     @property
-    def _rows(self) -> PartitionedTable:
-        return self._table("warehouse", f"{readings_schema(WAREHOUSE_MEASURES)}, {FLARE_COLUMNS}")
+    def result(self) -> PartitionedTable:
+        schema = f"{readings_schema(WAREHOUSE_MEASURES)}, {FLARE_COLUMNS}"
+        return self._table("warehouse", schema, newest_by("reading_id"))
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
         readings = batch.where("reading IS NOT NULL").select("reading.*")
-        reports = batch.where("report IS NOT NULL").select("report.*")
-        hours = self._table("flare_hours", FLARE_HOUR_SCHEMA, time="hour_ts")
-        flaring, observed = run_together(
-            self.spark,
-            lambda: hours.upsert(change, report_hours(reports), combine_flare_hours),
-            lambda: self._rows.parts_of(readings),
-        )
-        touched = {*flaring, *observed}
-
-        def rejoin(stored: DataFrame) -> DataFrame:
-            known = stored.select(*readings.columns).union(readings).distinct()
-            return attach_flares(known, hours.read(touched))
-
-        self._rows.revise(change, touched, rejoin)
-
-    def read(self) -> DataFrame:
-        return self._rows.read()
+        reported = flare_hours(batch.where("report IS NOT NULL").select("report.*"))
+        hours = self._table("flare_hours", FLARE_HOUR_SCHEMA, combine_flare_hours, time="hour_ts")
+        hours.upsert(change, lambda: reported)
+
+        def new_and_revised() -> DataFrame:
+            flaring = reported.selectExpr("station_id", "hour_ts AS ts")
+            revised, observed = map(self.result.parts_of, (flaring, readings))
+            affected = self.result.read(revised).join(flaring, flaring.columns, "left_semi")
+            known = affected.select(*readings.columns).union(readings).distinct()
+            return attach_flares(known, hours.read([*revised, *observed]))
+
+        self.result.upsert(change, new_and_revised)

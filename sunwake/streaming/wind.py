@@ -9,9 +9,8 @@ from sunwake.operators.trends import TREND_MEASURES, daily_means, is_storm
 from sunwake.schema import MEASURES, doubles
 from sunwake.session import run_together
 from sunwake.sources.feeds import READING_KEYS, READING_ORDER, readings_schema, timed_readings
-from sunwake.sources.storage import materialize
 from sunwake.sources.text_lines import number_lines
-from sunwake.sources.upserts import PartitionedTable
+from sunwake.sources.upserts import PartitionedTable, newest_by
 from sunwake.sources.wind_files import (
     HOUR_KEYS,
     LINE_ORDER,
@@ -22,7 +21,10 @@ from sunwake.sources.wind_files import (
 from sunwake.streaming.live_table import LiveTable
 
 MONITORED_MEASURES = ("sw_speed", "proton_density", "bz_gse", "kp_index", "dst_index")
-STATION_PARTITIONS = 4
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return first_per_key(lines, HOUR_KEYS, LINE_ORDER)
 
 
 class LiveWindFiles(LiveTable):
@@ -33,9 +35,9 @@ class LiveWindFiles(LiveTable):
     """
 
     @property
-    def _hours(self) -> PartitionedTable:
+    def result(self) -> PartitionedTable:
         origin = "station_id bigint, ts timestamp_ntz, file_name string, line_no bigint"
-        return self._table("hours", f"{origin}, {doubles(MEASURES)}")
+        return self._table("hours", f"{origin}, {doubles(MEASURES)}", _first_lines)
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
         observations = number_lines(parse_observations(batch))
@@ -47,10 +49,7 @@ class LiveWindFiles(LiveTable):
 
     def _merge_lines(self, observations: DataFrame, change: str) -> None:
         arrived = usable_lines(observations).select(*HOUR_KEYS, *LINE_ORDER, *MEASURES)
-        self._hours.upsert(change, arrived, lambda rows: first_per_key(rows, HOUR_KEYS, LINE_ORDER))
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
+        self.result.upsert(change, lambda: _first_lines(arrived))
 
 
 def _latest_per_station(readings: DataFrame) -> DataFrame:
@@ -65,21 +64,18 @@ class LiveConditions(LiveTable):
     input_columns = (*READING_KEYS, *MONITORED_MEASURES)
 
     @property
-    def _stations(self) -> PartitionedTable:
+    def result(self) -> PartitionedTable:
         categories = ", ".join(f"{name} string" for name in CONDITION_CATEGORIES)
         schema = (
             "station_id bigint, reading_id bigint, ts timestamp_ntz, "
             f"{doubles(MONITORED_MEASURES)}, {categories}"
         )
-        bucket = F.pmod(F.hash("station_id"), STATION_PARTITIONS)
-        return PartitionedTable(self.spark, f"{self.folder}/stations", schema, bucket)
+        path, bucket = f"{self.folder}/stations", self.layout.part(F.lit(0))
+        return PartitionedTable(self.spark, path, schema, bucket, _latest_per_station)
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
-        arrived = materialize(_latest_per_station(timed_readings(batch, MONITORED_MEASURES)))
-        self._stations.upsert(change, arrived, _latest_per_station)
-
-    def read(self) -> DataFrame:
-        return self._stations.read()
+        arrived = timed_readings(batch, MONITORED_MEASURES)
+        self.result.upsert(change, lambda: _latest_per_station(arrived))
 
 
 class LiveStormWatch(LiveTable):
@@ -91,17 +87,23 @@ class LiveStormWatch(LiveTable):
     input_columns = (*READING_KEYS, *TREND_MEASURES)
 
     @property
-    def _days(self) -> PartitionedTable:
+    def result(self) -> PartitionedTable:
         means = doubles(f"{name}_daily" for name in TREND_MEASURES)
         schema = f"station_id bigint, day date, readings bigint, {means}, is_storm boolean"
-        return self._table("days", schema, time="day")
+        return self._table("days", schema, newest_by("station_id", "day"), time="day")
 
     def merge_batch(self, batch: DataFrame, change: str) -> None:
-        readings = self._table("readings", readings_schema(TREND_MEASURES))
-        touched = readings.upsert(change, timed_readings(batch, TREND_MEASURES), DataFrame.distinct)
-        days = daily_means(readings.read(touched)).withColumnRenamed("sample_count", "readings")
-        flagged = days.withColumn("is_storm", is_storm("dst_index_daily"))
-        self._days.revise(change, touched, lambda stored: flagged)
-
-    def read(self) -> DataFrame:
-        return self._days.read()
+        arrived, schema = timed_readings(batch, TREND_MEASURES), readings_schema(TREND_MEASURES)
+        readings = self._table("readings", schema, lambda rows: rows.drop("revision").distinct())
+        readings.upsert(change, arrived.distinct)
+
+        def revised_days() -> DataFrame:
+            touched = arrived.selectExpr("station_id", "date(ts) AS day").distinct()
+            return (
+                daily_means(readings.read(readings.parts_of(arrived)))
+                .join(touched, touched.columns, "left_semi")
+                .withColumnRenamed("sample_count", "readings")
+                .withColumn("is_storm", is_storm("dst_index_daily"))
+            )
+
+        self.result.upsert(change, revised_days)

@@ -19,6 +19,7 @@ STORY = ["A headline", prose(1, 90), "Short.", prose(2, 70), "The end."]
 BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{block}</p>" for block in STORY[1:])
 MENU = "".join(f"<li><a href='/{number}'>Topic {number}</a>" for number in range(8))
 REMARK = prose(3, 300)
+PIECES = "<p> </p> <div> </div> <article> <nav> <a href> <![x <!-- <script> &# &#9999999; <".split()
 LAYOUTS = {
     "elements": (
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}<aside>{REMARK}"
@@ -65,11 +66,8 @@ def test_the_threshold_is_the_best_split_in_two():
     assert cluster_threshold(values[::-1]) == values[1 + np.argmin(errors)]
 
 
-PIECES = "<p> </p> <div> </div> <article> <nav> <a href> <![x <!-- <script> &# &#99999999; < a".split()
-
-
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*PIECES, " ", "\n", "&#" + "9" * 5000 + ";"])).map("".join))
+@given(st.lists(st.sampled_from([*PIECES, "a", " ", "\n", "&#" + "9" * 5000 + ";"])).map("".join))
 def test_broken_markup_gives_trimmed_lines(source):
     assert all(line and line == " ".join(line.split()) for line in main_text(source).splitlines())
 
@@ -89,5 +87,6 @@ def test_odd_rows_and_empty_tables(spark):
     sources = [None, "", "<nav>Menu</nav>", "plain", "plain", long_page]
     pages = small_table(spark, ((None, source) for source in sources), "page_id long, html string")
     rows = extract_main_text(pages.withColumn("Text", F.lit(1))).collect()
-    assert [row.text for row in rows] == ["", "", "", "plain", "plain", "\n".join(["word"] * 50_000)]
+    long_text = "\n".join(["word"] * 50_000)
+    assert [row.text for row in rows] == ["", "", "", "plain", "plain", long_text]
     assert extract_main_text(pages.limit(0)).count() == 0

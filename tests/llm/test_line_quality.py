@@ -66,8 +66,8 @@ def test_the_verdict_agrees_with_the_labels(spark, sample_dir):
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     rows = clean_lines(odd_documents).collect()
     assert len(rows) == odd_documents.count() and {row.size for row in rows} == {"extra"}
-    empty = {(row.n_words, row.lost_share, row.clean_text, row.kept) for row in rows if not row.text}
-    assert empty == {(0, 0, "", False)}
+    for row in (row for row in rows if not row.text):
+        assert (row.n_words, row.lost_share, row.clean_text, row.kept) == (0, 0, "", False)
     assert [row.kept for row in rows if row.doc_id in (4, 7)] == [True] * 4
     assert clean_lines(no_documents).count() == 0
 

@@ -38,14 +38,14 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 
 
 @pytest.mark.parametrize(
-    ("share", "targets"), [(1, [30, 360, 610, 0]), (0.01, [2.5, 1, 0.5, 0]), (9, [30, 360, 2610, 0])]
+    ("share", "targets"),
+    [(1, [30, 360, 610, 0]), (0.008, [5, 2, 1, 0]), (9, [30, 360, 2610, 0])],
 )
 def test_the_excess_of_a_full_source_is_shared_again(spark, share, targets):
     rows = [("a", 10, 5.0), ("b", 120, 2.0), ("c", 870, 1.0), ("d", 0, 12.0)]
     sources = small_table(spark, rows, "source string, source_size long, weight double")
     found = source_targets(sources, Mixture(total_share=share)).orderBy("source").collect()
-    scale = min(1000 * share, 3000) / sum(targets)
-    assert [row.target for row in found] == pytest.approx([scale * each for each in targets])
+    assert [row.target for row in found] == pytest.approx(targets)
 
 
 def test_a_deep_tree_meets_the_targets_and_reruns_agree(spark):

@@ -1,8 +1,14 @@
 """The plans keep the shape that lets them scale."""
 
+import re
+
 import pytest
 
+from sunwake.operators import reshape, series, star
 from sunwake.plans import classification, cleaning, features, olap, regimes
+from sunwake.plans.inputs import reading_feed
+from sunwake.sources.storage import materialize, read_input
+from sunwake.sources.wind_files import parse_observations, wind_table
 
 SHUFFLES = {
     features.engineer_all_features: 1,
@@ -36,3 +42,37 @@ def test_a_drill_down_pushes_its_filters_and_reads_two_columns(plan_of):
     plan = plan_of(olap.flare_drilldown_year)
     assert "GreaterThanOrEqual(ts,2015-01-01T00:00)" in plan
     assert "ReadSchema: struct<ts:timestamp_ntz,flare_class_encoded:int>" in plan
+
+
+@pytest.fixture
+def final_plan(capsys):
+    def run_and_explain(rows):
+        rows.collect()
+        rows.explain()
+        plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return re.sub("ReusedExchange.*", "ReusedExchange", plan)
+
+    return run_and_explain
+
+
+def test_block_summaries_reuse_the_shuffle_of_the_rows(spark, sample_dir, final_plan, monkeypatch):
+    monkeypatch.setattr(series, "MIN_BLOCK_ROWS", 200)
+    numbered = star.number_events(reading_feed(spark, sample_dir).dropna(), "reading_id", True)
+    for rows in (cleaning.interpolate_indices(spark, sample_dir), numbered):
+        plan = final_plan(rows)
+        assert plan.count("FileScan") == plan.count("REPARTITION_BY_COL") == 1
+        assert "ReusedExchange" in plan
+
+
+def test_loading_removes_repeats_and_sorts_in_one_shuffle(spark, sample_dir, final_plan):
+    lines = materialize(parse_observations(read_input(spark, sample_dir, "wind_lines")))
+    plan = final_plan(wind_table(lines))
+    assert re.findall(r"Exchange (\w+)\([^)]*\bts#", plan) == ["rangepartitioning"]
+
+
+def test_a_hot_key_shrinks_before_it_is_sorted(spark, final_plan, monkeypatch):
+    monkeypatch.setattr(reshape, "HOT_KEY_ROWS", 100)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 5, id div 2) AS key", "-id AS line")
+    firsts = reshape.sorted_first_per_key(rows, ["key"], ["line"])
+    assert "partial_min" in final_plan(firsts)
+    assert firsts.collect() == sorted(rows.groupBy("key").min("line").collect())

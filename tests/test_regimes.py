@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from sunwake.errors import MissingInputError
+from sunwake.learning import kmeans
 from sunwake.learning.regimes import REGIME_FEATURES, REGIME_NAMES, RegimeModel, RegimeSpace
 from sunwake.plans import regimes
+from sunwake.plans.inputs import SAMPLE_ID, archive
 from sunwake.plans.regimes_sql import STANDARDIZED_FEATURES
 from tests.comparison import run_sql
 
@@ -81,6 +83,22 @@ def test_the_sweep_scores_each_count_truly(spark, data_dir, points):
     assert all(sweep.inertia[k] <= 1.05 * least_inertia(points, k) for k in (2, 6, 10))
 
 
+def test_ten_starts_per_count_come_to_rest_on_all_rows(spark, data_dir, points, monkeypatch):
+    refine, finished = kmeans.refine, []
+
+    def recording(blocks, starts, settings):
+        finished.append(refine(blocks, starts, settings))
+        return finished[-1]
+
+    monkeypatch.setattr(kmeans, "refine", recording)
+    RegimeSpace.of(archive(spark, data_dir), SAMPLE_ID).sweep([3, 6])
+    assert [len(fit.centers) for fit in finished[0]] == [3] * 10 + [6] * 10
+    for centers, sizes in finished[0]:
+        labels = squared_gaps(points, centers).argmin(axis=1)
+        means = [points[labels == cluster].mean(axis=0) for cluster in range(len(centers))]
+        assert sizes.sum() == len(points) and ((means - centers) ** 2).sum() < 1e-3
+
+
 def test_discovered_regimes_label_and_name_every_sample(spark, awkward_dir):
     found = to_pandas(regimes.discover_wind_regimes(spark, awkward_dir), "sample_id")
     (k,) = found.k.unique()

@@ -11,8 +11,9 @@ from sunwake.errors import MissingInputError
 from sunwake.learning import blocks
 from sunwake.operators import reshape
 from sunwake.operators.reshape import broadcast_if_small, small_table
-from sunwake.sources import storage, upserts
-from sunwake.sources.upserts import PartitionedTable, days_per_partition
+from sunwake.sources import layout, storage, upserts
+from sunwake.sources.layout import days_per_partition
+from sunwake.sources.upserts import PartitionedTable
 
 SCHEMA = "key int, total bigint"
 
@@ -23,7 +24,7 @@ def add_up(rows):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "totals"), SCHEMA, F.expr("int(key div 10)"))
+    table = PartitionedTable(spark, str(tmp_path / "totals"), SCHEMA, F.expr("key div 10"), add_up)
     table.create(small_table(spark, [(1, 5), (2, 7), (11, 1)], SCHEMA))
     return table
 
@@ -72,38 +73,68 @@ def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch):
     assert broadcast_if_small(large) is large
 
 
-def test_a_change_applies_once_and_spares_other_partitions(spark, totals):
+@pytest.mark.parametrize("changes_per_compaction", [1, 2, 9])
+def test_a_change_applies_once_and_spares_other_partitions(
+    spark, totals, monkeypatch, changes_per_compaction
+):
+    monkeypatch.setattr(upserts, "MAX_PENDING_CHANGES", changes_per_compaction)
     untouched = sorted(Path(totals.path, "part=1").iterdir())
     news = small_table(spark, [(1, 10), (25, 3)], SCHEMA)
-    for change in ("first", "first", "second", "first"):
-        assert sorted(totals.upsert(change, news, add_up)) == [0, 2]
-    assert dict(totals.read().collect()) == {1: 25, 2: 7, 11: 1, 25: 6}
+    for change in ("first", "first", "second", "first", "third", "second"):
+        totals.upsert(change, lambda: news)
+    expected = [(1, 35), (2, 7), (11, 1), (25, 9)]
+    assert sorted(totals.read().collect()) == expected
+    assert totals.read([2, 5]).collect() == [(25, 9)]
+    totals.compact()
     assert sorted(Path(totals.path, "part=1").iterdir()) == untouched
-    assert spark.read.parquet(totals.path).count() == 4
+    assert sorted(spark.read.parquet(totals.path).drop("part").collect()) == expected
+
+
+def test_a_change_writes_only_its_own_rows(spark, totals):
+    before = set(Path(totals.path).rglob("*.parquet"))
+    totals.upsert("first", lambda: small_table(spark, [(1, 10)], SCHEMA))
+    after = set(Path(totals.path).rglob("*.parquet"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).collect() == [(1, 10)]
 
 
 @pytest.mark.parametrize(("next_change", "total"), [("first", 15), ("second", 25)])
 def test_a_stop_while_publishing_loses_nothing(spark, totals, monkeypatch, next_change, total):
-    def stop_midway(table, folder, change):
+    def stop_midway(table, folder):
         storage.save_table(small_table(spark, [], SCHEMA), f"{table.path}/part=0")
         raise ConnectionError("stopped with the old partition gone")
 
     news = small_table(spark, [(1, 10)], SCHEMA)
+    totals.upsert("first", lambda: news)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(PartitionedTable, "_publish", stop_midway)
-        totals.upsert("first", news, add_up)
-    totals.upsert(next_change, news, add_up)
+        totals.compact()
+    totals.upsert(next_change, lambda: news)
     assert dict(totals.read().collect()) == {1: total, 2: 7, 11: 1}
 
 
+def test_a_change_that_was_written_but_not_marked_does_not_count(spark, totals, monkeypatch):
+    def stop(spark, path):
+        raise ConnectionError("stopped before the mark")
+
+    news = small_table(spark, [(1, 10)], SCHEMA)
+    totals.upsert("first", lambda: news)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(upserts, "touch", stop)
+        totals.upsert("second", lambda: news)
+    totals.upsert("empty", lambda: news.limit(0))
+    assert dict(totals.read().collect())[1] == 15
+    totals.upsert("second", lambda: news)
+    assert dict(totals.read().collect())[1] == 25
+
+
 def test_a_change_name_cannot_leave_the_table(totals):
     with pytest.raises(ValueError, match="Name a change"):
-        totals.revise("../elsewhere", [0], add_up)
+        totals.upsert("../elsewhere", totals.read)
 
 
 def test_denser_data_gets_shorter_partitions(spark, monkeypatch):
     days = [(datetime(2020, 1, 1) + timedelta(days=day),) for day in range(100)]
     rows = small_table(spark, days * 2, "ts timestamp_ntz")
-    assert days_per_partition(rows, "ts") == upserts.MAX_PARTITION_DAYS
-    monkeypatch.setattr(upserts, "PARTITION_ROWS", 20)
+    assert days_per_partition(rows, "ts") == layout.MAX_PARTITION_DAYS
+    monkeypatch.setattr(layout, "PARTITION_ROWS", 20)
     assert days_per_partition(rows, "ts") == 10

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sunwake.cli import main
+from sunwake.errors import LayoutError
 from sunwake.jobs.merge import create_revisable, merge, merge_late_reports, revisable_warehouse
 from sunwake.learning.classifier import TrainingSet
 from sunwake.learning.forest import ForestSettings
@@ -79,6 +80,43 @@ def test_a_repeated_batch_adds_no_duration_twice(spark, awkward_dir, tmp_path, m
     assert_same_rows(table.read(), flare_hours(reports))
 
 
+def test_a_restart_keeps_the_layout_and_refuses_another(spark, awkward_dir, tmp_path, caplog):
+    reports, output = report_feed(spark, awkward_dir), str(tmp_path / "live")
+
+    def follow(half, *options):
+        inbox = deliver(reports.where(half), tmp_path / "inbox")
+        return main(["follow", "flare-hours", f"--reports={inbox}", f"--output={output}", *options])
+
+    assert follow("report_id % 2 = 0", "--partition-days=30", "--compact") == 0
+    assert follow("report_id % 2 = 1", "--partition-days=7") == 1
+    assert "is stored with Layout(days=30" in caplog.text
+    assert follow("false", "--compact") == 0
+    stored = spark.read.parquet(f"{output}/flare_hours").drop("part")
+    assert_same_rows(stored, flare_hours(reports))
+
+
+def test_one_late_row_leaves_other_station_buckets_untouched(spark, awkward_dir, tmp_path):
+    reports, table = report_feed(spark, awkward_dir), LiveFlareHours(spark, str(tmp_path), 10_000)
+    late = reports.where("start_time IS NOT NULL").orderBy("report_id").limit(1)
+    files = []
+    for number, batch in enumerate((reports, late)):
+        table.merge_batch(batch, f"batch-{number}")
+        table.result.compact()
+        files.append(set(Path(table.result.path).glob("part=*/*.parquet")))
+    assert len(files[0]) > 1 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
+    assert_same_rows(table.read(), flare_hours(reports.union(late)))
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward_dir, tmp_path):
+    reports, table = report_feed(spark, awkward_dir), LiveFlareHours(spark, str(tmp_path / "live"))
+    for third in range(3):
+        inbox = deliver(reports.where(f"report_id % 3 = {third}"), tmp_path / "inbox")
+    stream = table.follow(report_stream(spark, inbox, batch_bytes=1))
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 2
+    assert_same_rows(table.read(), flare_hours(reports))
+
+
 def test_the_warehouse_is_right_whichever_side_comes_first(spark, awkward_dir, tmp_path):
     feed, reports = reading_feed(spark, awkward_dir), report_feed(spark, awkward_dir)
     output = str(tmp_path / "live")
@@ -121,8 +159,8 @@ def test_a_late_reading_revises_only_the_features_that_reach_it(spark, tmp_path)
     for delivery in (timely, late):
         inbox = deliver(delivery, tmp_path / "inbox")
         table.follow(reading_stream(spark, inbox)).awaitTermination()
-        files.append(set(Path(table.folder, "results").glob("part=*/*.parquet")))
-    assert len({file.parent for file in files[1] - files[0]}) == 3
+        files.append(set(Path(table.folder, "results").rglob("*.parquet")))
+    assert files[0] < files[1] and spark.read.parquet(*map(str, files[1] - files[0])).count() == 25
     everything = distinct_readings(timely.union(late))
     assert_same_rows(table.read(), add_features(everything, READING_ORDER, keep=READING_KEYS))
 
@@ -145,6 +183,9 @@ def test_merging_a_late_delivery_again_changes_nothing(spark, awkward_dir, works
     create_revisable(warehouse, feed, reports.where("report_id < 300"))
     merge_late_reports(warehouse, reports.where("report_id >= 300"), "march")
     once = warehouse.read().toArrow()
+    with pytest.raises(LayoutError):
+        revisable_warehouse(workspace, partition_days=7)
+    warehouse = revisable_warehouse(workspace)
     merge_late_reports(warehouse, reports.where("report_id >= 300"), "march")
     assert_same_rows(warehouse.read(), once)
     assert_same_rows(once.drop(["previous_class_encoded", "revised"]), merge(feed, reports))
