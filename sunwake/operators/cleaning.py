@@ -62,8 +62,14 @@ def fill_gaps(
     carried, steps = measures["forward_filled"], range(1, max_carried + 1)
     latest = {name: F.coalesce(name, *(earlier(name, step) for step in steps)) for name in carried}
     gaps = readings.withColumns({rule: null_count(names) for rule, names in measures.items()})
-    reach = max_carried if carried else 0
-    series = Series.of(gaps, "station_id", order, reach=reach, drop_copies=drop_copies)
+    series = Series.of(
+        gaps,
+        "station_id",
+        order,
+        reach=max_carried if carried else 0,
+        drop_copies=drop_copies,
+        read_twice=bool(measures["interpolated"]),
+    )
     filled = series.trailing(carried, steps, latest).interpolated(measures["interpolated"]).rows
     return filled.fillna(0.0, measures["zero_filled"]).withColumns(
         {rule: F.col(rule) - null_count(names) for rule, names in measures.items()}

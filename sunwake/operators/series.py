@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from sunwake.operators.reshape import computed
 from sunwake.operators.rolling import RollingStatistic, append_rolling
 from sunwake.schema import doubles
 
@@ -48,6 +49,8 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: bool
+    # The same rows before their shuffle, unless copies are dropped after it.
+    unshuffled: DataFrame | None
 
     @classmethod
     def of(
@@ -58,22 +61,25 @@ class Series:
         *,
         reach: int = 0,
         drop_copies: bool = False,
+        read_twice: bool = False,
         block_rows: int | None = None,
     ) -> Series:
         """Lay out one series per value of ``key``, or a single series if it is None.
 
         ``order`` must be non-null and tell all rows of a series apart. With ``drop_copies``, rows
         that tie on it are taken as redeliveries and kept once, without a shuffle of their own.
-        ``reach`` is how many earlier rows ``trailing`` and ``rolling`` may look at.
+        ``reach`` is how many earlier rows ``trailing`` and ``rolling`` may look at. ``read_twice``
+        lets block summaries reuse the shuffle, which then carries every column of ``rows``.
         """
         keys = (key,) if key else ()
         sort_keys = rows.select(*keys, *order)
         marks, has_hot_copies = _choose_marks(sort_keys, keys, reach, block_rows)
         if drop_copies and has_hot_copies:
             rows, drop_copies = rows.distinct(), False
-        series = cls(_place(rows, sort_keys.schema, key, marks), keys, tuple(order), bool(marks))
-        blocked = series.blocked.repartition(*series._block_id)
-        if series.is_cut:
+        placed = _place(rows, sort_keys.schema, key, marks)
+        series = cls(placed, keys, tuple(order), bool(marks), None if drop_copies else placed)
+        blocked = placed.repartition(*series._block_id)
+        if series.is_cut and read_twice:
             blocked = _shared(blocked)
         if drop_copies:
             is_first = F.rank().over(series._window) == F.row_number().over(series._window)
@@ -126,17 +132,24 @@ class Series:
         return self.running_totals({name: "1L"})
 
     def running_totals(self, amounts: Mapping[str, str]) -> Series:
-        """Add, under each name, the sum of a non-null integer expression up to the current row."""
+        """Add, under each name, the sum of a non-null integer expression up to the current row.
+
+        The expressions use the columns given to ``of``, so blocks are summed before their shuffle.
+        """
         so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
         sums = {name: F.expr(f"sum(if({_BORROWED}, 0, {each}))") for name, each in amounts.items()}
         totals = self.blocked.withColumns({name: sums[name].over(so_far) for name in sums})
-        if self.is_cut:
-            before = {f"_before_{name}": F.sum(name).over(self._other_blocks()) for name in sums}
-            per_block = self._cut_blocks(self.blocked, *(sums[name].alias(name) for name in sums))
-            shifted = {name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in sums}
-            joined = self._with_block_values(totals, per_block, before)
-            totals = joined.withColumns(shifted).select(*totals.columns)
-        return replace(self, blocked=totals)
+        if not self.is_cut:
+            return replace(self, blocked=totals)
+        named_sums = [each.alias(name) for name, each in sums.items()]
+        before = {name: F.sum(name).over(self._other_blocks()) for name in sums}
+        if self.unshuffled is None:
+            starts = self._cut_blocks(self.blocked, *named_sums).withColumns(before)
+        else:
+            starts = computed(self._cut_blocks(self.unshuffled, *named_sums).withColumns(before))
+        joined = self._with_block_values(totals, starts, {"_before": F.struct(*sums)})
+        shifted = {name: F.col(name) + F.zeroifnull(f"_before.{name}") for name in sums}
+        return replace(self, blocked=joined.withColumns(shifted).select(*totals.columns))
 
     def _cut_blocks(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per block of a cut series. There are at most about ``MAX_BLOCKS``."""

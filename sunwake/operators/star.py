@@ -39,7 +39,8 @@ class Star(NamedTuple):
 
 def number_events(rows: DataFrame, tie_break: str, drop_copies: bool = False) -> DataFrame:
     """Add an ``event_id`` from 1 without gaps, in time order across all stations."""
-    series = Series.of(rows, None, ("ts", tie_break), drop_copies=drop_copies)
+    order = ("ts", tie_break)
+    series = Series.of(rows, None, order, drop_copies=drop_copies, read_twice=drop_copies)
     return series.numbered("event_id").rows
 
 

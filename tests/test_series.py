@@ -67,6 +67,12 @@ def test_windows_and_positions_do_not_depend_on_the_cuts(spark, frame, key, bloc
     assert_equal_by_id(series, expected)
 
 
+def test_running_totals_cross_the_cuts_without_counting_lent_rows(spark, frame):
+    series = Series.of(to_spark(spark, frame), "station", ORDER, reach=6, block_rows=60)
+    expected = frame.assign(total=frame.groupby("station").id.cumsum())
+    assert_equal_by_id(series.running_totals({"total": "id"}), expected)
+
+
 @pytest.mark.parametrize("block_rows", [1, 60, 5000])
 def test_interpolation_bridges_gaps_of_many_blocks(spark, frame, block_rows):
     filled = frame.groupby("station").x.transform(lambda x: x.interpolate(limit_direction="both"))
