@@ -59,7 +59,7 @@ def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys
     output = str(tmp_path / "storms")
     assert main(["query", "storm_days", "--tables", awkward_dir, "--output", output]) == 0
     assert "mean_dst" in capsys.readouterr().out
-    assert_matches_sql(spark.read.parquet(output), STORM_DAYS, awkward_dir)
+    assert_matches_sql(spark.read.parquet(f"{output}/tables/storm_days"), STORM_DAYS, awkward_dir)
     assert main(["query", "storm_days", "--tables", str(tmp_path)]) == 1
 
 
