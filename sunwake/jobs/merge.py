@@ -29,6 +29,7 @@ TIME_DIMENSION = "star_time"
 WIND_DIMENSION = "star_wind"
 CLASS_DIMENSION = "star_flare_class"
 STAR_TABLES = (FACT_TABLE, TIME_DIMENSION, WIND_DIMENSION, CLASS_DIMENSION)
+REVISABLE = "revisable_warehouse"
 
 
 def merge(readings: DataFrame, reports: DataFrame | None) -> DataFrame:
@@ -122,7 +123,7 @@ def revisable_warehouse(
     """
     revisions = "previous_class_encoded int, revised boolean"
     schema = f"{readings_schema(MEASURES)}, {FLARE_COLUMNS}, {revisions}"
-    spark, folder = workspace.spark, workspace.table("revisable_warehouse")
+    spark, folder = workspace.spark, workspace.table(REVISABLE)
     layout = Layout.of_folder(spark, folder, partition_days, station_buckets)
     part = layout.part(layout.period("ts"))
     return PartitionedTable(spark, f"{folder}/rows", schema, part, newest_by("reading_id"))

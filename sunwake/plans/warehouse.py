@@ -13,7 +13,7 @@ from sunwake.plans.inputs import reading_feed, report_feed
 from sunwake.schema import LABEL
 from sunwake.sources.feeds import READING_KEYS, distinct_readings, timed_readings
 from sunwake.sources.layout import days_per_partition
-from sunwake.sources.storage import save_table
+from sunwake.sources.storage import exists, save_table
 
 IS_LATE_REPORT = "received_at > start_time + INTERVAL 2 HOURS"
 
@@ -60,7 +60,9 @@ def upsert_late_flares(spark: SparkSession, data_dir: str, output: str | None =
     """A warehouse saved from the timely reports, after those over two hours late are merged in."""
     feed, reports = reading_feed(spark, data_dir), report_feed(spark, data_dir)
     workspace = Workspace.at(spark, output)
-    warehouse = merge.revisable_warehouse(workspace, days_per_partition(feed, "ts"))
+    has_layout = exists(spark, workspace.table(merge.REVISABLE))
+    days = None if has_layout else days_per_partition(feed, "ts")
+    warehouse = merge.revisable_warehouse(workspace, days)
     timely = reports.where(f"NOT {IS_LATE_REPORT}")
     merge.create_revisable(warehouse, distinct_readings(feed), timely)
     merge.merge_late_reports(warehouse, reports.where(IS_LATE_REPORT), "late-reports")

@@ -6,6 +6,7 @@ import pytest
 
 from sunwake.cli import main
 from sunwake.jobs.explore import explore
+from sunwake.jobs.merge import revisable_warehouse
 from sunwake.jobs.mine import mine_rules
 from sunwake.operators.features import add_features
 from sunwake.operators.reshape import small_table
@@ -15,7 +16,8 @@ from sunwake.plans.exploration_sql import STORM_DAYS
 from sunwake.plans.forecasts import live_risk_bands
 from sunwake.plans.inputs import SAMPLE_KEYS, SAMPLE_ORDER, archive, reading_feed
 from sunwake.schema import LABEL, doubles
-from sunwake.sources.feeds import readings_schema
+from sunwake.sources.feeds import distinct_readings, readings_schema
+from sunwake.sources.storage import read_input
 from tests.comparison import assert_matches_sql
 
 NOW = datetime(2020, 1, 1, 12)
@@ -63,6 +65,28 @@ def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys
     assert main(["query", "storm_days", "--tables", str(tmp_path)]) == 1
 
 
+def test_a_second_query_replaces_what_the_first_one_saved(spark, awkward_dir, workspace, tmp_path):
+    for name in ("wind_readings", "flare_reports"):
+        few = read_input(spark, awkward_dir, name).where("station_id != 1")
+        few.write.parquet(str(tmp_path / f"{name}.parquet"))
+    sizes = []
+    for tables in (awkward_dir, str(tmp_path)):
+        command = ["query", "upsert_late_flares", f"--tables={tables}"]
+        assert main([*command, f"--output={workspace.root}"]) == 0
+        sizes.append(distinct_readings(reading_feed(spark, tables)).count())
+        assert revisable_warehouse(workspace).read().count() == sizes[-1]
+    assert sizes[0] > sizes[1] == workspace.read("upsert_late_flares").count()
+
+
+def test_a_long_report_is_previewed_in_the_log_and_saved_whole(spark, workspace, caplog):
+    caplog.set_level("INFO", "sunwake")
+    workspace.report("squares", spark.range(100).selectExpr("id * id AS square"))
+    title, header, *shown = caplog.messages[-1].split()
+    squares = [str(number**2) for number in range(100)]
+    assert (title, header, shown) == ("squares", "square", [*squares[:20], "...", *squares[-20:]])
+    assert spark.read.csv(f"{workspace.root}/reports/squares", header=True).count() == 100
+
+
 def test_risk_is_the_worse_of_flare_history_and_storm_scale(spark):
     history = [(13.0, 650.0, 1.0, 0.0, 4)] * 45 + [(3.0, 350.0, 1.0, 0.0, 0)] * 45
     archived = small_table(spark, history, f"{doubles(RISK_MEASURES)}, {LABEL} int")
