@@ -1,34 +1,80 @@
 """The whole run from made-up raw files, through the command line."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from sunwake.cli import main
+from sunwake.jobs.merge import STAR_TABLES
 from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import Run, run_steps
-from sunwake.jobs.workspace import CLEANED_WIND, MERGED, WAREHOUSE, Workspace
+from sunwake.jobs.workspace import CLEANED_WIND, LOADED_WIND, MERGED, WAREHOUSE, Workspace
 from sunwake.learning.classifier import FlareClassifier
 from sunwake.learning.regimes import RegimeModel
 from sunwake.operators.features import ALL_FEATURES
 from sunwake.operators.olap import in_year
+from sunwake.sources.storage import CSV_FORMAT
 from tests.awkward_tables import wind_line, write_files
 from tests.comparison import assert_same_rows
 
 HOURS = 240
+_RANDOM = random.Random(1)
+SPEEDS = np.array([_RANDOM.randrange(300, 600) for _ in range(HOURS)])
+FIELDS = [_RANDOM.randrange(-9, 9) for _ in range(HOURS)]
+FLARING = (SPEEDS > 500) & (np.arange(HOURS) >= 24)
+FLARES = FLARING.sum()
+LOWEST, HIGHEST = np.quantile(SPEEDS, [0.01, 0.99])
+CLIPPED = SPEEDS.clip(LOWEST, HIGHEST)
+TRIMMED = CLIPPED[CLIPPED == CLIPPED.clip(*np.quantile(CLIPPED, [0.01, 0.99]))]
+
+# For each report: a filter that leaves one row, and some of that row's values.
+SPEED = "feature == 'sw_speed'"
+REPORTED = {
+    "wind_coverage": (SPEED, {"row_count": HOURS, "missing_count": 0}),
+    "missing_and_filled": ("feature == 'temperature'", {"missing_before": 8, "filled": 6}),
+    "clipped_values": (SPEED, {"lower_bound": LOWEST, "above_count": (SPEEDS > HIGHEST).sum()}),
+    "physical_ranges": (SPEED, {"valid_count": HOURS, "below_min": 0}),
+    "cleaning_totals": ("rows_before > 0", {"rows_after": HOURS, "missing_cells": 2}),
+    "flares_by_letter": ("letter == 'M'", {"flares": FLARES}),
+    "flares_per_year": ("year > 0", {"year": 2015, "flare_count": FLARES}),
+    "flares_by_class_and_year": ("flare_class == 'M'", {"y2014": 0, "y2015": FLARES}),
+    "flare_class_shares": ("flare_class == 'M'", {"pct_of_all": 100 * FLARING.mean()}),
+    "warehouse_totals": ("readings > 0", {"readings": HOURS, "quiet_readings": HOURS - FLARES}),
+    "olap_answers": ("operation == 'drilldown'", {"row_count": HOURS - 24, "flare_count": FLARES}),
+    "summary": (SPEED, {"mean": CLIPPED.mean(), "p25": np.quantile(CLIPPED, 0.25)}),
+    "skewed_columns": ("feature == 'month'", {"mean": 2.1, "skewness": 8 / 3}),
+    "correlations": (
+        "feature_a == 'sw_speed' and feature_b == 'flare_class_encoded'",
+        {"correlation": np.corrcoef(CLIPPED, FLARING)[0, 1]},
+    ),
+    "trimmed_centers": (SPEED, {"kept_count": len(TRIMMED), "trimmed_mean": TRIMMED.mean()}),
+    "histograms": (f"{SPEED} and bin == 7", {"value_count": np.histogram(TRIMMED, 50)[0][7]}),
+    "boxes_by_flare_class": (
+        f"{SPEED} and flare_class_encoded == 4",
+        {"value_count": FLARES, "median": np.median(CLIPPED[FLARING])},
+    ),
+    "class_scores": (
+        "model == 'random_forest' and class_label == '4'",
+        {"support": round(FLARES / 5)},
+    ),
+    "top_flare_rules": ("position == 1", {"consequents_str": "Flare_Event=Flare_MX"}),
+}
 
 
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
     """A run over ten days around a new year, in which every hour of fast wind has an M flare."""
-    root, rng = tmp_path_factory.mktemp("run"), random.Random(1)
-    speeds = [rng.randrange(300, 600) for _ in range(HOURS)]
+    root = tmp_path_factory.mktemp("run")
+    temperatures = ["9999999" if 100 <= hour < 108 else 1 for hour in range(HOURS)]
     wind = [
-        wind_line(2015, 1, hour - 24, sw_speed=speed, bz_gse=rng.randrange(-9, 9))
-        for hour, speed in enumerate(speeds)
+        wind_line(2015, 1, hour - 24, sw_speed=speed, bz_gse=field, temperature=temperature)
+        for hour, (speed, field, temperature) in enumerate(zip(SPEEDS, FIELDS, temperatures))
     ]
-    fast = (divmod(hour, 24) for hour, speed in enumerate(speeds) if speed > 500 and hour >= 24)
+    fast = (divmod(hour, 24) for hour in np.flatnonzero(FLARING))
     flares = ["time,class", *(f"2015-01-{day:02} {hour:02}:10,M1" for day, hour in fast)]
     run = Run(
         Workspace(spark, str(root / "output")),
@@ -41,8 +87,13 @@ def finished(spark, tmp_path_factory):
 
 
 def read_report(run, title):
-    path = f"{run.workspace.root}/reports/{title}"
-    return run.workspace.spark.read.csv(path, header=True, inferSchema=True)
+    (path,) = Path(run.workspace.root, "reports", title).glob("*.csv")
+    return pd.read_csv(path)
+
+
+def copy_table(name, source, workspace):
+    source.workspace.read(name).write.parquet(workspace.table(name))
+    return Run(workspace)
 
 
 def test_a_run_saves_the_warehouse_and_its_star(finished):
@@ -53,13 +104,83 @@ def test_a_run_saves_the_warehouse_and_its_star(finished):
 
 
 def test_a_run_finds_the_planted_pattern(finished):
-    rules = read_report(finished, "flare_rules").select("antecedents_str", "consequents_str")
-    assert ("WindSpeed=Fast", "Flare_Event=Flare_MX") in rules.collect()
-    assert read_report(finished, "flare_correlations").first().feature == "sw_speed"
-    accuracies = [row.accuracy for row in read_report(finished, "model_comparison").collect()]
+    rules = read_report(finished, "flare_rules")[["antecedents_str", "consequents_str"]]
+    assert ("WindSpeed=Fast", "Flare_Event=Flare_MX") in rules.itertuples(index=False)
+    assert read_report(finished, "flare_correlations").feature[0] == "sw_speed"
+    accuracies = read_report(finished, "model_comparison").accuracy
     assert len(accuracies) == 2 and min(accuracies) > 0.85
 
 
+@pytest.mark.parametrize("title", REPORTED)
+def test_a_saved_report_holds_the_true_values(finished, title):
+    choice, expected = REPORTED[title]
+    (row,) = read_report(finished, title).query(choice)[list(expected)].to_dict("records")
+    assert row == pytest.approx(expected)
+
+
+def test_the_saved_density_and_trends_follow_the_speeds(finished):
+    curve = read_report(finished, "density_curves").query(SPEED).sort_values("x")
+    assert np.trapezoid(curve.density * curve.x, curve.x) == pytest.approx(TRIMMED.mean(), rel=1e-3)
+    days = finished.workspace.read("daily_trends").orderBy("day").toArrow()
+    np.testing.assert_allclose(days["sw_speed_daily"], CLIPPED.reshape(-1, 24).mean(axis=1))
+    assert finished.workspace.read("major_flares").count() == FLARES
+    assert finished.workspace.read("storm_days").isEmpty()
+
+
+def test_the_reports_on_models_and_rules_agree_with_each_other(finished):
+    cells = read_report(finished, "confusion_matrices")
+    hits = cells.query("true_class == predicted_class").groupby("model").pair_count.sum()
+    accuracies = read_report(finished, "model_comparison").set_index("model").accuracy
+    assert (hits / (HOURS / 5)).to_dict() == pytest.approx(accuracies.to_dict())
+    leading = read_report(finished, "feature_importances").query("position == 1").feature
+    assert len(leading) == 2 and set(leading) <= {"sw_speed", "solar_wind_energy"}
+    rule_count = read_report(finished, "rule_confidences").rule_count.sum()
+    assert rule_count == len(read_report(finished, "flare_rules"))
+
+
+def test_the_regime_reports_describe_the_saved_labels(finished):
+    sizes = Counter(row.cluster_id for row in finished.workspace.read("regime_map").collect())
+    scores = read_report(finished, "regime_count_scores").set_index("k")
+    assert scores.silhouette.idxmax() == scores.is_best.idxmax() == len(sizes)
+    profiles = read_report(finished, "regime_profiles").set_index("cluster_id")
+    assert profiles.sample_count.to_dict() == sizes
+    assert profiles.sw_speed @ profiles.sample_count == pytest.approx(CLIPPED.sum())
+    assert read_report(finished, "regime_flare_rates").major_flares.sum() == FLARES
+    assert read_report(finished, "regime_radar").groupby("cluster_id").size().eq(8).all()
+    axes = read_report(finished, "regime_map_axes")
+    assert (axes.loading**2).groupby(axes.component).sum().tolist() == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize("name", [LOADED_WIND, CLEANED_WIND, MERGED, *STAR_TABLES])
+def test_a_csv_copy_equals_its_table(spark, finished, name):
+    table, path = finished.workspace.read(name), finished.workspace.csv(name)
+    copy = spark.read.options(**CSV_FORMAT).csv(path, table.schema, enforceSchema=False)
+    assert_same_rows(copy, table)
+
+
+def test_the_saved_warehouse_is_sliced_and_diced_as_asked(finished, workspace, caplog):
+    command = ["olap", f"--output={workspace.root}"]
+    assert main(command) == 1 and "No complete table" in caplog.text
+    run = copy_table(MERGED, finished, workspace)
+    for year, hours, speed in ((2014, 24, 550), (2015, HOURS - 24, 580)):
+        years = [f"--slice-year={year}", f"--drill-year={year}"]
+        assert main([*command, *years, f"--speed-above={speed}"]) == 0
+        answers = read_report(run, "olap_answers").set_index("operation").row_count
+        assert (answers["slice"], answers["dice"]) == (hours, (FLARING & (SPEEDS > speed)).sum())
+        assert ("drilldown" in answers) == (year == 2015)
+
+
+def test_regimes_are_found_again_with_a_chosen_number_or_range(spark, finished, workspace):
+    command = ["run", f"--output={workspace.root}", "--first-step=7", "--last-step=7"]
+    run = copy_table(WAREHOUSE, finished, workspace)
+    for choice, counts in (("4-5", [4, 5]), ("3", [3])):
+        assert main([*command, f"--regimes={choice}"]) == 0
+        assert sorted(read_report(run, "regime_count_scores").k) == counts
+        assert len(RegimeModel.load(spark, workspace.model("regimes")).ids) in counts
+    with pytest.raises(SystemExit):
+        main([*command, "--regimes=5-4"])
+
+
 def test_saved_models_apply_to_the_warehouse(spark, finished):
     warehouse = finished.workspace.read(WAREHOUSE)
     for kind in ("random_forest", "boosted_trees"):
@@ -89,7 +210,7 @@ def test_a_restart_needs_no_wind_files_and_changes_nothing(finished):
 @pytest.mark.parametrize("flare_folder", ["absent", "empty"])
 def test_without_flare_files_every_hour_is_quiet(finished, workspace, tmp_path, flare_folder):
     (tmp_path / "empty").mkdir()
-    finished.workspace.read(CLEANED_WIND).write.parquet(workspace.table(CLEANED_WIND))
+    copy_table(CLEANED_WIND, finished, workspace)
     run_steps(Run(workspace, None, str(tmp_path / flare_folder)), 3, 4)
     classes = workspace.read(WAREHOUSE).groupBy("flare_class", "has_flare", "peak_flux").count()
     assert classes.collect() == [("No Flare", 0, None, HOURS)]
