@@ -3,7 +3,9 @@
 import pytest
 
 from sunwake.jobs.merge import merge
+from sunwake.learning.oversampling import synthetic_samples
 from sunwake.operators.trends import major_flares_with_conditions
+from sunwake.plans.forecasts import forecast_confusion_matrix
 from sunwake.schema import LABEL
 
 ROWS = 60_000
@@ -48,3 +50,22 @@ def test_a_crowded_hour_is_split_when_flares_are_attached(crowded, capsys):
 
 def test_a_crowded_day_is_split_when_its_means_are_attached(crowded, capsys):
     assert_whole_and_split(major_flares_with_conditions(crowded), capsys)
+
+
+def test_a_sample_with_very_many_forecasts_is_split(spark, crowded, tmp_path, capsys):
+    samples = crowded.withColumnRenamed("reading_id", "sample_id")
+    called = "if(station_id = 0, xxhash64(0L), sample_id) AS sample_id"
+    calls = samples.selectExpr(called, "string(sample_id % 999) AS forecaster", "4 predicted_class")
+    samples.write.parquet(str(tmp_path / "labeled_hours.parquet"))
+    calls.write.parquet(str(tmp_path / "flare_forecasts.parquet"))
+    matrix = forecast_confusion_matrix(spark, str(tmp_path))
+    assert sum(row.pair_count for row in matrix.collect()) == ROWS
+    matrix.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_few_neighbours_of_many_equal_samples_are_split(spark, crowded, capsys):
+    features = "if(station_id = 0, array(0D, 0D), array(sw_speed, cos(reading_id))) AS features"
+    rare = crowded.selectExpr("reading_id AS id", LABEL, features)
+    common = spark.range(2 * ROWS).selectExpr("id", "0", "array(0D, 0D)")
+    assert_whole_and_split(synthetic_samples(rare.union(common), "id"), capsys)
