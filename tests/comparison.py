@@ -62,3 +62,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """A query's result equals that of its SQL over the same folder."""
     assert_same_rows(actual, run_sql(sql, data_dir))
+
+
+def assert_predicts_likeliest(predicted: DataFrame) -> None:
+    """Every row has a probability for each of the six classes, and calls the likeliest."""
+    rows = predicted.toArrow()
+    chances = np.array(rows["probabilities"].to_pylist())
+    assert chances.shape[1] == 6 and chances.min() >= 0
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+    assert rows["predicted_class"].to_pylist() == chances.argmax(axis=1).tolist()
