@@ -1,177 +1,55 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The standard library's parser streams a page's events into lines, one for each block of text.
-A line's ratio is its prose per tag; links and what the markup declares to be page furniture are
-not prose. Gaussian smoothing lets neighbours support each other, and two-means clustering finds
-the threshold above which lines are content. The elements that hold those lines are the content
-regions, and are kept whole, so that headings and short paragraphs are not lost.
+A line's ratio is its prose per tag; links, comment threads and what the markup declares to be page
+furniture are not prose. Gaussian smoothing lets neighbours support each other, and two-means
+clustering finds the threshold above which lines are dense. Dense lines form regions by the boxes
+that hold them, and the heaviest regions are the story. It is kept from its first line to its last,
+so that headings, lists and short paragraphs are not lost.
 """
 
-import re
-from collections import Counter
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sunwake.llm.batches import per_text
+from sunwake.llm.batches import offsets, per_text
 from sunwake.llm.columns import whole_text, with_fields
+from sunwake.llm.html_lines import HEADINGS, Box, Line, Page, read_page
 
-# HTML elements by the part that they play.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article center div main td".split())
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-BLOCKS = HEADINGS | CONTAINERS | FURNITURE | frozenset(
-    "address blockquote body br caption dd details dl dt fieldset figcaption figure hr html li ol "
-    "p pre section summary table th tr ul".split()
-)
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
-# Words in a class, id or role that name page furniture.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-# Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
-_DESCRIPTION = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# The parser fails on a decimal reference of thousands of digits. Eight already exceed Unicode.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-PAGE = 0
+REACH_IN_SIGMAS = 3
+STORY_ROLES = ("article", "main")
+# Blocks whose short lines belong to the text around them, and so are nobody's name or date.
+TEXT_PARTS = HEADINGS | frozenset("caption dd dt figcaption li pre td th".split())
+SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """The width of the Gaussian in lines, and the share of link text that makes a menu item."""
+    """How the story is told from the rest of a page."""
 
+    # The width of the Gaussian, in lines.
     sigma: float = 1.5
+    # A line with more link text is a menu item, unless it is a paragraph.
     max_link_share: float = 0.7
-
-
-class _Scope(NamedTuple):
-    """What an open element and its ancestors say about the text inside."""
-
-    tag: str = ""
-    block: str = ""
-    container: int = PAGE
-    article: int = PAGE
-    furniture: bool = False
-    header: bool = False
-    unseen: bool = False
-    link: bool = False
-
-
-class _Line(NamedTuple):
-    text: str
-    link_share: float
-    tags: int
-    scope: _Scope
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, and notes the parent of each numbered container."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.parents = [PAGE]
-        self._numbers: dict[tuple, int] = {}
-        self._scopes = [_Scope()]
-        self._open: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._link_chars = self._tags = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and not self._scopes[-1].unseen:
-            self._end_line()
-            self._leave("p")
-        if tag == self._scopes[-1].tag and (tag in CLOSED_BY_SIBLING or tag == "p"):
-            self._leave(tag)
-        self._tags += 1
-        if tag not in VOID:
-            self._scopes.append(self._enter(tag, {name: value or "" for name, value in attrs}))
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS and not self._scopes[-1].unseen:
-            self._end_line()
-        self._leave(tag)
-
-    def handle_data(self, data: str) -> None:
-        scope = self._scopes[-1]
-        if not scope.unseen:
-            self._parts.append(data)
-            self._link_chars += len("".join(data.split())) if scope.link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class rejects unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-    def _enter(self, tag: str, attributes: dict[str, str]) -> _Scope:
-        outer, role = self._scopes[-1], attributes.get("role", "")
-        label = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        names = {word.lower() for word in _NAME_WORD.findall(f"{label} {role}")}
-        is_main = tag == "main" or role == "main"
-        if is_main or tag in ("html", "body"):
-            outer, names = outer._replace(furniture=False, header=False), set()
-        is_furniture = tag in FURNITURE - {"header"} or not names.isdisjoint(FURNITURE_WORDS)
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        is_unseen = tag in UNSEEN or bool(is_hidden) or (is_furniture and tag not in BLOCKS)
-        container = outer.container
-        if tag in CONTAINERS or is_main:
-            container = self._number(container, tag, label.strip())
-        return _Scope(
-            tag=tag,
-            block=tag if tag in BLOCKS else outer.block,
-            container=container,
-            article=container if is_main or tag == "article" else outer.article,
-            furniture=outer.furniture or is_furniture,
-            header=outer.header or tag == "header" or "header" in names,
-            unseen=outer.unseen or is_unseen,
-            link=outer.link or (tag == "a" and "href" in attributes),
-        )
-
-    def _number(self, parent: int, tag: str, label: str) -> int:
-        """Siblings with the same class, such as the parts of one story, count as one container."""
-        fresh = len(self.parents)
-        number = self._numbers.setdefault((parent, tag, label), fresh) if label else fresh
-        if number == fresh:
-            self.parents.append(parent)
-        return number
-
-    def _leave(self, tag: str) -> None:
-        """Close the innermost such element, if any, and whatever was left open inside it."""
-        closed = None
-        while self._open[tag] and closed != tag:
-            closed = self._scopes.pop().tag
-            self._open[closed] -= 1
-
-    def _end_line(self) -> None:
-        if words := "".join(self._parts).split():
-            text = " ".join(words)
-            link_share = self._link_chars / (len(text) - len(words) + 1)
-            self.lines.append(_Line(text, link_share, max(1, self._tags), self._scopes[-1]))
-            self._tags = 0
-        self._parts, self._link_chars = [], 0
+    # A comment has few lines, of which the first is a short name or date.
+    max_comment_lines: int = 8
+    max_stamp_chars: int = 60
+    # Outside a marked story, a header's heading up to this length names the site.
+    max_site_name_chars: int = 25
+    # How many times the prose in the headline's own box counts.
+    headline_weight: float = 4.0
+    # A region with this share of the heaviest one's prose can be a further part of the story.
+    min_part_share: float = 0.25
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """Each value's mean with its neighbours, under Gaussian weights."""
-    reach = int(np.ceil(3 * sigma))
+    reach = math.ceil(REACH_IN_SIGMAS * sigma)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     means = np.convolve(ratios, kernel) / np.convolve(np.ones(len(ratios)), kernel)
     return means[reach:-reach]
@@ -187,70 +65,166 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[1 + separation.argmax()]
 
 
-def _eligible(lines: list[_Line], method: Extraction) -> np.ndarray:
-    """The lines that may be content. A page that marks an article has content only there."""
-
-    def may_be_content(line: _Line) -> bool:
-        scope = line.scope
-        is_headline = scope.block in HEADINGS and scope.article != PAGE
-        is_link = line.link_share > method.max_link_share and scope.block != "p"
-        return not scope.furniture and (is_headline or not (scope.header or is_link))
-
-    eligible = np.array([may_be_content(line) for line in lines], bool)
-    marked = eligible & np.array([line.scope.article != PAGE for line in lines], bool)
-    return marked if marked.any() else eligible
+def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """The numbers of the lines whose own and smoothed ratios both lie in the upper cluster.
 
-
-def _in_regions(lines: list[_Line], dense: np.ndarray, parents: list[int]) -> np.ndarray:
-    """The lines in a dense line's article, or else in its nearest container of several lines.
-
-    The page itself is no region: there, dense lines draw in only paragraphs and headings.
+    Logarithms are clustered, or one very long paragraph would be a cluster of its own. Empty
+    margins provide the lower cluster even if a page is all story.
     """
-    containers = np.array([line.scope.container for line in lines])
-    sizes = np.bincount(containers, minlength=len(parents))
-    for number in range(len(parents) - 1, PAGE, -1):
-        sizes[parents[number]] += sizes[number]
-    is_region = np.zeros(len(parents), bool)
-    for place in np.flatnonzero(dense):
-        scope = lines[place].scope
-        region = scope.article or scope.container
-        while region != scope.article and sizes[region] == 1:
-            region = parents[region]
-        is_region[region] = True
-    on_page, is_region[PAGE] = is_region[PAGE], False
-    for number, parent in enumerate(parents):
-        is_region[number] |= is_region[parent]
-    is_heading = np.array([line.scope.block in HEADINGS for line in lines])
-    is_loose = np.array([line.scope.block not in CONTAINERS for line in lines])
-    inside = dense | is_region[containers] | (on_page & is_loose & (containers == PAGE))
-    return inside | (is_heading & np.append(inside[1:], False))
+    margin = math.ceil(REACH_IN_SIGMAS * sigma)
+    smoothed = np.log1p(smooth(np.pad(ratios, margin), sigma))
+    lesser = np.minimum(np.log1p(ratios), smoothed[margin:-margin])
+    is_dense = (ratios > 0) & (lesser >= cluster_threshold(smoothed))
+    return np.flatnonzero(is_dense if is_dense.any() else ratios == ratios.max())
+
+
+def _comments(page: Page, method: Extraction) -> Iterator[Box]:
+    """Comments that no markup names: small boxes, repeated with a like stamp, after a story."""
+
+    def is_stamp(line: Line) -> bool:
+        is_short = len(line.text) <= method.max_stamp_chars
+        return is_short and line.block not in TEXT_PARTS and not line.text.endswith(SENTENCE_ENDS)
+
+    alike = defaultdict(list)
+    for box in page.boxes:
+        lines = page.lines[box.first : min(box.end, box.first + method.max_comment_lines)]
+        is_small = 1 < len(lines) == len(box.lines)
+        if is_small and is_stamp(lines[0]) and all(line.block != "h1" for line in lines):
+            alike[box.kind, lines[0].box.kind, lines[0].block].append(box)
+    for thread in alike.values():
+        if len(thread) > 1 and thread[0].first and page.lines[thread[0].first - 1].block != "h1":
+            yield from thread
+
+
+def _eligible(page: Page, prose: np.ndarray, method: Extraction) -> np.ndarray:
+    """The lines that may be content."""
+    prose_before = offsets(prose)
+    titles_before = offsets([line.block == "h1" for line in page.lines])
+
+    def is_furniture(box: Box) -> bool:
+        """What holds a title and most of the prose only wraps the page, whatever it is called."""
+        has_title = titles_before[box.end] > titles_before[box.first]
+        has_most = 2 * (prose_before[box.end] - prose_before[box.first]) > prose_before[-1]
+        return box.role == "furniture" and not (has_title and has_most)
+
+    def is_text(line: Line, in_header: bool, in_story: bool) -> bool:
+        is_heading = line.block in HEADINGS
+        if in_header:
+            return is_heading and (in_story or len(line.text) > method.max_site_name_chars)
+        is_title = line.block == "h1" and in_story
+        return line.link_share <= method.max_link_share or line.block == "p" or is_title
+
+    texts = map(is_text, page.lines, page.marked_as("header"), page.marked_as(*STORY_ROLES))
+    eligible = np.fromiter(texts, bool) & ~page.inside(filter(is_furniture, page.boxes))
+    uncommented = eligible & ~page.inside(_comments(page, method))
+    return uncommented if uncommented.any() else eligible
+
+
+def _headline(page: Page, eligible: np.ndarray) -> int | None:
+    """The longest top-level heading, or heading that the title repeats; marked stories first."""
+    headings = [
+        number
+        for number, line in enumerate(page.lines)
+        if eligible[number]
+        and (line.block == "h1" or (line.block in HEADINGS and line.text in page.title))
+    ]
+    in_story = page.marked_as(*STORY_ROLES)
+    return max(headings, key=lambda at: (in_story[at], len(page.lines[at].text)), default=None)
+
+
+def _in_marked_story(page: Page, eligible: np.ndarray, headline: int | None) -> np.ndarray:
+    """The eligible lines, narrowed to the story if the markup says where it is."""
+    if headline is None:
+        marked = page.marked_as(*STORY_ROLES)
+    else:
+        stories = [box for box in page.lines[headline].box.outwards() if box.role in STORY_ROLES]
+        marked = page.inside(stories[:1])
+    return eligible & marked if (eligible & marked).any() else eligible
+
+
+def _regions(page: Page, dense: np.ndarray) -> list[list[int]]:
+    """The dense lines of each box. Boxes of one kind that wrap a line each count as one."""
+    regions = defaultdict(list)
+    for number in dense.tolist():
+        box = page.lines[number].box
+        regions[box if len(box.lines) > 1 else box.kind].append(number)
+    return list(regions.values())
+
+
+def _box_around(page: Page, first: int, last: int) -> Box:
+    """The smallest box of several lines that holds these two."""
+    boxes = page.lines[first].box.outwards()
+    return next((box for box in boxes if last < box.end and len(box.lines) > 1), page.boxes[0])
+
+
+def _frame(core: Box, prose: np.ndarray, headline: int | None) -> Box:
+    """The article element around a box, or the box around it that opens with the headline."""
+    for box in core.outwards():
+        has_headline = box.parent and headline is not None and box.first <= headline < box.end
+        if box.role == "article" or (has_headline and not prose[box.first : headline].any()):
+            return box
+    return core
+
+
+def _body(
+    page: Page, prose: np.ndarray, dense: np.ndarray, headline: int | None, method: Extraction
+) -> tuple[Box, list[int]]:
+    """The story's frame, and the lines in it that surely belong to the story."""
+    weights = prose.astype(float)
+    if headline is not None and dense[-1] > headline:
+        near = _box_around(page, headline, dense[dense > headline][0])
+        weights[near.first : near.end] *= method.headline_weight
+    regions = _regions(page, dense)
+    best = max(regions, key=lambda region: weights[region].sum())
+    home, least = page.lines[best[0]].box, method.min_part_share * prose[best].sum()
+    heavy = [region for region in regions if prose[region].sum() >= least]
+    twins = [region for region in heavy if page.lines[region[0]].box.kind == home.kind]
+    core = list(chain(*twins)) if home.has_class else best
+    frame = _frame(_box_around(page, min(core), max(core)), prose, headline)
+    parts = set(chain(core, *(region for region in heavy if len(region) > 1)))
+
+    def belongs(number: int) -> bool:
+        line = page.lines[number]
+        box = line.box.parent if line.box.role == "td" else line.box
+        is_like_best = box.kind in (home.kind, frame.kind) and line.block not in HEADINGS
+        return frame.role == "article" or number in parts or line.box is home or is_like_best
+
+    return frame, [number for number in frame.lines if prose[number] and belongs(number)]
+
+
+def _opening(page: Page, prose: np.ndarray, frame: Box, first: int, headline: int | None) -> int:
+    """Where a story begins whose body starts at ``first``: with its headline or other headings."""
+    if headline is not None and headline < first:
+        # A heading outside the frame with a menu after it is the site's name.
+        first = headline if headline >= frame.first or prose[headline + 1] else first
+    while first > frame.first and page.lines[first - 1].block in HEADINGS:
+        first -= 1
+    return first
 
 
 def main_text(html: str, method: Extraction = Extraction()) -> str:
-    """The blocks of a page's content regions, one per line, with white space collapsed."""
-    reader = _LineReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
-    lines = reader.lines
-    eligible = _eligible(lines, method)
+    """The blocks of a page's story, one per line, with white space collapsed."""
+    page = read_page(html)
+    if not page.lines:
+        return ""
+    prose = np.array([round(len(line.text) * (1 - line.link_share)) or 1 for line in page.lines])
+    eligible = _eligible(page, prose, method)
     if not eligible.any():
         return ""
-    ratios = eligible * [len(line.text) * (1 - line.link_share) / line.tags for line in lines]
-    smoothed = smooth(ratios, method.sigma)
-    threshold = cluster_threshold(smoothed)
-    # Smoothing also lifts a thin line beside the article, which must not open a region of its own.
-    dense = eligible & (np.minimum(ratios, smoothed) >= threshold)
-    if not dense.any():
-        dense = eligible & (ratios == ratios.max())
-    kept = eligible & _in_regions(lines, dense, reader.parents)
-    return "\n".join(line.text for line, keep in zip(lines, kept, strict=True) if keep)
+    headline = _headline(page, eligible)
+    prose *= _in_marked_story(page, eligible, headline)
+    dense = dense_lines(prose / [line.tags for line in page.lines], method.sigma)
+    frame, body = _body(page, prose, dense, headline, method)
+    story = range(_opening(page, prose, frame, body[0], headline), body[-1] + 1)
+    return "\n".join(page.lines[number].text for number in story if prose[number])
 
 
 def extract_main_text(pages: DataFrame, method: Extraction = Extraction()) -> DataFrame:
     """Add ``text``, the article in each page's whole ``html``, however long or ill-formed.
 
-    The text is empty if the html is null, empty or all furniture. Every row, repeated or not, is
-    handled alone, and nothing is shuffled.
+    The text is empty if the html is null, empty or all furniture. Of equally heavy regions the
+    first wins. Every row, repeated or not, is handled alone, and nothing is shuffled. Other columns
+    pass through, except one named ``text``, and an empty table stays empty.
     """
 
     def extract(sources: pa.Array) -> list[list[str]]:

@@ -14,9 +14,11 @@ from sunwake.llm.queries import page_texts
 from sunwake.operators.reshape import small_table
 from sunwake.sources.storage import read_input
 from tests.llm.corpus import prose
+from tests.llm.pages import MARKUPS, PageMaker
 
 STORY = ["A headline", prose(1, 90), "Short.", prose(2, 70), "The end."]
-BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{block}</p>" for block in STORY[1:])
+HEADLINE, PARAGRAPHS = f"<h1>{STORY[0]}</h1>", [f"<p>{block}</p>" for block in STORY[1:]]
+BODY = HEADLINE + "".join(PARAGRAPHS)
 MENU = "".join(f"<li><a href='/{number}'>Topic {number}</a>" for number in range(8))
 REMARK = prose(3, 300)
 PIECES = "<p> </p> <div> </div> <article> <nav> <a href> <![x <!-- <script> &# &#9999999; <".split()
@@ -37,6 +39,19 @@ LAYOUTS = {
     "no container": f"<ul>{MENU}</ul>{BODY}<div>Imprint</div>",
     "wrapped blocks": f"<div>Offer</div><div>{''.join(f'<div><p>{b}</div>' for b in STORY)}</div>",
     "teasers": f"<article>{BODY}</article><ul>{MENU}</ul><article><p>Also read this</article>",
+    "page in a form": f"<form><ul>{MENU}</ul><div class='content-sidebar'>{BODY}</div></form>",
+    "line breaks": f"<table><tr><td>{MENU}<td>{'<br><br>'.join(STORY)}<tr><td>Imprint</table>",
+    "headline apart": f"<ul>{MENU}</ul><div>{HEADLINE}</div><div>{''.join(PARAGRAPHS)}</div>",
+    "two parts": (
+        f"<div class=part>{HEADLINE}{''.join(PARAGRAPHS[:2])}</div><div><a href=x>Buy</a></div>"
+        f"<div class=part>{''.join(PARAGRAPHS[2:])}</div><div><p>{prose(4, 30)}</div>"
+    ),
+    "sections": f"<div>{HEADLINE}{''.join(f'<section>{p}</section>' for p in PARAGRAPHS)}</div>",
+    "site name": (
+        f"<div><header><h1>Site</h1></header><ul>{MENU}</ul><div><p>{prose(4, 30)}</div>"
+        f"<div>{BODY.replace('h1', 'h2')}</div></div>"
+    ),
+    "unsigned remarks": f"<div>{BODY}</div><div><div><p>{REMARK}</div><div><p>{REMARK}</div></div>",
 }
 
 
@@ -46,6 +61,19 @@ def test_only_the_story_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n") == STORY
 
 
+@pytest.mark.parametrize("markup", MARKUPS)
+def test_notices_sidebars_and_comments_go_whether_or_not_they_are_named(markup):
+    for maker in (PageMaker(markup, seed) for seed in range(100)):
+        assert main_text(maker.page()).split("\n") == maker.story
+
+
+def test_stanzas_are_no_comments_and_a_closing_table_stays():
+    stanzas = "<div>Roses are red<br>violets are blue</div>" * 2
+    table = "<table><tr><th>Flower<tr><td>Rose</table>"
+    lines = ["Poem", *["Roses are red", "violets are blue"] * 2, "Flower", "Rose"]
+    assert main_text(f"<ul>{MENU}</ul><div><h1>Poem</h1>{stanzas}{table}").split("\n") == lines
+
+
 def test_references_white_space_and_inline_markup():
     source = (
         "<article><p> Fish\n &amp;\tchips &lt;b&gt; &#x1F600; un<b>like</b>ly <!-- no -->"
