@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from sunwake.llm.columns import WORD, let, whole_text, window_starts, with_fields, words
 
 SYMBOL = r"[#*$%&|<>]"
-# A sentence's last mark, in several scripts, and any closing quotes or brackets after it.
-SENTENCE_END = r"""[.!?…:。！？؟।]["'”’»)\]]*+\s*+$"""
+# A line up to the last mark that ends a sentence, in several scripts, or to a closing colon.
+FINISHED_PART = r"""(?s)^.*(?:[.!?…。！？؟।]["'”’»)\]]*+(?!\w)|:(?=\s*+$))\s*+"""
+STUTTER = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 STACKED_MARKS = r"[!?]{2,}"
 MENU_SEPARATOR = r"[|»›•·]| [>/] "
 # Whole lines that only lead elsewhere.
@@ -38,6 +39,10 @@ class LineRules:
     max_words_per_menu_item: int = 4
     # Symbols and stacked marks, such as "!!", that a line may have for each word.
     max_marks_per_word: float = 0.3
+    # The share of a line that must lie in finished sentences.
+    min_finished_share: float = 0.5
+    # A line is filler if this share of its words is repeated by the next one.
+    max_stutter_share: float = 0.4
     # A longer line is prose, even if it mentions one of the phrases.
     max_boilerplate_words: int = 30
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
@@ -60,10 +65,14 @@ def broken_rule(line: Column, rules: LineRules = LineRules()) -> Column:
         )
         marks = F.regexp_count(line, F.lit(f"{SYMBOL}|{STACKED_MARKS}"))
         is_noisy = marks > rules.max_marks_per_word * n_words
+        finished = F.octet_length(F.regexp_extract(line, FINISHED_PART, 0))
+        is_unfinished = finished < rules.min_finished_share * F.octet_length(line)
+        is_filler = F.regexp_count(line, F.lit(STUTTER)) > rules.max_stutter_share * n_words
+        is_notice = (n_words <= rules.max_boilerplate_words) & has_phrase
         return (
-            F.when((n_words <= rules.max_boilerplate_words) & has_phrase, "boilerplate")
+            F.when(is_notice | is_filler, "boilerplate")
             .when(is_menu, "navigation")
-            .when(~line.rlike(SENTENCE_END) | is_noisy, "punctuation")
+            .when(is_unfinished | is_noisy, "punctuation")
         )
 
     return let(F.size(words(line)), first_broken)
@@ -142,7 +151,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     too short or too repetitive. A document is ``kept`` unless it failed so or lost too much.
 
     A null or empty text has zero counts and is not kept. Every row, repeated or not, is judged
-    alone and in full, whatever its length.
+    alone and in full, whatever its length, and a share exactly on its limit passes. Other columns
+    pass through unless a result has their name, and an empty table stays empty.
     """
 
     def judged(line: Column) -> Column:

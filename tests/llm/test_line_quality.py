@@ -18,7 +18,11 @@ LINES = {
     'She asked, "Why?" \r': None,
     "これは文です。": None,
     "Tom & Jerry spent 5% of what they had on the cheese that day.": None,
+    "The list runs as follows:": None,
+    "One whole sentence comes first. Then a cut": None,
     "A line that just stops": "punctuation",
+    "No. 5 is for sale at example.com": "punctuation",
+    "buy buy buy buy now. now. now.": "boilerplate",
     "BUY!! THIS!! NOW!!": "punctuation",
     "win### big$$$ today.": "punctuation",
     "Home | News | Sport | Contact.": "navigation",
