@@ -104,6 +104,14 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._block_id).orderBy(*self.order)
 
+    @property
+    def _sorted(self) -> DataFrame:
+        return self.blocked.sortWithinPartitions(*self._block_id, *self.order)
+
+    def with_columns(self, columns: Mapping[str, Column]) -> Series:
+        """Add columns of single rows. Added here, they are neither shuffled nor sorted."""
+        return replace(self, blocked=self._sorted.withColumns(dict(columns)))
+
     def trailing(
         self, sources: Iterable[str], steps: Iterable[int], columns: Mapping[str, Column]
     ) -> Series:
@@ -121,7 +129,7 @@ class Series:
         """Add trailing means and deviations within ``reach``. It must be the last of a chain."""
         if not statistics:
             return self
-        rolled = self.blocked.sortWithinPartitions(*self._block_id, *self.order).mapInArrow(
+        rolled = self._sorted.mapInArrow(
             partial(append_rolling, statistics, self._block_id),
             f"{self.blocked.schema.toNullable().toDDL()}, {doubles(statistics)}",
         )
