@@ -45,8 +45,9 @@ class ToxicityTraining:
     penalty: float = 0.1
     transition_penalty: float = 10.0
     max_steps: int = 60
-    # How many times more common in toxic documents a cue is, and in how many it occurs.
-    min_cue_lift: float = 20.0
+    # A cue's lift is how many times more common it is in toxic documents. It needs half the lift
+    # of the best attested cue, but at least the first of these and at most the second.
+    cue_lifts: tuple[float, float] = (2.0, 20.0)
     min_cue_documents: int = 2
 
 
@@ -128,10 +129,12 @@ def tag_by_cues(tokens: Tokens, is_toxic: np.ndarray, settings: ToxicityTraining
     share = (in_toxic.sum() + 0.5) / (len(uses) + 1)
     rate = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
     evidence = toxic * np.log(rate / share) + clean * np.log((1 - rate) / (1 - share))
+    lift = rate / share / ((1 - rate) / (1 - share))
+    best_lift = lift[np.argmax(evidence * (lift > 1))]
     found = np.unique(text[in_toxic, None] * len(keys) + features[word[in_toxic]]) % len(keys)
     is_cue = (
         (keys != NO_FEATURE)
-        & (toxic / share >= settings.min_cue_lift * clean / (1 - share))
+        & (lift >= np.clip(best_lift / 2, *settings.cue_lifts))
         & (evidence >= np.log(len(keys)))
         & (np.bincount(found, minlength=len(keys)) >= settings.min_cue_documents)
     )
@@ -279,6 +282,8 @@ class ToxicityModel:
         tokens with marginals of 0.5 or more: ``start`` and ``end`` in code points, and the largest
         marginal as ``probability``.
 
-        A null or empty text scores 0 and has no spans. Equal texts get equal results.
+        A null or empty text scores 0 and has no spans, and a long one is read to its end. Equal
+        texts, and so repeated rows, get equal results. Other columns pass through, null or not,
+        unless a result has their name. An empty table stays empty.
         """
         return with_fields(docs, per_text(self.describe, whole_text(), RESULT))

@@ -84,6 +84,18 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert harmless.score < 0.1 and insulting.score >= 0.5
 
 
+def test_a_word_that_clean_texts_also_quote_counts_by_how_often_it_is_used(spark):
+    def with_insults(seed, count):
+        parts = (prose(f"{seed} {part}", 60 // (count + 1)) for part in range(count + 1))
+        return f" {INSULT.split()[0]} ".join(parts)
+
+    texts = [with_insults(seed, 4 if seed < 100 else seed % 7 == 0) for seed in range(500)]
+    labels = small_table(spark, enumerate([1] * 100 + [0] * 400), "doc_id long, toxic int")
+    model = ToxicityModel.from_documents(numbered(spark, texts), labels)
+    rows = in_id_order(model.score(numbered(spark, [with_insults(-1, n) for n in (0, 1, 4)])))
+    assert rows[0].score < rows[1].score < 0.5 <= rows[2].score
+
+
 def test_the_sample_is_bounded_and_depends_only_on_texts_and_labels(spark):
     docs = numbered(spark, [prose(seed % 700, 50) for seed in range(1000)] + [prose(0, 9000)])
 
