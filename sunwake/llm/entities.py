@@ -1,12 +1,17 @@
 """Finding personal data and secrets in text, with regular expressions alone."""
 
+import re
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
+# Given names by script and gender. Each list needs two or more, and no name may be in two lists.
+GivenNames = Mapping[tuple[str, str], Sequence[str]]
+
+# Common given names.
+GIVEN_NAMES: GivenNames = {
     ("latin", "female"): (
         "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane "
         "Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Sarah Sophie Susan Ursula"
@@ -30,11 +35,6 @@ _HEX = "[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"\+\d{1,3}[ .-]?"
 _CAPITALISED = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
-_FULL_NAME = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_CAPITALISED}))"
-    rf"({_CAPITALISED}(?: {_CAPITALISED}){{0,2}}){_END}"
-)
 
 
 class Shape(NamedTuple):
@@ -72,19 +72,26 @@ SHAPES = (
 _ANY_SHAPE = "|".join(f"{shape.lead}(?:{shape.body}){shape.tail}" for shape in SHAPES)
 
 
-def entity_pattern(text: Column) -> Column:
+def _any_of(given_names: GivenNames) -> str:
+    return f"(?:{'|'.join(re.escape(name) for names in given_names.values() for name in names)})"
+
+
+def entity_pattern(text: Column, given_names: GivenNames) -> Column:
     """The regular expression that matches every mention of an entity in this text.
 
     A name needs evidence: a title before it, or a known given name with a capitalised word after
     it. Its parts are then entities wherever they stand in the text, also alone.
     """
-    full_names = F.regexp_extract_all(text, F.lit(_FULL_NAME), 1)
+    known = rf"(?={_CAPITALISED} {_CAPITALISED})(?={_any_of(given_names)} )"
+    evidence = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}|{known})"
+    full_name = rf"{evidence}({_CAPITALISED}(?: {_CAPITALISED}){{0,2}}){_END}"
+    full_names = F.regexp_extract_all(text, F.lit(full_name), 1)
     parts = F.array_distinct(F.flatten(F.transform(full_names, lambda name: F.split(name, " "))))
     choices = F.concat_ws("|", F.lit(_ANY_SHAPE), F.sort_array(parts, asc=False))
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
-def parse_mention(mention: Column) -> Column:
+def parse_mention(mention: Column, given_names: GivenNames) -> Column:
     """A match of ``entity_pattern`` as its ``kind``, and its ``lead``, ``body`` and ``tail``."""
 
     def parsed(kind: Column, lead: Column, body: Column, tail: Column) -> Column:
@@ -96,5 +103,6 @@ def parse_mention(mention: Column) -> Column:
         parts = (F.regexp_extract(mention, whole, group) for group in (1, 2, 3))
         return F.when(mention.rlike(whole), parsed(F.lit(shape.kind), *parts))
 
-    name_kind = F.when(mention.rlike(f"^{_GIVEN}$"), "given_name").otherwise("family_name")
+    is_given_name = mention.rlike(f"^{_any_of(given_names)}$")
+    name_kind = F.when(is_given_name, "given_name").otherwise("family_name")
     return F.coalesce(*map(as_shape, SHAPES), parsed(name_kind, F.lit(""), mention, F.lit("")))

@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunwake.llm.columns import let, row_key, whole_text, with_fields, with_lookup
-from sunwake.llm.entities import entity_pattern, parse_mention
+from sunwake.llm.entities import GIVEN_NAMES, GivenNames, entity_pattern, parse_mention
 from sunwake.llm.surrogates import canonical, given_name_surrogate, propose, render
 from sunwake.sources.storage import materialize
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """One row per mention: its document, its ``number`` there, its parts and its ``entity``."""
-    matches = let(whole_text(), lambda text: F.regexp_extract_all(text, entity_pattern(text), 0))
+    matches = let(
+        whole_text(), lambda text: F.regexp_extract_all(text, entity_pattern(text, given_names), 0)
+    )
     found = docs.select(*row_key(), F.posexplode(matches).alias("number", "mention")).distinct()
-    parsed = with_fields(found, parse_mention(F.col("mention"))).drop("mention")
+    parsed = with_fields(found, parse_mention(F.col("mention"), given_names)).drop("mention")
     return parsed.withColumn("entity", canonical(F.col("kind"), F.col("body")))
 
 
@@ -47,11 +49,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         taken = taken.union(winners.drop("entity"))
 
 
-def _rewritten(found: Column) -> Column:
+def _rewritten(found: Column, given_names: GivenNames) -> Column:
     changes = F.coalesce(found["changes"], F.array())
 
     def splice(text: Column) -> Column:
-        gaps = F.split(text, entity_pattern(text))
+        gaps = F.split(text, entity_pattern(text, given_names))
         parts = F.zip_with(gaps, changes["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
         return F.concat_ws("", parts)
 
@@ -60,26 +62,29 @@ def _rewritten(found: Column) -> Column:
     return F.struct(text.alias("text"), surrogates.alias("surrogates"))
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES
+) -> DataFrame:
     """Rewrite ``text`` with surrogates, and list each mention's ``(kind, surrogate)`` in order.
 
     Found are e-mail and IP addresses, phone, card, bank and social security numbers, secrets and
     personal names. One entity gets the same surrogate in every document, however it is written,
-    and two entities never share one. Given names are permuted within their script and gender;
+    and two entities never share one. ``given_names`` are permuted within their script and gender;
     no other surrogate equals a real entity of the corpus. The same corpus and ``key`` give the
     same result, and whoever has the key can test guesses, so keep it secret.
 
     A null or empty text, like any without a mention, is unchanged and has no ``surrogates``.
     Texts of any length are searched whole. Every row is returned, also if repeated or without id.
+    Other columns pass through, except one named ``surrogates``, and an empty table stays empty.
     """
-    mentions = materialize(find_mentions(docs))
+    mentions = materialize(find_mentions(docs, given_names))
     is_given_name = F.col("kind") == "given_name"
     entities = mentions.where(~is_given_name).select("kind", "entity").distinct()
     matched = with_lookup(mentions, assign_surrogates(entities, key), ["kind", "entity"])
-    given_name = F.when(is_given_name, given_name_surrogate(F.col("entity"), key))
-    body = render(F.col("kind"), F.col("body"), given_name.otherwise(F.col("surrogate")))
+    given_name = F.when(is_given_name, given_name_surrogate(F.col("body"), key, given_names))
+    body = given_name.otherwise(render(F.col("body"), F.col("surrogate")))
     change = F.struct("number", "kind", F.concat("lead", body, "tail").alias("surrogate"))
     per_document = matched.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(change)).alias("changes")
     )
-    return with_lookup(docs, per_document, row_key(), _rewritten)
+    return with_lookup(docs, per_document, row_key(), lambda found: _rewritten(found, given_names))

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sunwake.llm.columns import let
-from sunwake.llm.entities import GIVEN_NAMES
+from sunwake.llm.entities import GivenNames
 
 # A character is replaced by one from the first of these alphabets whose pattern it matches.
 DIGITS = "0123456789"
@@ -107,13 +107,15 @@ def _subkey(key: str, purpose: str) -> str:
     return hmac.new(key.encode(), purpose.encode(), hashlib.sha256).hexdigest()
 
 
-def given_name_surrogate(entity: Column, key: str) -> Column:
+def given_name_surrogate(name: Column, key: str, given_names: GivenNames) -> Column:
     """The next name of the same script and gender in a keyed cycle, so no two names collide."""
     successors = {}
-    for names in GIVEN_NAMES.values():
-        cycle = sorted((name.lower() for name in names), key=lambda name: _subkey(key, name))
+    for names in given_names.values():
+        cycle = sorted(set(names), key=lambda each: _subkey(key, each))
+        if len(cycle) < 2 or not successors.keys().isdisjoint(cycle):
+            raise ValueError("Every list of given names needs two or more that are in no other.")
         successors.update(pairwise([*cycle, cycle[0]]))
-    return F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))[entity]
+    return F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))[name]
 
 
 def propose(kind: Column, entity: Column, key: str, attempt: int) -> Column:
@@ -141,7 +143,7 @@ def propose(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     return let(digest, from_seed)
 
 
-def render(kind: Column, body: Column, surrogate: Column) -> Column:
+def render(body: Column, surrogate: Column) -> Column:
     """Write a surrogate the way a mention is written, with its punctuation and its capitals."""
 
     def placed(character: Column, place: Column) -> Column:
@@ -159,5 +161,4 @@ def render(kind: Column, body: Column, surrogate: Column) -> Column:
     written = F.transform(_characters(body), lambda old, place: placed(old, place.cast("double")))
     marks = F.filter(written, lambda old: old["character"].rlike(_NOT_ALNUM))
     letters = let(F.filter(written, lambda old: ~old["character"].rlike(_NOT_ALNUM)), fill)
-    respelt = F.concat_ws("", F.sort_array(F.concat(marks, letters))["character"])
-    return F.when(kind == "given_name", F.initcap(surrogate)).otherwise(respelt)
+    return F.concat_ws("", F.sort_array(F.concat(marks, letters))["character"])
