@@ -155,7 +155,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: LanguageTraining = LanguageTraining()) -> LanguageModel:
-        """Learn from the ``text`` and ``lang`` of documents with a letter and a language."""
+        """Learn from the ``text`` and ``lang`` of documents with a letter and a language.
+
+        Copies of a text count once for each language that they name.
+        """
         labelled = docs.select(*text_summary(), F.col("lang").alias("label"))
         sample = labelled_sample(docs, labelled, settings.max_sample_bytes)
         snippets, languages = [], []
@@ -204,6 +207,8 @@ class LanguageModel:
 
         The score multiplies the confidences of the two steps. A text that is null or has no
         letter is ``und`` with score 0, as is every text if the model had nothing to learn from.
-        A complete tie goes to the first name in order. Equal texts get equal results.
+        A long text is read to its end, and a complete tie goes to the first name in order. Equal
+        texts, and so repeated rows, get equal results. Other columns pass through, null or not,
+        unless a result has their name. An empty table stays empty.
         """
         return with_fields(docs, per_text(self.describe, whole_text(), RESULT))

@@ -71,7 +71,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Every row is
     placed once, also if it is repeated or its ``doc_id`` is null. The layout is the same on every
-    run; pieces that agree in id, start and length may swap places.
+    run; pieces that agree in id, start and length may swap places. Other columns pass through
+    unless a result has their name, and an empty table stays empty.
     """
     number = spare_name(pieces)
     stored = materialize(pieces.withColumn(number, F.monotonically_increasing_id()))
