@@ -1,193 +1,100 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Every text is signed, and texts with the same words become one node.
-2. A shuffle on band hashes finds the buckets that hold several nodes.
-3. Those nodes are dealt into blocks of bounded size, neighbours together. Two blocks that meet in
-   a bucket form a tile, which gets the texts of just the nodes that meet.
-4. In a tile, nodes that share a band are verified on their whole n-gram sets.
-
-A pair of nodes lies in one tile, however many bands it shares, and a huge bucket is spread over
-many tiles. Nothing is capped, so the comparisons within a group of different near copies grow
-with its square; but tiles return only counts and a spanning forest, never those pairs.
+2. A shuffle on band hashes finds the candidates: the nodes that share a bucket with another.
+3. Only those fetch their texts, for ``Verification`` to compare their whole n-gram sets.
+4. The classes are the connected components of the links.
 """
 
-import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.llm.batches import per_text
-from sunwake.llm.columns import quoted, row_key, spare_name, whole_text, with_fields, with_lookup
+from sunwake.llm.columns import quoted, whole_text, with_fields
 from sunwake.llm.components import connected_components
-from sunwake.llm.minhash import Banding, GramSets, word_grams
+from sunwake.llm.minhash import Similarity
+from sunwake.llm.verification import Verification
+from sunwake.operators.reshape import join_lookup
 from sunwake.sources.storage import materialize
 
-# The least that a node weighs in its block, which also bounds the number of nodes there.
-MIN_NODE_GRAMS = 256
 SIGNATURE = "digest binary, grams long, bands array<long>"
-EDGES = "node long, other long, links long"
-PAIRS = "doc_id long, other_id long, jaccard double"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked from ``threshold`` on; a pair at it is found with chance ``recall``."""
-
-    gram: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 300
-    # The n-grams in a block. It changes the size of tasks, but never the result.
-    block_grams: int = 1 << 18
-
-    @property
-    def banding(self) -> Banding:
-        """The bands and rows that reach the recall."""
-        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-
-    def sign(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, pa.ListArray]:
-        """Each text's digest, which equal word sequences share, its n-gram count and its bands."""
-        grams, bounds = word_grams(texts, self.gram)
-        digests = [hashlib.sha256(part).digest()[:16] for part in np.split(grams, bounds[1:-1])]
-        return digests, np.diff(bounds), self.banding.hashes(grams, bounds)
-
-    def _verified(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each row of a tile's lower block, with its linked rows and their similarities."""
-        sets = GramSets(*word_grams(tile["text"], self.gram))
-        bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-        partners = np.flatnonzero(block == high)
-        for row in np.flatnonzero(block == low):
-            others = partners[row + 1 :] if low[0] == high[0] else partners
-            candidates = others[(bands[others] == bands[row]).any(axis=1)]
-            similarities = sets.jaccard(row, candidates)
-            linked = similarities >= self.threshold
-            yield row, candidates[linked], similarities[linked]
-
-    def summarize_tile(self, tile: pa.Table) -> pa.Table:
-        """Each linked node's number of linked documents, and the least node connected to it."""
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links, least = np.zeros(len(tile), np.int64), nodes.copy()
-        for row, linked, _ in self._verified(tile):
-            links[row] += copies[linked].sum()
-            links[linked] += copies[row]
-            if (least[linked] != least[row]).any():
-                joined = np.append(least[linked], least[row])
-                least[np.isin(least, joined)] = joined.min()
-        return pa.table({"node": nodes, "other": least, "links": links}).filter(links > 0)
-
-    def list_tile(self, tile: pa.Table) -> pa.Table:
-        """The links in a tile, between the first documents of its nodes."""
-        rows, linked, similarities = zip(*self._verified(tile), strict=True)
-        ends = np.repeat(rows, list(map(len, linked))), np.concatenate(linked)
-        columns = [*map(tile["doc_id"].take, ends), np.concatenate(similarities)]
-        return pa.table(columns, ["doc_id", "other_id", "jaccard"])
+# Columns that are never null, find a row again, and sort rows by id with null last.
+ROW = ["unnamed", "id", "text_hash"]
 
 
 class JaccardJoin:
-    """The links among some documents, which are read twice and must not change meanwhile.
+    """The links among some documents, which are read again and must not change meanwhile.
 
     Words lie between white space, and case is ignored. A text of fewer than ``gram`` words is one
     n-gram. Null, empty and blank texts are copies of one another and of nothing else. Texts of any
-    length are compared whole. Repeated rows are copies like any others.
+    length are compared whole. Repeated rows are copies like any others, a null id sorts last, and
+    the hash of the text decides between equal ids. Other columns, whatever their names, play no
+    part, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
-        self._docs, self._similarity = docs, similarity
-        signature = per_text(similarity.sign, whole_text(), SIGNATURE)
-        signed = with_fields(docs.select(*row_key(), "text"), signature).drop("text")
-        self._signed = materialize(signed)
-        first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+        self._rows = docs.select(
+            F.col("doc_id").isNull().alias("unnamed"),
+            F.zeroifnull(F.col("doc_id").cast("long")).alias("id"),
+            F.xxhash64("text").alias("text_hash"),
+            whole_text().alias("text"),
+            F.struct(*map(quoted, docs.columns)).alias("whole"),
+        )
+        signature = per_text(similarity.sign, F.col("text"), SIGNATURE)
+        self._signed = materialize(with_fields(self._rows.drop("whole"), signature).drop("text"))
         self._nodes = materialize(
             self._signed.groupBy("digest", "grams", "bands")
-            .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
+            .agg(F.min(F.struct(*ROW)).alias("first"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
+        self._verification = Verification(materialize(self._candidates()), similarity)
 
     def classes(self) -> DataFrame:
         """For every row its ``doc_id``, its ``class_id`` and ``n_links``, the rows linked to it.
 
         A class is a connected component, named by its least ``doc_id``; null if it has none.
         """
-        found = self._node_classes.selectExpr("digest", "leader.doc_id AS class_id", "n_links")
-        return with_lookup(self._signed, found, ["digest"]).select("doc_id", "class_id", "n_links")
+        edges = self._verification.counted_edges()
+        links = edges.groupBy("node").agg(F.sum("links").alias("links"))
+        nodes = self._with_leaders(edges).join(links, "node", "left")
+        return join_lookup(self._signed, nodes, ["digest"]).selectExpr(
+            "if(unnamed, NULL, id) AS doc_id",
+            "if(leader.unnamed, NULL, leader.id) AS class_id",
+            "zeroifnull(links) + copies - 1 AS n_links",
+        )
 
     def pairs(self) -> DataFrame:
         """Every link between different texts once: their least ids, in order, and ``jaccard``."""
-        list_tile = self._similarity.list_tile
-        links = self._tiles().applyInArrow(lambda tile: list_tile(tile), PAIRS)
         ends = F.sort_array(F.array("doc_id", "other_id"))
-        return links.withColumns({"doc_id": ends[0], "other_id": ends[1]})
+        return self._verification.pairs().withColumns({"doc_id": ends[0], "other_id": ends[1]})
 
     def one_per_class(self) -> DataFrame:
         """The row with the least ``doc_id`` of each class, once, with all of its columns."""
-        key = spare_name(self._docs)
-        leaders = self._node_classes.where(F.col("first") == F.col("leader"))
-        wanted = leaders.select(F.col("first").dropFields("unnamed").alias(key))
-        columns = list(map(quoted, self._docs.columns))
-        tie_break = F.to_json(F.struct(*map(quoted, self._docs.drop("text").columns)))
-        rows = self._docs.groupBy(F.struct(*row_key()).alias(key))
-        distinct = rows.agg(F.min_by(F.struct(*columns), tie_break).alias("row"))
-        return distinct.join(wanted, key, "left_semi").select("row.*")
+        nodes = self._with_leaders(self._verification.spanning_edges())
+        leaders = nodes.where(F.col("first") == F.col("leader")).select("first.*")
+        tie_break = F.to_json(F.col("whole").dropFields("text"))
+        distinct = self._rows.groupBy(*ROW).agg(F.min_by("whole", tie_break).alias("whole"))
+        return distinct.join(leaders, ROW, "left_semi").select("whole.*")
+
+    def _candidates(self) -> DataFrame:
+        """The nodes that share a bucket, with their texts."""
+        members = self._nodes.select("node", F.explode("bands").alias("bucket"))
+        shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+        nodes = materialize(
+            members.join(shared, "bucket")
+            .groupBy("node")
+            .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("crowd"))
+            .join(self._nodes, "node")
+        )
+        found = self._rows.join(nodes.select("node", "first.*"), ROW)
+        texts = found.groupBy("node").agg(F.any_value("text").alias("text"))
+        doc_id = F.expr("if(first.unnamed, NULL, first.id)")
+        return nodes.join(texts, "node").withColumn("doc_id", doc_id)
 
-    @cached_property
-    def _node_classes(self) -> DataFrame:
-        """Each node with ``n_links``, and the first document of its class as ``leader``."""
-        summarize = self._similarity.summarize_tile
-        edges = materialize(self._tiles().applyInArrow(lambda tile: summarize(tile), EDGES))
+    def _with_leaders(self, edges: DataFrame) -> DataFrame:
+        """Each node with the first row of its class as ``leader``."""
         nodes = self._nodes.select("node", "digest", "first", "copies")
         members = connected_components(edges).join(nodes.select("node", "first"), "node")
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-        links = edges.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = with_lookup(members, leaders, ["component"]).select("node", "leader")
-        return nodes.join(linked.join(links, "node"), "node", "left").select(
-            "digest",
-            "first",
-            F.coalesce("leader", "first").alias("leader"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-
-    def _crowded_buckets(self) -> DataFrame:
-        """The members of buckets with several nodes, and each bucket's least node as ``anchor``."""
-        members = self._nodes.select("node", "grams", F.explode("bands").alias("bucket"))
-        summary = F.min("node").alias("anchor"), F.count("*").alias("size")
-        anchors = members.groupBy("bucket").agg(*summary).where("size > 1").drop("size")
-        return materialize(with_lookup(members, anchors, ["bucket"], how="inner"))
-
-    def _cells(self) -> DataFrame:
-        """The nodes of each block in each bucket. A node's least anchor decides its block."""
-        members = self._crowded_buckets()
-        weight = F.greatest(F.max("grams"), F.lit(MIN_NODE_GRAMS))
-        homes = members.groupBy("node").agg(F.min("anchor").alias("anchor"), weight.alias("weight"))
-        parts = F.ceil(F.sum("weight") / self._similarity.block_grams).alias("parts")
-        block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-        blocks = with_lookup(homes, homes.groupBy("anchor").agg(parts), ["anchor"])
-        cells = members.join(blocks.select("node", block), "node").groupBy("bucket", "block")
-        return materialize(cells.agg(F.collect_list("node").alias("nodes")))
-
-    def _tiles(self) -> GroupedData:
-        """For two blocks, or one with itself, the nodes that meet in a bucket, with their texts."""
-        cells = self._cells()
-        seats = (
-            cells.join(cells.select("bucket", F.col("block").alias("facing")), "bucket")
-            .where("block != facing OR size(nodes) > 1")
-            .groupBy("block", "facing")
-            .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
-            .select(
-                F.explode("nodes").alias("node"),
-                "block",
-                F.least("block", "facing").alias("low"),
-                F.greatest("block", "facing").alias("high"),
-            )
-        )
-        key = F.col("first").dropFields("unnamed").alias("key")
-        seated = seats.join(self._nodes.select("node", key, "copies", "bands"), "node")
-        texts = self._docs.select(F.struct(*row_key()).alias("key"), whole_text().alias("text"))
-        distinct = texts.groupBy("key").agg(F.first("text").alias("text"))
-        tiles = seated.join(distinct, "key").withColumn("doc_id", F.expr("bigint(key.doc_id)"))
-        return tiles.drop("key").groupBy("low", "high")
+        led = join_lookup(members, leaders, ["component"]).select("node", "leader")
+        return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -71,6 +72,29 @@ class Banding:
         return pa.ListArray.from_arrays(per_set, bands.T.ravel().view(np.int64))
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked from ``threshold`` on; a pair at it is found with chance ``recall``."""
+
+    gram: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    max_hashes: int = 300
+    # The most n-grams on one side of a verifying task. It changes no link.
+    block_grams: int = 1 << 18
+
+    @property
+    def banding(self) -> Banding:
+        """The bands and rows that reach the recall."""
+        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
+
+    def sign(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, pa.ListArray]:
+        """Each text's digest, which equal word sequences share, its n-gram count and its bands."""
+        grams, bounds = word_grams(texts, self.gram)
+        digests = [hashlib.sha256(part).digest()[:16] for part in np.split(grams, bounds[1:-1])]
+        return digests, np.diff(bounds), self.banding.hashes(grams, bounds)
+
+
 class GramSets:
     """Whole n-gram sets as rows of bits. An n-gram of a single set only counts towards its size."""
 

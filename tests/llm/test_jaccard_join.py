@@ -7,9 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from sunwake.llm import verification
 from sunwake.llm.components import connected_components
-from sunwake.llm.jaccard_join import JaccardJoin, Similarity
-from sunwake.llm.minhash import Banding
+from sunwake.llm.jaccard_join import JaccardJoin
+from sunwake.llm.minhash import Banding, Similarity
 from sunwake.llm.queries import near_duplicate_classes
 from sunwake.operators.reshape import small_table
 from tests.llm.corpus import numbered, prose, split_words
@@ -70,6 +71,28 @@ def test_no_link_is_lost_or_doubled_whatever_the_block_size(spark, texts, block_
     assert sorted(join.pairs().collect()) == between_texts
 
 
+def test_the_copies_of_a_template_are_counted_without_being_paired(spark, monkeypatch):
+    seats, seated = verification._seats, []
+
+    def recording(nodes):
+        seated.append(seats(nodes).count())
+        return seats(nodes)
+
+    monkeypatch.setattr(verification, "_seats", recording)
+    stamped = [f"{prose(1, 100)} Request {number}" for number in range(3000)]
+    join = JaccardJoin(numbered(spark, [*stamped, *(prose(seed, 20) for seed in range(2, 6002))]))
+    classes = Counter(row[1:] for row in join.classes().collect())
+    assert classes.most_common(1) == [((0, 2999), 3000)] and len(classes) == 6001
+    assert seated == [0]
+
+
+def test_whole_rows_are_shuffled_once_to_be_filtered(spark, texts, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(JaccardJoin(numbered(spark, texts)).one_per_class())
+    whole_rows = plan.partition("LocalTableScan")[0]
+    assert whole_rows.count("Exchange") == 1
+
+
 def test_the_sample_matches_comparing_all_pairs(spark, sample_dir, documents):
     texts = [row.text for row in documents.orderBy("doc_id").collect()]
     found = sorted(near_duplicate_classes(spark, sample_dir).collect())
