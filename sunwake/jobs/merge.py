@@ -141,8 +141,7 @@ def merge_late_reports(warehouse: PartitionedTable, reports: DataFrame, delivery
     def revised_rows() -> DataFrame:
         hours = materialize(flare_hours(reports))
         touched = hours.selectExpr("station_id", "hour_ts AS ts")
-        stored = warehouse.read(warehouse.parts_of(touched))
-        return add_late_flares(stored.join(touched, touched.columns, "left_semi"), hours)
+        return add_late_flares(warehouse.read_like(touched, "station_id", "ts"), hours)
 
     with scratch_space(warehouse.spark):
         warehouse.upsert(delivery, revised_rows)

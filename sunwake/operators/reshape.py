@@ -32,9 +32,10 @@ def with_totals(summary: DataFrame, **totals: str) -> DataFrame:
     return whole.select(F.inline("_rows"), *totals)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, known_count: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if its counted size allows; else it joins by shuffle."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    count = rows.count() if known_count is None else known_count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def join_lookup(

@@ -59,9 +59,9 @@ class LiveWarehouse(LiveTable):
 
         def new_and_revised() -> DataFrame:
             flaring = reported.selectExpr("station_id", "hour_ts AS ts")
-            revised, observed = map(self.result.parts_of, (flaring, readings))
-            affected = self.result.read(revised).join(flaring, flaring.columns, "left_semi")
+            affected = self.result.read_like(flaring, "station_id", "ts")
             known = affected.select(*readings.columns).union(readings).distinct()
-            return attach_flares(known, hours.read([*revised, *observed]))
+            needed = flaring.union(readings.select(flaring.columns)).toDF("station_id", "hour_ts")
+            return attach_flares(known, hours.read_like(needed, *needed.columns))
 
         self.result.upsert(change, new_and_revised)

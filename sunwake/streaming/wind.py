@@ -98,10 +98,8 @@ class LiveStormWatch(LiveTable):
         readings.upsert(change, arrived.distinct)
 
         def revised_days() -> DataFrame:
-            touched = arrived.selectExpr("station_id", "date(ts) AS day").distinct()
             return (
-                daily_means(readings.read(readings.parts_of(arrived)))
-                .join(touched, touched.columns, "left_semi")
+                daily_means(readings.read_like(arrived, "station_id", F.to_date("ts")))
                 .withColumnRenamed("sample_count", "readings")
                 .withColumn("is_storm", is_storm("dst_index_daily"))
             )

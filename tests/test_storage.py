@@ -1,5 +1,6 @@
 """Scratch folders, saved tables and revisions that survive a stop."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -127,6 +128,14 @@ def test_a_change_that_was_written_but_not_marked_does_not_count(spark, totals,
     assert dict(totals.read().collect())[1] == 25
 
 
+def test_rows_that_are_not_asked_for_are_dropped_before_they_are_merged(spark, totals):
+    totals.upsert("first", lambda: small_table(spark, [(1, 10), (3, 4)], SCHEMA))
+    asked = small_table(spark, [(1, 0), (1, 0), (99, 0)], SCHEMA)
+    assert totals.read_like(asked, "key").collect() == [(1, 15)]
+    counting = replace(totals, merge=lambda rows: rows.selectExpr("0 key", "count(*) total"))
+    assert counting.read_like(asked, "key").first().total == 2
+
+
 def test_a_change_name_cannot_leave_the_table(totals):
     with pytest.raises(ValueError, match="Name a change"):
         totals.upsert("../elsewhere", totals.read)
