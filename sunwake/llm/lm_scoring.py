@@ -1,110 +1,63 @@
 """Scoring texts by an unpruned n-gram model of their own corpus.
 
-The model is never gathered or broadcast. Documents are dealt into blocks of bounded size, and
-n-grams into shards by their hash:
+The model is never gathered or broadcast. Documents are dealt into blocks of bounded size:
 
-1. Each block sends its distinct n-grams, with their training counts, to their shards. However
-   common an n-gram is, it leaves a block once.
-2. Each shard adds the counts up, and answers every block with the totals that it asked for.
-3. Each block builds its part of the backoff automaton from those, and walks its texts through it.
-
-What a block sends to a shard is one compressed message, about five bytes per n-gram.
+1. Each block sends the hashes of its distinct n-grams, with their training counts, to an
+   ``Exchange``, which answers with their counts in the whole corpus.
+2. From those it builds its part of the backoff automaton, and walks its texts through that.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.llm.backoff_automaton import Automaton, Grams, Smoothing, word_probability
-from sunwake.llm.batches import offsets
 from sunwake.llm.columns import whole_text
+from sunwake.llm.count_exchange import MESSAGES, Exchange, answered_totals
 
 BLOCK_BYTES = 6_000_000
 ROW_BYTES = 16
 # Longer n-grams are told apart by this many more bits than it takes to number the corpus's bytes.
-# So at any size, fewer than one in a million shares its count with another. Words get all 64.
+# Up to 100 TB, about one in a million or fewer shares its count with another. Words get all 64.
 SPARE_KEY_BITS = 20
-REQUESTS = "block long, order long, shard long, keys binary, counts binary"
-ANSWERS = "block long, order long, shard long, counts binary"
 SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
 
 
-def _compress(numbers: np.ndarray) -> bytes:
-    """Bytes of equal significance go together, so that unused ones cost next to nothing."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _expand(messages: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = (np.frombuffer(zstandard.decompress(data), np.uint8) for data in messages.to_pylist())
-    return [plane.reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
-
-
-def _totals(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's count of each distinct key, each requested key's place there, and ``offsets``."""
-    keys = [np.cumsum(gaps) for gaps in _expand(requests["keys"])]
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(_expand(requests["counts"]))).astype(np.int64)
-    return totals, places, offsets(list(map(len, keys)))
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    totals, places, bounds = _totals(requests)
-    answers = [_compress(totals[places[start:end]]) for start, end in pairwise(bounds)]
-    return requests.select(["block", "order", "shard"]).append_column("counts", pa.array(answers))
-
-
-def _count_words(requests: pa.Table) -> pa.Table:
-    totals = _totals(requests)[0] if requests["order"][0].as_py() == 1 else np.zeros(0, np.int64)
-    return pa.table({"tokens": [totals.sum()], "types": [np.count_nonzero(totals)]})
-
-
 @dataclass(frozen=True)
 class _BlockWork:
     """The two visits to a block. Both list its n-grams in the same order: by length, then key."""
 
     smoothing: Smoothing
-    shards: int
-    key_bits: int
+    exchange: Exchange
+    unused_key_bits: int
 
     def _grams(self, block: pa.Table) -> Grams:
         return Grams(block["text"], block["is_training"].to_numpy(), self.smoothing.order)
 
     def ask(self, block: pa.Table) -> pa.Table:
-        """One message for each order and shard that the block has n-grams of."""
+        """The block's messages, in one channel for each length of n-gram."""
         grams, number, messages = self._grams(block), block["block"][0].as_py(), []
         for order, members in enumerate(grams.orders, start=1):
             by_key = np.argsort(grams.key[members])
-            keys, counts = grams.key[members][by_key], grams.count[members][by_key]
-            shards = ((keys >> 32) * self.shards >> 32).astype(np.int64)
-            keys >>= 0 if order == 1 else 64 - self.key_bits
-            for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(keys)]):
-                gaps = np.diff(keys[start:end], prepend=np.uint64(0))
-                address = number, order, int(shards[start])
-                messages.append((*address, _compress(gaps), _compress(counts[start:end])))
-        columns = list(map(list, zip(*messages, strict=True)))
-        return pa.table(columns, ["block", "order", "shard", "keys", "counts"])
+            unused = self.unused_key_bits if order > 1 else 0
+            keys = grams.key[members][by_key] >> unused << unused
+            counts = grams.count[members][by_key]
+            messages.append(self.exchange.messages(number, order, keys, counts))
+        return pa.concat_tables(messages)
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The scores of the block's texts, given the answers to all of its messages."""
-        grams, counts = self._grams(block), [np.zeros(1, np.int64)]
-        answers = answers.sort_by("shard")
+        grams, corpus = self._grams(block), answers["corpus"][0].as_py()
+        counts, words = np.zeros(len(grams.key), np.int64), grams.stream[1:]
         for order, members in enumerate(grams.orders, start=1):
-            messages = answers["counts"].filter(answers["order"].to_numpy() == order)
-            counts.append(np.empty(members.stop - members.start, np.int64))
-            counts[-1][np.argsort(grams.key[members])] = np.concatenate(
-                [np.empty(0, np.uint64), *_expand(messages)]
-            )
-        counts, words = np.concatenate(counts), grams.stream[1:]
-        corpus = answers["corpus"][0].as_py()
+            counts[members][np.argsort(grams.key[members])] = answered_totals(answers, order)
         automaton = Automaton(grams, counts, **corpus, smoothing=self.smoothing)
         word_counts = counts[grams.orders[0]]
         word_weights = np.log10(word_probability(word_counts, **corpus))
@@ -132,11 +85,12 @@ def score_by_corpus(
     Tokens are words, with A to Z in lower case, and one end per text. For each row this returns
     ``doc_id``, ``is_training``, ``n_tokens``, ``n_known`` (those seen in training), the corpus's
     ``train_tokens``, and two log10 probabilities: ``base_score`` by single words, and ``score``
-    by the automaton. To score one corpus by another, pass their union.
+    by the automaton. No other column is returned. To score one corpus by another, pass their union.
 
-    A null or empty text is just its end. Repeated rows each count and are each returned. Without
-    training texts every token is unknown and certain, so scores are 0. A task needs about 40 times
-    ``block_bytes`` of memory, or as much for the longest text; larger blocks shuffle less.
+    A null or empty text is just its end, and a null ``is_training`` is false. Repeated rows each
+    count and are each returned. Without training texts every token is unknown and certain, so
+    scores are 0; an empty table gives no rows. A task needs about 40 times ``block_bytes`` of
+    memory, or as much for the longest text; larger blocks shuffle less.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -145,16 +99,15 @@ def score_by_corpus(
     )
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    work = _BlockWork(smoothing, n_blocks, min(64, size.bit_length() + SPARE_KEY_BITS))
-    # Each of these two shuffles is written once and read twice.
+    unused_key_bits = max(0, 64 - size.bit_length() - SPARE_KEY_BITS)
+    work = _BlockWork(smoothing, Exchange.among(n_blocks), unused_key_bits)
+    # This shuffle is written once and read twice.
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     blocks = rows.withColumn("block", number).repartition("block").groupBy("block")
-    requests = blocks.applyInArrow(lambda block: work.ask(block), REQUESTS)
-    shards = requests.repartition("order", "shard").groupBy("order", "shard")
-    corpus = shards.applyInArrow(_count_words, "tokens long, types long").select(
-        F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
-    )
-    answers = shards.applyInArrow(_answer, ANSWERS).withColumn("corpus", corpus.scalar())
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    messages = blocks.applyInArrow(lambda block: work.ask(block), MESSAGES)
+    answers, words = work.exchange.add_up(messages, measured_channel=1)
+    corpus = F.struct(F.sum("total").alias("tokens"), F.sum("counted_keys").alias("types"))
+    answers = answers.withColumn("corpus", words.select(corpus).scalar())
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
         lambda block, found: work.score(block, found), SCORES
     )

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sunwake.llm import count_exchange
 from sunwake.llm.backoff_automaton import Smoothing
 from sunwake.llm.lm_scoring import score_by_corpus
 from sunwake.llm.queries import language_model_scores
@@ -49,8 +50,11 @@ class PlainModel:
         )
 
 
-@pytest.mark.parametrize("order", [2, 3, 5])
-def test_scores_equal_the_formula_across_many_blocks(spark, order):
+@pytest.mark.parametrize(("order", "bits_per_level"), [(2, 12), (3, 12), (5, 12), (3, 2), (2, 1)])
+def test_scores_equal_the_formula_across_blocks_and_relays(
+    spark, monkeypatch, order, bits_per_level
+):
+    monkeypatch.setattr(count_exchange, "MAX_BITS_PER_LEVEL", bits_per_level)
     texts = [f"{prose(seed % 7, 6)} {prose(seed, seed * 5)} Á W{seed}" for seed in range(80)]
     texts += ["", "ba", "BA ba ba ba ba ba", "á"] * 3
     smoothing = Smoothing(order=order)
@@ -59,6 +63,11 @@ def test_scores_equal_the_formula_across_many_blocks(spark, order):
     assert [row[2:] for row in in_id_order(scored)] == list(map(model.measures, texts))
 
 
+def test_relays_bound_the_messages_of_a_block_at_any_size():
+    exchanges = map(count_exchange.Exchange.among, (1, 16_000, 30_000_000))
+    assert [(each.levels, each.bits) for each in exchanges] == [(1, 1), (1, 12), (2, 12)]
+
+
 def test_the_formula_is_a_distribution_after_every_history():
     model = PlainModel([prose(seed, 30) for seed in range(20)])
     words = [gram[0] for gram in model.counts if len(gram) == 1] + ["unknown"]
