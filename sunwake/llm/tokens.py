@@ -1,8 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,7 @@ from sunwake.llm.columns import whole_text, with_fields
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 100_000_000
 CHUNK_BYTES = 1 << 22
-MAX_CACHED_WORDS = 800_000
-MAX_CACHED_LENGTH = 40
+MAX_CACHE_BYTES = 1 << 25
 TEXTS_PER_CALL = 64
 TRAILING_MARKS = ".,;:!?*#$%&"
 # Latin, Greek and Cyrillic letters that stay letters when normalised and lower-cased, unlike İ.
@@ -39,22 +38,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self.is_wordwise = self._by_words(pa.array([PROBE])).to_pylist() == [*self._whole([PROBE])]
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self.is_wordwise = self._by_words(pa.array([PROBE])) == self._whole(pa.array([PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text, without special tokens around them."""
-        if self.is_wordwise:
-            return self._by_words(texts)
-        return pa.array(self._whole(texts.to_pylist()), pa.binary())
+        return self._by_words(texts) if self.is_wordwise else self._whole(texts)
 
-    def _whole(self, texts: list[str]) -> Iterator[bytes]:
-        for batch in batched(texts, TEXTS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+    def _whole(self, texts: pa.Array) -> pa.BinaryArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        batches = batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
+        encodings = chain.from_iterable(map(encode, batches))
+        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.binary())
 
     def _by_words(self, texts: pa.Array) -> pa.BinaryArray:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         stems = pc.utf8_rtrim(coded.dictionary, TRAILING_MARKS)
         is_plain = pc.match_substring_regex(coded.dictionary, PLAIN_WORD)
@@ -62,28 +60,28 @@ class Encoder:
         has_tail = pc.and_(is_plain, pc.not_equal(stems, coded.dictionary))
         marked = pc.if_else(has_tail, coded.dictionary, None)
         tails = pc.replace_substring_regex(marked, f"^[^{TRAILING_MARKS}]+", "").fill_null("")
-        ids = pc.binary_join_element_wise(self._recall(heads), self._recall(tails), b"")
+        parts = self._recall(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(parts[: len(heads)], parts[len(heads) :], b"")
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
     def _recall(self, words: pa.Array) -> pa.BinaryArray:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for place, new in zip(missing, self._whole([distinct[at] for at in missing]), strict=True):
-            ids[place] = new
-            if len(distinct[place]) <= MAX_CACHED_LENGTH:
-                self._known[distinct[place]] = new
-        return pa.array(ids, pa.binary()).take(coded.indices)
+        distinct = words.unique()
+        met = self._known.filter(pc.is_in(self._known["word"], distinct))
+        unmet = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        new = pa.table({"word": unmet, "ids": self._whole(unmet)})
+        self._known = pa.concat_tables([self._known, new]).combine_chunks()
+        while self._known.nbytes > MAX_CACHE_BYTES:
+            # Common words are met early, so the older half is the more useful one.
+            self._known = self._known.slice(0, len(self._known) // 2)
+        both = pa.concat_tables([met, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Add ``ids``: those of the whole text and then ``end_id``, four little-endian bytes each.
 
-    A null or empty text has only ``end_id``. The file is read where this is called and sent to
-    the executors, which need no copy of it.
+    A null or empty text has only ``end_id``, and a long one is never truncated. The file is read
+    where this is called and sent to the executors, which need no copy of it.
     """
     path = Path(tokenizer_file)
     if path.stat().st_size > MAX_TOKENIZER_BYTES:

@@ -19,6 +19,7 @@ from sunwake.llm.queries import END_ID, TOKENIZER_FILE, packed_pieces
 from sunwake.llm.tokens import Encoder, tokenize
 from sunwake.operators.reshape import small_table
 from tests.comparison import assert_same_rows
+from tests.llm.corpus import prose
 
 FRAGMENTS = [*" \n\t\x1c\xa0.,!&'İΣßJ1中", "̌", "'S", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -64,6 +65,13 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer_file, name):
     check()
 
 
+def test_a_full_cache_forgets_words_but_changes_no_id(tokenizer_file, true_ids, monkeypatch):
+    monkeypatch.setattr("sunwake.llm.tokens.MAX_CACHE_BYTES", 300)
+    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"))
+    for text in (prose(seed, 30) for seed in range(10)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [as_bytes(true_ids(text)[:-1])]
+
+
 def test_pricing_finds_the_best_knapsack():
     sizes, prices = np.array([3, 5, 7, 11]), np.array([0.13, -0.1, 0.33, 0.5])
     fitting = [np.array(p) for p in itertools.product(range(8), repeat=4) if sizes @ p <= 23]
