@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of their input.
+the last return the columns of their input, whatever their names. In every stage a null in another
+column than the text passes through, a long text is read whole, and an empty table stays empty.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,16 @@ from sunwake.llm.mixing import cyclic_weights, mix
 from sunwake.llm.packing import pack
 from sunwake.llm.pii import replace_personal_data
 from sunwake.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, surrogate_key, token_pieces
-from sunwake.sources.storage import materialize, read_input
+from sunwake.session import start_session
+from sunwake.sources.storage import (
+    read_input,
+    read_saved,
+    save_table,
+    scratch_folder,
+    scratch_space,
+)
+
+log = logging.getLogger("sunwake.corpus_pipeline")
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -30,31 +44,47 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that fit no learned language clearly."""
+    """Drop the documents without a letter, and those that fit no learned language clearly.
+
+    So null and empty texts go, and repeated rows stay or go together. Languages are learned from
+    the rows with a ``lang``; if there are none, nothing is identified and nothing stays.
+    """
     identified = LanguageModel.fit(docs).identify(_set_aside(docs))
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(identified.where(is_clear), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of exact and near copies."""
+    """Keep the document with the least id from each group of exact and near copies.
+
+    Repeated rows stay once, a null id sorts last, and all texts without a word form one group.
+    """
     return JaccardJoin(docs).one_per_class()
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates, and keep ``n_chars`` true."""
+    """Replace personal data and secrets by surrogates, and keep ``n_chars`` true.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are changed alike.
+    """
     replaced = _restored(replace_personal_data(_set_aside(docs), surrogate_key(spark)), docs)
     measured = replaced.withColumn("n_chars", F.length("text").cast("long"))
     return measured.select(*map(quoted, docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out whole documents until the sources have their target weights."""
+    """Repeat and leave out whole documents until the sources have their target weights.
+
+    Null is a source of its own, texts without a word go, and repeated rows get equally many copies.
+    """
     return mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return each piece's ids with its place in a sequence."""
+    """Tokenise the documents, and return each piece's ids with its place in a sequence.
+
+    Every copy of a document is packed. A null or empty text is just the id that ends a document.
+    """
     return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -67,9 +97,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, writing each result to shared storage."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, first_stage: str = STAGES[0][0]
+) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, and return the last one's result.
+
+    Each result is saved under its stage's name, in ``output`` or else in a shared scratch folder.
+    With a later ``first_stage``, a stopped run goes on from what the stage before it saved.
+    """
+    folder, names = output or scratch_folder(spark), [name for name, _ in STAGES]
+    if first := names.index(first_stage):
+        docs = read_saved(spark, f"{folder}/{names[first - 1]}")
+    else:
+        docs = read_input(spark, sf_dir, "documents")
+    for name, stage in STAGES[first:]:
+        with scratch_space(spark):
+            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        log.info("Stage %s saved %d rows", name, docs.count())
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    parser.add_argument("--first-stage", choices=dict(STAGES), default=STAGES[0][0])
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session(options.master)
+    run(spark, options.tables, options.output, options.first_stage)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from sunwake.errors import MissingInputError
 from sunwake.sources.storage import materialize
 from tests.llm.corpus import split_words
 from tests.llm.test_jaccard_join import true_classes, true_links
@@ -68,6 +69,25 @@ def test_odd_rows_pass_through_every_stage(spark, odd_documents):
     assert stages["packing"]
 
 
+def test_a_stopped_run_goes_on_from_a_saved_stage(spark, odd_documents, tmp_path):
+    command = ["--tables=gone", f"--output={tmp_path}", "--first-stage=packing"]
+    with pytest.raises(MissingInputError, match="source_mix"):
+        corpus_pipeline.main(command)
+    odd_documents.write.parquet(str(tmp_path / "source_mix"))
+    corpus_pipeline.main(command)
+    pieces = spark.read.parquet(str(tmp_path / "packing"))
+    assert pieces.where("start = 0").count() == odd_documents.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "wordless"), [("near_duplicates", 1), ("personal_data", 4), ("source_mix", 0)]
+)
+def test_later_stages_also_take_texts_without_words(spark, odd_documents, name, wordless):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, "")
+    assert result.dtypes == odd_documents.dtypes
+    assert sum(not split_words(doc.text) for doc in result.collect()) == wordless
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
