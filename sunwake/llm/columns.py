@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Makes a run's value from those of its two parts and the length of the second.
+Join = Callable[[Column, Column, int], Column]
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
@@ -14,8 +17,8 @@ def whole_text(name: str = "text") -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character is much faster than matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def row_key() -> tuple[Column, Column]:
@@ -38,6 +41,21 @@ def window_starts(items: Column, width: int) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
+def slide(items: Column, width: int, join: Join) -> Column:
+    """A value for each run of ``width`` items, in about log2(width) passes over the array."""
+
+    def joined(heads: Column, tails: Column, tail_width: int) -> Column:
+        count = F.greatest(F.size(items) - width + 1, F.lit(0))
+        parts = F.slice(heads, 1, count), F.slice(tails, width - tail_width + 1, count)
+        return F.zip_with(*parts, lambda head, tail: join(head, tail, tail_width))
+
+    if width == 1:
+        return items
+    if width % 2:
+        return joined(slide(items, width - 1, join), items, 1)
+    return let(slide(items, width // 2, join), lambda half: joined(half, half, width // 2))
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

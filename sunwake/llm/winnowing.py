@@ -8,16 +8,26 @@ Everything is a built-in expression over one document, so there is no shuffle an
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunwake.llm.columns import let, whole_text, window_starts, with_fields
+from sunwake.llm.columns import Join, let, slide, whole_text, window_starts, with_fields, words
 
 # Thai, kana and Han are written without spaces, so each of their characters is a token.
-_UNSPACED = r"฀-๿぀-鿿"
-TOKEN = rf"[^\s{_UNSPACED}]++|\S"
+UNSPACED = r"[\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}]"
+
+
+def _each_run(items: Column, width: int, join: Join) -> Column:
+    """Like ``slide``, but fewer items than ``width`` form one run."""
+
+    def of_items(bound: Column) -> Column:
+        rest = F.slice(bound, 2, width)
+        whole = F.aggregate(rest, bound[0], lambda so_far, item: join(so_far, item, 1))
+        is_short = F.size(bound).between(1, width - 1)
+        return F.when(is_short, F.array(whole)).otherwise(slide(bound, width, join))
+
+    return let(items, of_items)
 
 
 @dataclass(frozen=True)
@@ -40,24 +50,14 @@ class Winnowing:
         """The hash of each run of ``gram`` tokens. A shorter text is one run, an empty one none.
 
         The hash is a polynomial over GF(2): a step shifts it by one bit and adds the next token
-        by xor, and the token that leaves cancels the same way. Arrays have no running fold in
-        Spark, so each value is stated by its own ``gram`` steps.
+        by xor, and the token that leaves cancels the same way. Steps can be taken several at once.
         """
 
-        def roll(so_far: Column, token: Column) -> Column:
-            return F.shiftleft(so_far, 1).bitwiseXOR(token)
+        def roll(so_far: Column, following: Column, steps: int) -> Column:
+            return F.shiftleft(so_far, steps).bitwiseXOR(following)
 
-        def of_tokens(tokens: Column) -> Column:
-            def starting(at: Column) -> Column:
-                return reduce(roll, (tokens[at + i] for i in range(1, self.gram)), tokens[at])
-
-            is_short = F.size(tokens).between(1, self.gram - 1)
-            whole = F.array(F.aggregate(tokens, F.lit(0).cast("long"), roll))
-            each = F.transform(window_starts(tokens, self.gram), starting)
-            return F.when(is_short, whole).otherwise(each)
-
-        tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
-        return let(F.transform(tokens, lambda token: F.xxhash64(token)), of_tokens)
+        tokens = words(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 "))
+        return _each_run(F.transform(tokens, lambda token: F.xxhash64(token)), self.gram, roll)
 
     def choose(self, hashes: Column) -> Column:
         """Each window's rightmost minimum, once, as ``(position, hash)`` in order of position.
@@ -66,20 +66,14 @@ class Winnowing:
         """
 
         def of_hashes(values: Column) -> Column:
-            def rightmost_minimum(at: Column) -> Column:
-                places = [at, *(at + i for i in range(1, self.window))]
+            def lesser(left: Column, right: Column, _: int) -> Column:
+                return F.when(values[right] <= values[left], right).otherwise(left)
 
-                def place_of(least: Column) -> Column:
-                    hits = (F.when(F.get(values, place) == least, place) for place in places[::-1])
-                    return F.coalesce(*hits)
+            def mark(position: Column) -> Column:
+                return F.struct(position.alias("position"), values[position].alias("hash"))
 
-                return let(F.array_min(F.slice(values, at + 1, self.window)), place_of)
-
-            starts = F.sequence(F.lit(0), F.greatest(F.size(values) - self.window, F.lit(0)))
-            chosen = F.array_compact(F.array_distinct(F.transform(starts, rightmost_minimum)))
-            return F.transform(
-                chosen, lambda at: F.struct(at.alias("position"), values[at].alias("hash"))
-            )
+            chosen = _each_run(window_starts(values, 1), self.window, lesser)
+            return F.transform(F.array_distinct(chosen), mark)
 
         return let(hashes, of_hashes)
 
@@ -92,7 +86,8 @@ def fingerprint(docs: DataFrame, method: Winnowing = Winnowing()) -> DataFrame:
     """Add ``marks``, the fingerprint of each whole text, however long.
 
     A null, empty or blank text has no marks; any other has at least one. Equal texts, and so
-    repeated rows, have equal marks.
+    repeated rows, have equal marks. Other columns pass through, except one named ``marks``, and an
+    empty table stays empty.
     """
     return with_fields(docs, F.struct(method.marks(whole_text()).alias("marks")))
 
