@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunwake.llm.columns import WORD, let, whole_text, window_starts, with_fields, words
+from sunwake.llm.columns import WORD, let, slide, whole_text, with_fields, words
 
 SYMBOL = r"[#*$%&|<>]"
 # A line up to the last mark that ends a sentence, in several scripts, or to a closing colon.
@@ -102,8 +102,10 @@ def repeated_words(items: Column, width: int) -> Column:
         starts = let(F.sort_array(placed), repeated_starts)
         return F.when(has_repeat, let(starts, covered)).otherwise(0)
 
-    starts = window_starts(items, width)
-    return let(F.transform(starts, lambda at: F.xxhash64(F.slice(items, at + 1, width))), count)
+    def of_runs(hashes: Column) -> Column:
+        return slide(hashes, width, lambda head, tail, _: F.xxhash64(head, tail))
+
+    return let(let(F.transform(items, lambda word: F.xxhash64(word)), of_runs), count)
 
 
 def _total(numbers: Column) -> Column:
