@@ -30,14 +30,17 @@ MAX_BITS_PER_LEVEL = 12
 # A shard of the last level gets up to as many keys as this many senders have.
 SENDERS_PER_SHARD = 4
 # Keys of different channels are counted apart.
-MESSAGES = "sender long, channel long, shard long, keys binary, counts binary"
-ANSWERS = "sender long, channel long, shard long, counts binary"
+MESSAGES = "sender int, channel int, shard int, keys binary, counts binary"
+ANSWERS = "sender int, channel int, shard int, counts binary"
 SIZES = "total long, counted_keys long"
 
 
 def _compress(numbers: np.ndarray) -> bytes:
-    """Bytes of equal significance go together, so that unused ones cost next to nothing."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Bytes of equal significance are coded together, so unused bits cost next to nothing."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
+    coder = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    coded = [coder.compress(row) + coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for row in planes]
+    return b"".join(coded) + coder.flush()
 
 
 def _expand(packed: pa.ChunkedArray) -> list[np.ndarray]:
@@ -45,6 +48,12 @@ def _expand(packed: pa.ChunkedArray) -> list[np.ndarray]:
     return [plane.reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
 
 
+def dealt(rows: DataFrame, group: str, count: int) -> DataFrame:
+    """Deal ``count`` groups, numbered from 0, to partitions in turn. A hash would pile some up."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(math.ceil(count / math.ceil(count / most)), group)
+
+
 def answered_totals(answers: pa.Table, channel: int) -> np.ndarray:
     """From the answers to one sender, the totals of its keys in a channel, in their order."""
     packed = answers.filter(answers["channel"].to_numpy() == channel).sort_by("shard")["counts"]
@@ -100,9 +109,9 @@ class Exchange:
         gaps = [_compress(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
         return pa.table(
             {
-                "sender": np.full(len(parts), sender),
-                "channel": np.full(len(parts), channel),
-                "shard": shards.astype(np.int64),
+                "sender": np.full(len(parts), sender, np.int32),
+                "channel": np.full(len(parts), channel, np.int32),
+                "shard": shards.astype(np.int32),
                 "keys": pa.array(gaps, pa.binary()),
                 "counts": pa.array([_compress(counts[part]) for part in parts], pa.binary()),
             }
@@ -119,7 +128,7 @@ class Exchange:
             totals = _Shard(received).totals
             return pa.table({"total": [totals.sum()], "counted_keys": [np.count_nonzero(totals)]})
 
-        shards = messages.repartition("channel", "shard").groupBy("channel", "shard")
+        shards = dealt(messages, "shard", 2 ** (level * self.bits)).groupBy("channel", "shard")
         answers = shards.applyInArrow(lambda received: _Shard(received).answer(), ANSWERS)
         return Totals(answers, shards.applyInArrow(measure, SIZES))
 

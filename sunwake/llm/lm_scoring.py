@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sunwake.llm.backoff_automaton import Automaton, Grams, Smoothing, word_probability
 from sunwake.llm.columns import whole_text
-from sunwake.llm.count_exchange import MESSAGES, Exchange, answered_totals
+from sunwake.llm.count_exchange import MESSAGES, Exchange, answered_totals, dealt
 
 BLOCK_BYTES = 6_000_000
 ROW_BYTES = 16
@@ -102,12 +102,12 @@ def score_by_corpus(
     unused_key_bits = max(0, 64 - size.bit_length() - SPARE_KEY_BITS)
     work = _BlockWork(smoothing, Exchange.among(n_blocks), unused_key_bits)
     # This shuffle is written once and read twice.
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = rows.withColumn("block", number).repartition("block").groupBy("block")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = dealt(rows.withColumn("block", number), "block", n_blocks).groupBy("block")
     messages = blocks.applyInArrow(lambda block: work.ask(block), MESSAGES)
     answers, words = work.exchange.add_up(messages, measured_channel=1)
     corpus = F.struct(F.sum("total").alias("tokens"), F.sum("counted_keys").alias("types"))
     answers = answers.withColumn("corpus", words.select(corpus).scalar())
-    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
+    return blocks.cogroup(dealt(answers, "sender", n_blocks).groupBy("sender")).applyInArrow(
         lambda block, found: work.score(block, found), SCORES
     )
