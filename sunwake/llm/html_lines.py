@@ -42,6 +42,7 @@ FURNITURE_WORDS = frozenset(
 _DESCRIPTION = re.compile(r"(?:^|-)(?:has|with|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 # The parser fails on a decimal reference of thousands of digits. Eight already exceed Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -171,7 +172,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """Drop markup that never ends, as browsers do; the base class takes quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_line()
         for scope in self._scopes:
             scope.box.end = len(self.lines)

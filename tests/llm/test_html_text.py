@@ -100,6 +100,11 @@ def test_broken_markup_gives_trimmed_lines(source):
     assert all(line and line == " ".join(line.split()) for line in main_text(source).splitlines())
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_dropped(opening):
+    assert main_text(f"<p>Kept &amp; whole{opening * 100_000}") == "Kept & whole"
+
+
 def test_the_sample_s_articles_are_extracted_exactly(spark, sample_dir):
     pages = page_texts(spark, sample_dir).join(read_input(spark, sample_dir, "pages"), "page_id")
     rows = pages.collect()
