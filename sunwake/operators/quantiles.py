@@ -14,11 +14,11 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.numbers import sql_double
-from sunwake.operators.reshape import melt
+from sunwake.operators.reshape import melt, small_table
 
 # Into how many parts a bucket is cut, unless that would give a pass too many in all.
 FAN_OUT = 2**15
@@ -26,11 +26,16 @@ MAX_PARTS_PER_PASS = 2**19
 
 _BUCKET = np.dtype([("low", "f8"), ("high", "f8"), ("size", "i8")])
 
-# A value shortened to 8 significant bits by Veltkamp's splitting: 128 buckets for each power of
-# two, whatever a column's scale. The detour through a float bounds the number of such powers.
-_TAMED = "double(float(least(greatest(value, -1e38), 1e38)))"
-_SCALED = f"({_TAMED} * {sql_double(2**45 + 1)})"
-_COARSE_BUCKET = f"{_SCALED} - ({_SCALED} - {_TAMED})"
+
+def _coarse_bucket(value: str) -> Column:
+    """A value shortened to 8 significant bits by Veltkamp's splitting.
+
+    That makes 128 buckets for each power of two, whatever a column's scale. The detour through a
+    float bounds the number of such powers.
+    """
+    tamed = f"double(float(least(greatest({value}, -1e38), 1e38)))"
+    scaled = f"({tamed} * {sql_double(2**45 + 1)})"
+    return F.expr(f"{scaled} - ({scaled} - {tamed})")
 
 
 class OrderStatistics:
@@ -42,7 +47,8 @@ class OrderStatistics:
     def __init__(self, rows: DataFrame, columns: Sequence[str], fan_out: int = FAN_OUT):
         self._rows = rows
         self._fan_out = fan_out
-        self._buckets = dict(zip(columns, self._tally(rows, columns, _COARSE_BUCKET), strict=True))
+        coarse = self._tally(melt(rows, columns), _coarse_bucket("value"), len(columns))
+        self._buckets = dict(zip(columns, coarse, strict=True))
 
     def count(self, column: str) -> int:
         """The number of values in a column."""
@@ -128,26 +134,33 @@ class OrderStatistics:
     def _subdivide(self, wide: Sequence[tuple[str, int]]) -> None:
         """Replace some buckets by finer ones, in one pass over only the columns concerned."""
         fan_out = min(self._fan_out, max(2, MAX_PARTS_PER_PASS // len(wide)))
-        members, finer = [], []
-        for slot, (column, index) in enumerate(wide):
-            low, high, size = self._buckets[column][index]
-            inside = f"{column} >= {sql_double(low)} AND {column} <= {sql_double(high)}"
-            members.append(f"if({inside}, {column}, NULL)")
-            share = f"(value - {sql_double(low)}) / {sql_double(high - low)}"
-            bucket = "value" if size <= fan_out else f"rint({share} * {fan_out})"
-            finer.append(f"WHEN {slot} THEN {bucket}")
-        pieces = self._tally(self._rows, members, f"CASE slot {' '.join(finer)} END")
+        columns = list(dict.fromkeys(column for column, _ in wide))
+        ranges = small_table(
+            self._rows.sparkSession,
+            (
+                (slot, columns.index(column), *self._buckets[column][index].tolist())
+                for slot, (column, index) in enumerate(wide)
+            ),
+            "slot int, place int, low double, high double, size bigint",
+        ).withColumn("coarse", _coarse_bucket("low"))
+        members = (
+            melt(self._rows, columns)
+            .select(F.col("slot").alias("place"), "value", _coarse_bucket("value").alias("coarse"))
+            .join(F.broadcast(ranges), ["place", "coarse"])
+            .where("value BETWEEN low AND high")
+        )
+        finer = f"if(size <= {fan_out}, value, rint((value - low) / (high - low) * {fan_out}))"
+        pieces = self._tally(members, F.expr(finer), len(wide))
         for (column, index), piece in zip(wide, pieces, strict=True):
             buckets = self._buckets[column]
             self._buckets[column] = np.concatenate([buckets[:index], piece, buckets[index + 1 :]])
 
     @staticmethod
-    def _tally(rows: DataFrame, values: Sequence[str], bucket: str) -> list[np.ndarray]:
-        """For each value expression, its buckets in order. ``bucket`` must never decrease."""
+    def _tally(cells: DataFrame, bucket: Column, slot_count: int) -> list[np.ndarray]:
+        """For each ``slot``, the buckets of its values in order. ``bucket`` must never decrease."""
         table = (
-            melt(rows, values)
-            .where("value IS NOT NULL")
-            .groupBy("slot", F.expr(bucket).alias("bucket"))
+            cells.where("value IS NOT NULL")
+            .groupBy("slot", bucket.alias("bucket"))
             .agg(*map(F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS size")))
             .drop("bucket")
             .toArrow()
@@ -157,4 +170,4 @@ class OrderStatistics:
         if not np.isfinite([buckets["low"], buckets["high"]]).all():
             raise ValueError("Percentiles need finite values; turn NaN and infinities into null.")
         slots = table["slot"].to_numpy()
-        return [buckets[slots == slot] for slot in range(len(values))]
+        return [buckets[slots == slot] for slot in range(slot_count)]
