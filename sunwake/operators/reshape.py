@@ -46,10 +46,11 @@ def join_lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
     lookup that was just aggregated on the keys does not. A hash as a further key makes it so.
     """
-    alike = (F.col(name).cast(rows.schema[name].dataType) for name in keys)
-    hashed = {"_key_hash": F.xxhash64(*alike)}
-    joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*hashed, *keys], how)
-    return joined.drop(*hashed)
+    found = {f"_found_{name}": F.col(name).cast(rows.schema[name].dataType) for name in keys}
+    equal = [F.col(name) == F.col(other) for name, other in zip(keys, found, strict=True)]
+    matches = [F.xxhash64(*keys) == F.xxhash64(*found), *equal]
+    joined = rows.join(lookup.withColumns(found).drop(*keys), matches, how)
+    return joined.select(*keys, *joined.drop(*keys, *found).columns)
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
