@@ -17,6 +17,7 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+NARROW_ROWS_PER_FILE = 500_000
 
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
@@ -108,11 +109,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, narrow_rows: int | None = None) -> DataFrame:
     """Compute rows once, into a scratch folder, for steps that read them several times.
 
-    The copy outlives lost executors, and later passes read only the columns they need.
+    The copy outlives lost executors, and later passes read only the columns they need. If the work
+    comes to about ``narrow_rows`` rows of a few numbers, it gets no more tasks and files than that
+    calls for.
     """
+    if narrow_rows is not None:
+        rows = rows.coalesce(narrow_rows // NARROW_ROWS_PER_FILE + 1)
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)

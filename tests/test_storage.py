@@ -39,6 +39,12 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_few_narrow_rows_are_stored_in_few_files(spark):
+    rows = spark.range(0, 90, 1, 9)
+    sizes = (None, 90, 2 * storage.NARROW_ROWS_PER_FILE, 10**12)
+    assert [len(storage.materialize(rows, size).inputFiles()) for size in sizes] == [9, 1, 3, 9]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
