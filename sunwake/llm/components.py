@@ -25,7 +25,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         .selectExpr("other AS node", "least AS other")
     )
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    tied = _with_least_neighbour(materialize(downward))
+    tied = _with_least_neighbour(downward)
     return tied.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
@@ -43,8 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to shared storage, so a lost executor costs only a part of one round.
     """
     edges = edges.where("node != other").select("node", "other")
-    edges = materialize(_contract(edges))
+    count = edges.count()
+    edges = materialize(_contract(edges), count)
     while not _are_stars(edges):
-        edges = materialize(_contract(edges))
+        edges = materialize(_contract(edges), count)
     members = F.explode(F.array("node", "other")).alias("node")
     return edges.select(members, F.col("other").alias("component")).distinct()

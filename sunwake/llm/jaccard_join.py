@@ -42,12 +42,15 @@ class JaccardJoin:
         )
         signature = per_text(similarity.sign, F.col("text"), SIGNATURE)
         self._signed = materialize(with_fields(self._rows.drop("whole"), signature).drop("text"))
+        self._count = self._signed.count()
+        band_count = self._count * similarity.banding.bands
         self._nodes = materialize(
             self._signed.groupBy("digest", "grams", "bands")
             .agg(F.min(F.struct(*ROW)).alias("first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("node", F.monotonically_increasing_id()),
+            band_count,
         )
-        self._verification = Verification(materialize(self._candidates()), similarity)
+        self._verification = Verification(materialize(self._candidates(), band_count), similarity)
 
     def classes(self) -> DataFrame:
         """For every row its ``doc_id``, its ``class_id`` and ``n_links``, the rows linked to it.
@@ -79,17 +82,16 @@ class JaccardJoin:
     def _candidates(self) -> DataFrame:
         """The nodes that share a bucket, with their texts."""
         members = self._nodes.select("node", F.explode("bands").alias("bucket"))
-        shared = materialize(members.groupBy("bucket").count().where("count > 1"))
-        nodes = materialize(
-            members.join(shared, "bucket")
+        shared = members.groupBy("bucket").count().where("count > 1")
+        nodes = (
+            join_lookup(members, shared, ["bucket"])
             .groupBy("node")
             .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("crowd"))
             .join(self._nodes, "node")
         )
-        found = self._rows.join(nodes.select("node", "first.*"), ROW)
-        texts = found.groupBy("node").agg(F.any_value("text").alias("text"))
-        doc_id = F.expr("if(first.unnamed, NULL, first.id)")
-        return nodes.join(texts, "node").withColumn("doc_id", doc_id)
+        found = self._rows.drop("whole").join(nodes.select("*", "first.*"), ROW)
+        named = found.withColumn("doc_id", F.expr("if(unnamed, NULL, id)")).drop("first", *ROW)
+        return named.dropDuplicates(["node"])
 
     def _with_leaders(self, edges: DataFrame) -> DataFrame:
         """Each node with the first row of its class as ``leader``."""
@@ -97,4 +99,5 @@ class JaccardJoin:
         members = connected_components(edges).join(nodes.select("node", "first"), "node")
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
         led = join_lookup(members, leaders, ["component"]).select("node", "leader")
-        return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
+        everyone = nodes.join(materialize(led, self._count), "node", "left")
+        return everyone.withColumn("leader", F.coalesce("leader", "first"))

@@ -13,6 +13,7 @@ square of a bucket; but it spreads over many tiles, which return counts and a sp
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,8 @@ class Verification:
 
     def __init__(self, candidates: DataFrame, similarity: Similarity):
         self._similarity = similarity
+        band_count = candidates.count() * similarity.banding.bands
+        self._store = partial(materialize, narrow_rows=band_count)
         self._texts = candidates.select("node", "doc_id", "copies", "bands", "text")
         members = candidates.select(
             "node",
@@ -97,7 +100,7 @@ class Verification:
             F.explode("buckets").alias("bucket"),
         )
         leading = members.groupBy("bucket").agg(F.max("standing").alias("leading"))
-        self._nodes = materialize(
+        self._nodes = self._store(
             join_lookup(members, leading, ["bucket"])
             .groupBy("node", "copies", "weight")
             .agg(F.max("leading").node.alias("centre"), F.collect_list("bucket").alias("buckets"))
@@ -120,7 +123,7 @@ class Verification:
         return self._tiles(nodes).applyInArrow(lambda tile: _list_tile(tile, similarity), PAIRS)
 
     def _edges(self, closeness: float) -> DataFrame:
-        similarity, nodes = self._similarity, materialize(self._with_cores(closeness))
+        similarity, nodes = self._similarity, self._store(self._with_cores(closeness))
         cores = nodes.where("in_core")
         sizes = cores.groupBy("centre").agg(F.sum("copies").alias("size"))
         known = join_lookup(cores, sizes, ["centre"]).selectExpr("node", "centre", "size - copies")
@@ -148,10 +151,10 @@ class Verification:
 
     def _tiles(self, nodes: DataFrame) -> GroupedData:
         """For two blocks, or one with itself, their nodes with texts."""
-        seats = materialize(_seats(nodes))
+        seats = self._store(_seats(nodes))
         weights = seats.groupBy("side", "facing").agg(F.sum("weight").alias("own"))
         opposite = weights.toDF("facing", "side", "other")
-        meetings = materialize(weights.join(opposite, ["side", "facing"]))
+        meetings = self._store(weights.join(opposite, ["side", "facing"]))
         size = self._block_grams(meetings)
         own_part = F.pmod(F.xxhash64("node"), F.ceil(F.col("own") / size))
         other_parts = F.sequence(F.lit(0), F.ceil(F.col("other") / size) - 1)
