@@ -184,10 +184,13 @@ def _body(
     parts = set(chain(core, *(region for region in heavy if len(region) > 1)))
 
     def belongs(number: int) -> bool:
-        line = page.lines[number]
-        box = line.box.parent if line.box.role == "td" else line.box
-        is_like_best = box.kind in (home.kind, frame.kind) and line.block not in HEADINGS
-        return frame.role == "article" or number in parts or line.box is home or is_like_best
+        box, block = page.lines[number].box, page.lines[number].block
+        if frame.role == "article" or number in parts or box is home:
+            return True
+        is_wrapper = block == "p" and len(box.lines) == 1 and not box.has_class
+        if box.role == "td" or (is_wrapper and frame.parent):
+            box = box.parent
+        return box.kind in (home.kind, frame.kind) and block not in HEADINGS
 
     return frame, [number for number in frame.lines if prose[number] and belongs(number)]
 

@@ -46,6 +46,7 @@ LAYOUTS = {
         f"<div class=part>{HEADLINE}{''.join(PARAGRAPHS[:2])}</div><div><a href=x>Buy</a></div>"
         f"<div class=part>{''.join(PARAGRAPHS[2:])}</div><div><p>{prose(4, 30)}</div>"
     ),
+    "wrapped ending": f"<div>{HEADLINE}{''.join(PARAGRAPHS[:3])}<div>{PARAGRAPHS[3]}</div></div>",
     "sections": f"<div>{HEADLINE}{''.join(f'<section>{p}</section>' for p in PARAGRAPHS)}</div>",
     "site name": (
         f"<div><header><h1>Site</h1></header><ul>{MENU}</ul><div><p>{prose(4, 30)}</div>"
