@@ -33,13 +33,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     taken = entities.select("kind", F.col("entity").alias("surrogate"))
     rivals = Window.partitionBy("kind", "surrogate").orderBy("entity")
-    waiting, granted = entities, None
+    waiting, granted, total = entities, None, entities.count()
     for attempt in count():
         proposal = propose(F.col("kind"), F.col("entity"), key, attempt)
         judged = materialize(
             with_fields(waiting, F.struct(proposal.alias("surrogate")))
             .join(taken.withColumn("clash", F.lit(True)), ["kind", "surrogate"], "left")
-            .withColumn("won", F.col("clash").isNull() & (F.row_number().over(rivals) == 1))
+            .withColumn("won", F.col("clash").isNull() & (F.row_number().over(rivals) == 1)),
+            narrow_rows=total,
         )
         winners = judged.where("won").select("kind", "entity", "surrogate")
         granted = winners if granted is None else granted.union(winners)
