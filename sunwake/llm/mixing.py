@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.numbers import random_draw
-from sunwake.llm.columns import WORD, row_key, spare_name, whole_text, with_lookup
+from sunwake.llm.columns import row_key, spare_name, whole_text, with_lookup, words
 from sunwake.operators.series import Series
 from sunwake.schema import SEED
 from sunwake.sources.storage import materialize
@@ -113,9 +113,10 @@ def _round_fractions(units: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _plan(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
+    size = F.size(words(whole_text())).cast("long").alias("size")
     rows = docs.select("source", *row_key(), size)
-    units = materialize(rows.groupBy(*UNIT, "size").agg(F.sum("size").alias("words")))
+    total = docs.count()
+    units = materialize(rows.groupBy(*UNIT, "size").agg(F.sum("size").alias("words")), total)
     sizes = units.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.count("*").alias("units")
     )
@@ -125,7 +126,7 @@ def _plan(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
         ["source"],
         lambda found: F.struct(F.greatest(found["weight"], F.lit(0.0)).alias("weight")),
     )
-    due = with_lookup(units, source_targets(materialize(sources), mixture), ["source"])
+    due = with_lookup(units, source_targets(materialize(sources, total), mixture), ["source"])
     epochs = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     due = due.withColumns({"whole": F.floor(epochs), "chance": epochs % 1})
     rounded = _round_fractions(due.where("chance > 0"), mixture).select(*due.columns)
@@ -149,7 +150,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     nearer whole number, so a source misses its target by at most half a document.
 
     A null, empty or blank text has size 0 and no copies, and no text is cut, however long. Rows
-    equal in source, id and text are rounded as one document. Reruns agree.
+    equal in source, id and text are rounded as one document, and a null id is an id like any other.
+    Ties in size go by id, so reruns agree. Other columns pass through unless a result has their
+    name, and an empty table stays empty.
     """
     return with_lookup(docs, _plan(docs, weights, mixture), ["source", *row_key()])
 
