@@ -5,8 +5,10 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from sunwake.jobs.backtest import backtest
 from sunwake.learning import deep_forest, forest, trees
 from sunwake.learning.forest import ForestSettings, fit_forest
+from sunwake.plans.inputs import SAMPLE_ID
 from sunwake.schema import LABEL
 
 
@@ -63,3 +65,20 @@ def test_trunks_and_branches_together_find_the_classes(spark, monkeypatch):
     found = chances(fit_forest(rows, ForestSettings(trees=12, trees_per_trunk=4)), rows)
     np.testing.assert_allclose(found.sum(axis=1), 1, rtol=1e-6)
     assert (found.argmax(axis=1) == rows.toArrow()[LABEL].to_numpy()).mean() > 0.99
+
+
+def hours(spark):
+    """A station's hours around the start of 2020, with major flares while the field is strong."""
+    return spark.range(0, 4000, numPartitions=1).selectExpr(
+        "id AS sample_id",
+        "1L AS station_id",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2019-10-01') AS ts",
+        "3 + 10 * (id div 500 % 2) + sin(id) AS imf_b_avg",
+        f"int(4 * (id div 500 % 2)) AS {LABEL}",
+    )
+
+
+def test_a_large_forest_forecasts_the_next_day(spark, workspace):
+    forecasts = backtest(hours(spark), SAMPLE_ID, workspace)
+    scores = dict(forecasts.groupBy("major_ahead").avg("major_score").collect())
+    assert scores[1] > scores[0] + 0.3
