@@ -6,7 +6,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sunwake.jobs.backtest import backtest
+from sunwake.jobs.settings import Settings
+from sunwake.jobs.steps import Run, run_steps
+from sunwake.jobs.workspace import WAREHOUSE
 from sunwake.learning import deep_forest, forest, trees
+from sunwake.learning.boosting import BoostingSettings
+from sunwake.learning.classifier import FOREST, FlareClassifier
 from sunwake.learning.forest import ForestSettings, fit_forest
 from sunwake.plans.inputs import SAMPLE_ID
 from sunwake.schema import LABEL
@@ -82,3 +87,11 @@ def test_a_large_forest_forecasts_the_next_day(spark, workspace):
     forecasts = backtest(hours(spark), SAMPLE_ID, workspace)
     scores = dict(forecasts.groupBy("major_ahead").avg("major_score").collect())
     assert scores[1] > scores[0] + 0.3
+
+
+def test_the_training_step_saves_a_whole_large_forest(spark, workspace):
+    hours(spark).write.parquet(workspace.table(WAREHOUSE))
+    settings = Settings(boosting=BoostingSettings(max_iterations=1, max_depth=1))
+    run_steps(Run(workspace, settings=settings), first=6, last=6)
+    saved = FlareClassifier.load(spark, workspace.model(FOREST))
+    assert [sum(leaf_sizes(tree)) for tree in saved.trees] == [3200] * 200
