@@ -11,10 +11,11 @@ from sunwake.jobs.steps import Run, run_steps
 from sunwake.jobs.workspace import WAREHOUSE
 from sunwake.learning import deep_forest, forest, trees
 from sunwake.learning.boosting import BoostingSettings
-from sunwake.learning.classifier import FOREST, FlareClassifier
+from sunwake.learning.classifier import FOREST, FlareClassifier, TrainingSet, labelled_features
 from sunwake.learning.forest import ForestSettings, fit_forest
 from sunwake.plans.inputs import SAMPLE_ID
 from sunwake.schema import LABEL
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +96,18 @@ def test_the_training_step_saves_a_whole_large_forest(spark, workspace):
     run_steps(Run(workspace, settings=settings), first=6, last=6)
     saved = FlareClassifier.load(spark, workspace.model(FOREST))
     assert [sum(leaf_sizes(tree)) for tree in saved.trees] == [3200] * 200
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forest, "SMALL_FOREST_DRAWS", 0)
+        patch.setattr(deep_forest, "CELL_ROWS", 2500)
+        return TrainingSet.of(hours(spark), SAMPLE_ID).fit_forest(ForestSettings(trees=60))
+
+
+def test_reloading_a_large_forest_changes_no_prediction(spark, model, workspace):
+    model.save(spark, workspace.model(FOREST))
+    loaded = FlareClassifier.load(spark, workspace.model(FOREST))
+    rows = labelled_features(hours(spark), SAMPLE_ID)
+    assert_same_rows(loaded.predict(rows), model.predict(rows))
