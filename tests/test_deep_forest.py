@@ -14,7 +14,8 @@ from sunwake.learning.boosting import BoostingSettings
 from sunwake.learning.classifier import FOREST, FlareClassifier, TrainingSet, labelled_features
 from sunwake.learning.forest import ForestSettings, fit_forest
 from sunwake.plans.inputs import SAMPLE_ID
-from sunwake.schema import LABEL
+from sunwake.schema import LABEL, MEASURES
+from sunwake.streaming.features import LiveScores
 from tests.comparison import assert_same_rows
 
 
@@ -111,3 +112,13 @@ def test_reloading_a_large_forest_changes_no_prediction(spark, model, workspace)
     loaded = FlareClassifier.load(spark, workspace.model(FOREST))
     rows = labelled_features(hours(spark), SAMPLE_ID)
     assert_same_rows(loaded.predict(rows), model.predict(rows))
+
+
+def test_a_large_forest_scores_live_readings_like_the_whole_feed(spark, model, workspace):
+    model.save(spark, workspace.model(FOREST))
+    measures = (f"imf_b_avg AS {name}" for name in MEASURES)
+    feed = hours(spark).selectExpr("sample_id AS reading_id", "station_id", "ts", *measures)
+    table = LiveScores(spark, workspace.table("live"), 730, 1, model_folder=workspace.model(FOREST))
+    table.merge_batch(feed.where("reading_id != 700"), "timely")
+    table.merge_batch(feed.where("reading_id IN (699, 700)"), "late")
+    assert_same_rows(table.read(), model.score_feed(feed))
