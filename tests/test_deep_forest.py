@@ -122,3 +122,9 @@ def test_a_large_forest_scores_live_readings_like_the_whole_feed(spark, model, w
     table.merge_batch(feed.where("reading_id != 700"), "timely")
     table.merge_batch(feed.where("reading_id IN (699, 700)"), "late")
     assert_same_rows(table.read(), model.score_feed(feed))
+
+
+def test_a_large_forest_ranks_the_telling_feature_first(spark, model):
+    ranking = model.top_features(spark).collect()
+    assert ranking[0].feature == "imf_b_avg" and ranking[-1].importance >= 0
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
