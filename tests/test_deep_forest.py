@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sunwake.jobs.backtest import backtest
+from sunwake.jobs.classify import train_and_compare
 from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import Run, run_steps
 from sunwake.jobs.workspace import WAREHOUSE
@@ -128,3 +129,10 @@ def test_a_large_forest_ranks_the_telling_feature_first(spark, model):
     ranking = model.top_features(spark).collect()
     assert ranking[0].feature == "imf_b_avg" and ranking[-1].importance >= 0
     assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
+def test_a_large_forest_is_compared_on_all_held_out_rows(spark, workspace):
+    brief = BoostingSettings(max_iterations=1, max_depth=1)
+    comparison = train_and_compare(hours(spark), SAMPLE_ID, workspace, boosting=brief)
+    scores = comparison.where(comparison.model == FOREST).first()
+    assert (scores.total_rows, scores.test_rows) == (4000, 800) and scores.accuracy > 0.99
