@@ -7,6 +7,7 @@ import pytest
 from sunwake.operators import reshape, series, star
 from sunwake.plans import classification, cleaning, features, olap, regimes
 from sunwake.plans.inputs import reading_feed
+from sunwake.sources import upserts
 from sunwake.sources.storage import materialize, read_input
 from sunwake.sources.wind_files import parse_observations, wind_table
 
@@ -76,3 +77,20 @@ def test_a_hot_key_shrinks_before_it_is_sorted(spark, final_plan, monkeypatch):
     firsts = reshape.sorted_first_per_key(rows, ["key"], ["line"])
     assert "partial_min" in final_plan(firsts)
     assert firsts.collect() == sorted(rows.groupBy("key").min("line").collect())
+
+
+@pytest.mark.parametrize(("broadcast_keys", "merged_rows"), [(3, 6), (2, 105)])
+def test_only_repeated_keys_are_merged_if_few(spark, monkeypatch, broadcast_keys, merged_rows):
+    monkeypatch.setattr(upserts, "MAX_REPEATED_KEYS", broadcast_keys)
+    first = [(key, "old", 1) for key in (None, *range(100))]
+    again = [(None, "new", 2), (5, "new", 2), (6, "old", 1), (100, "new", 2)]
+    rows = reshape.small_table(spark, first + again, "key int, value string, revision int")
+    newest, sizes = upserts.newest_by("key"), []
+
+    def recording(some):
+        sizes.append(some.count())
+        return newest(some)
+
+    merged = upserts.where_repeated(recording, "key")(rows)
+    ours, plain = (each.select("key", "value").collect() for each in (merged, newest(rows)))
+    assert sorted(ours, key=str) == sorted(plain, key=str) and sizes == [merged_rows]
