@@ -10,7 +10,7 @@ from sunwake.jobs.classify import train_and_compare
 from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import Run, run_steps
 from sunwake.jobs.workspace import WAREHOUSE
-from sunwake.learning import deep_forest, forest, trees
+from sunwake.learning import blocks, deep_forest, forest, trees
 from sunwake.learning.boosting import BoostingSettings
 from sunwake.learning.classifier import FOREST, FlareClassifier, TrainingSet, labelled_features
 from sunwake.learning.forest import ForestSettings, fit_forest
@@ -136,3 +136,22 @@ def test_a_large_forest_is_compared_on_all_held_out_rows(spark, workspace):
     comparison = train_and_compare(hours(spark), SAMPLE_ID, workspace, boosting=brief)
     scores = comparison.where(comparison.model == FOREST).first()
     assert (scores.total_rows, scores.test_rows) == (4000, 800) and scores.accuracy > 0.99
+
+
+@pytest.fixture
+def shuffled_vectors(monkeypatch):
+    """The first vector of each table that is shuffled into blocks."""
+    balanced, vectors = blocks._balanced, []
+
+    def recording(rows, row_count):
+        vectors.append(rows.first().vector)
+        return balanced(rows, row_count)
+
+    monkeypatch.setattr(blocks, "_balanced", recording)
+    return vectors
+
+
+def test_a_large_forest_shuffles_one_byte_per_value(spark, shuffled_vectors):
+    rows = examples(spark, 1000, "3").withColumn("features", F.expr("array(-features[0], 0D)"))
+    fit_forest(rows, ForestSettings(trees=1))
+    assert shuffled_vectors == [bytes([deep_forest.BINS - 1, 0, 3])]

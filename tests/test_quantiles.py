@@ -100,3 +100,17 @@ def test_density_curves_follow_the_exact_estimate(spark, data_dir):
         exact = heights / (width * math.sqrt(2 * math.pi))
         np.testing.assert_allclose(curve.x, x, atol=1e-9)
         np.testing.assert_allclose(curve.density, exact, rtol=0, atol=0.003 * exact.max())
+
+
+def test_spark_aggregates_runs_rather_than_single_values(spark, monkeypatch):
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr("id % 5 a", "nullif(id % 3, 0) b")
+    group_by, sizes = type(rows).groupBy, []
+
+    def recording(grouped, *keys):
+        sizes.append(grouped.count())
+        return group_by(grouped, *keys)
+
+    monkeypatch.setattr(type(rows), "groupBy", recording)
+    statistics = OrderStatistics(rows, ["a", "b"])
+    assert statistics.quantiles([0, 0.5, 1]) == {"a": [0, 2, 4], "b": [1, 1.5, 2]}
+    assert statistics.count("b") == 20_000 and sizes == [2 * (5 + 2)]
