@@ -155,3 +155,18 @@ def test_a_large_forest_shuffles_one_byte_per_value(spark, shuffled_vectors):
     rows = examples(spark, 1000, "3").withColumn("features", F.expr("array(-features[0], 0D)"))
     fit_forest(rows, ForestSettings(trees=1))
     assert shuffled_vectors == [bytes([deep_forest.BINS - 1, 0, 3])]
+
+
+def test_scoring_takes_three_look_ups_per_level_to_the_same_leaves(model, monkeypatch):
+    shape = 9000, len(model.scaling.features)
+    bins = np.random.default_rng(0).integers(deep_forest.BINS, size=shape, dtype=np.uint8)
+    unpacked, look_ups = [tree.unpacked() for tree in model.trees], []
+    expected = trees._sum_leaves(unpacked, bins)
+
+    def recording(values, places):
+        look_ups.append(len(places))
+        return values.take(places)
+
+    monkeypatch.setattr(trees, "pick", recording)
+    np.testing.assert_array_equal(trees._sum_packed_leaves(model.trees, bins), expected)
+    assert sum(look_ups) == 3 * len(bins) * sum(depth_of(nodes[-1]) for nodes, _ in unpacked)
