@@ -8,6 +8,7 @@ from sunwake.errors import MissingInputError
 from sunwake.jobs.load import load_flares, load_wind, saved_or_loaded_wind
 from sunwake.jobs.workspace import LOADED_WIND
 from sunwake.sources import reports
+from sunwake.sources.flare_files import parse_flares
 from sunwake.sources.text_lines import number_lines, read_text
 from tests.awkward_tables import wind_line, write_files
 
@@ -95,3 +96,12 @@ def test_each_flare_file_is_read_by_its_own_header(workspace, tmp_path, caplog):
     ]
     assert "Station 2: skipped a.csv, as it has no time column" in caplog.text
     assert workspace.read("flare_file_columns").count() == 3
+
+
+def test_parsing_flare_lines_does_not_search_them_for_header_words(spark, tmp_path, capsys):
+    files = {"1/log.csv": ["date,class", "2015-01-02 03:00:00,M1.0"], "2/log.csv": ["a", "date"]}
+    flares = parse_flares(number_lines(read_text(spark, write_files(tmp_path, files), "*.csv")))
+    found = flares.select("station_id", "start_time", "flare_class").collect()
+    assert found == [(1, datetime(2015, 1, 2, 3), "M1.0")]
+    flares.explain()
+    assert "(?i)datetime" not in capsys.readouterr().out
