@@ -6,11 +6,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sunwake.jobs.backtest import backtest
-from sunwake.jobs.classify import train_and_compare
+from sunwake.jobs.classify import fit_classifiers, train_and_compare
 from sunwake.jobs.settings import Settings
 from sunwake.jobs.steps import Run, run_steps
 from sunwake.jobs.workspace import WAREHOUSE
-from sunwake.learning import blocks, deep_forest, forest, trees
+from sunwake.learning import blocks, boosting, deep_forest, forest, trees
 from sunwake.learning.boosting import BoostingSettings
 from sunwake.learning.classifier import FOREST, FlareClassifier, TrainingSet, labelled_features
 from sunwake.learning.forest import ForestSettings, fit_forest
@@ -170,3 +170,16 @@ def test_scoring_takes_three_look_ups_per_level_to_the_same_leaves(model, monkey
     monkeypatch.setattr(trees, "pick", recording)
     np.testing.assert_array_equal(trees._sum_packed_leaves(model.trees, bins), expected)
     assert sum(look_ups) == 3 * len(bins) * sum(depth_of(nodes[-1]) for nodes, _ in unpacked)
+
+
+def test_both_classifiers_share_their_bins(spark, monkeypatch, shuffled_vectors):
+    statistics, searches = boosting.OrderStatistics, []
+
+    def recording(rows, columns):
+        searches.append(columns)
+        return statistics(rows, columns)
+
+    monkeypatch.setattr(boosting, "OrderStatistics", recording)
+    brief = BoostingSettings(max_iterations=1, max_depth=1)
+    fit_classifiers(TrainingSet.of(hours(spark), SAMPLE_ID), ForestSettings(trees=1), brief)
+    assert len(searches) == 1 and list(map(type, shuffled_vectors)) == [bytes, bytes]
