@@ -183,3 +183,20 @@ def test_both_classifiers_share_their_bins(spark, monkeypatch, shuffled_vectors)
     brief = BoostingSettings(max_iterations=1, max_depth=1)
     fit_classifiers(TrainingSet.of(hours(spark), SAMPLE_ID), ForestSettings(trees=1), brief)
     assert len(searches) == 1 and list(map(type, shuffled_vectors)) == [bytes, bytes]
+
+
+def test_live_batches_share_one_broadcast_of_the_forest(spark, model, workspace, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def recording(value):
+        sent.append(len(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    model.save(spark, workspace.model(FOREST))
+    measures = (f"imf_b_avg AS {name}" for name in MEASURES)
+    feed = hours(spark).selectExpr("sample_id AS reading_id", "station_id", "ts", *measures)
+    table = LiveScores(spark, workspace.table("live"), 730, 1, model_folder=workspace.model(FOREST))
+    table.merge_batch(feed.where("reading_id < 10"), "first")
+    table.merge_batch(feed.where("reading_id < 20"), "second")
+    assert table.read().count() == 20 and sent == [len(model.trees)]
